@@ -51,14 +51,20 @@ class Draws:
         lo = F.floor(F.rand(self._derived_seed(column, f"{lane}/lo")) * TWO_32).cast("bigint")
         return (hi - F.lit(1 << 31)) * F.lit(TWO_32) + lo
 
-    def uniform(self, n: int | Column, column: str, lane: Column | int | str = 0) -> Column:
-        """A uniform ``bigint`` in ``[0, n)``; ``n`` is at most 2^53."""
+    def uniform(self, n: int | Column, column: str, lane: Column | int | str = 0, stream: str = "") -> Column:
+        """A uniform ``bigint`` in ``[0, n)``; ``n`` is at most 2^53.
+
+        ``stream`` separates draws that share a lane (for example a letter and a digit
+        draw at the same character position).
+        """
         if self.keyed:
             # 53 high-quality bits scaled to [0, n): no modulo bias worth the name.
-            unit = F.shiftrightunsigned(self._hash(column, lane), 11) / F.lit(float(TWO_53))
+            lane_key = F.concat_ws("/", lane.cast("string") if isinstance(lane, Column) else F.lit(str(lane)),
+                                   F.lit(stream)) if stream else lane
+            unit = F.shiftrightunsigned(self._hash(column, lane_key), 11) / F.lit(float(TWO_53))
         else:
-            seed = self._derived_seed(column, lane if not isinstance(lane, Column) else "lambda")
-            unit = F.rand(seed)
+            label = "lambda" if isinstance(lane, Column) else lane
+            unit = F.rand(self._derived_seed(column, f"{label}/{stream}"))
         n_col = n if isinstance(n, Column) else F.lit(n)
         # unit * n may round up to n in floating point when n is not a power of two.
         return F.least(F.floor(unit * n_col).cast("bigint"), n_col.cast("bigint") - F.lit(1))

@@ -109,8 +109,8 @@ def substitute(c: Column, ctx: MaskContext) -> Masked:
     draws, name = ctx.draws, ctx.column
 
     def per_char(ch: Column, i: Column) -> Column:
-        letter = F.substring(F.lit(ASCII_LETTERS), draws.uniform(52, name, i).cast("int") + F.lit(1), 1)
-        digit = F.substring(F.lit(ASCII_DIGITS), draws.uniform(10, name, i).cast("int") + F.lit(1), 1)
+        letter = F.substring(F.lit(ASCII_LETTERS), draws.uniform(52, name, i, "letter").cast("int") + F.lit(1), 1)
+        digit = F.substring(F.lit(ASCII_DIGITS), draws.uniform(10, name, i, "digit").cast("int") + F.lit(1), 1)
         return F.when(ch.rlike(r"^\p{L}$"), letter).when(ch.rlike(r"^\p{Nd}$"), digit).otherwise(ch)
 
     return Masked(F.array_join(F.transform(F.split(c, ""), per_char), ""))
@@ -184,17 +184,14 @@ def _random_day(ctx: MaskContext) -> Column:
 
 
 def _random_wall_clock(ctx: MaskContext) -> Column:
-    """A whole-second timestamp without time zone, date in [EARLIEST_DATE, as_of)."""
-    day = _random_day(ctx)
-    second = ctx.draws.uniform(86_400, ctx.column, "second")
-    return F.make_timestamp_ntz(
-        F.year(day),
-        F.month(day),
-        F.dayofmonth(day),
-        (second / 3600).cast("int"),
-        ((second % 3600) / 60).cast("int"),
-        (second % 60).cast("decimal(8,6)"),
-    )
+    """A whole-second timestamp without time zone, date in [EARLIEST_DATE, as_of).
+
+    One draw of seconds added to midnight of the earliest date, so every field of the
+    result comes from the same draw.
+    """
+    seconds = ctx.draws.uniform(_day_span(ctx.as_of) * 86_400, ctx.column, "wall_clock")
+    start = F.lit(f"{EARLIEST_DATE.isoformat()} 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("SECOND", seconds, start)
 
 
 def random_date(c: Column, ctx: MaskContext) -> Masked:
