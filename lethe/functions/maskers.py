@@ -326,7 +326,6 @@ def python_masker_column(m: PythonMasker, arg: Column) -> Column:
 
     fn = m.fn
 
-    @F.pandas_udf(m.return_type)
     def apply(values: pd.Series) -> pd.Series:
         out = pd.Series([None] * len(values), index=values.index, dtype=object)
         present = values.notna()
@@ -334,4 +333,8 @@ def python_masker_column(m: PythonMasker, arg: Column) -> Column:
             out[present] = [fn(v) for v in values[present]]
         return out
 
+    # Real (not postponed) annotations tell Spark this is a series-to-series function.
+    apply.__annotations__ = {"values": pd.Series, "return": pd.Series}
+    apply = F.pandas_udf(apply, m.return_type)
+
     return apply(arg)
