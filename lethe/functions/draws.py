@@ -51,6 +51,12 @@ class Draws:
         lo = F.floor(F.rand(self._derived_seed(column, f"{lane}/lo")) * TWO_32).cast("bigint")
         return (hi - F.lit(1 << 31)) * F.lit(TWO_32) + lo
 
+    def row_seed(self, column: str, stream: str = "") -> Column:
+        """A 64-bit seed per row and column, from which vectorized code derives its draws."""
+        if self.keyed:
+            return F.xxhash64(F.lit(self.seed), F.lit(column), F.lit(stream), *[F.col(k) for k in self.key])
+        return self.bits64(column, f"seed/{stream}")
+
     def uniform(self, n: int | Column, column: str, lane: Column | int | str = 0, stream: str = "") -> Column:
         """A uniform ``bigint`` in ``[0, n)``; ``n`` is at most 2^53.
 

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from lethe.functions.draws import Draws
 from lethe.functions.entry_dates import check_pattern
+from lethe.functions.vectorized import substitute_column
 from lethe.functions.maskers import (
     DEFAULT_MASKERS,
     MASKERS,
@@ -194,6 +195,8 @@ def mask_frame(
             continue
         if rc.custom is not None:
             m = _custom_value(df, rc, row)
+        elif rc.masker == "substitute" and policy.text_engine == "arrow":
+            m = Masked(substitute_column(F.when(row, c), draws.row_seed(rc.name, "substitute")))
         else:
             ctx = MaskContext(rc.name, rc.dtype, draws, policy.as_of, rc.pattern)
             m = MASKERS[rc.masker].fn(c, ctx, *rc.args)

@@ -74,6 +74,9 @@ class Policy:
     * ``custom``: user masking functions per type slot, ``Column -> Column`` or
       :class:`lethe.functions.maskers.PythonMasker`.
     * ``consent_column``: when set, rows whose consent is not true are masked too.
+    * ``text_engine``: ``native`` runs the letter and digit substitution as Spark
+      expressions; ``arrow`` runs it on Arrow batches with NumPy, which is faster on long
+      text (same output domain, same reproducibility guarantees).
     """
 
     columns: tuple[ColumnRule, ...]
@@ -87,8 +90,11 @@ class Policy:
     overrides: Mapping[str, MaskerSpec] = field(default_factory=dict)
     custom: Mapping[str, Callable[..., Any]] = field(default_factory=dict)
     on_unsupported: str = "refuse"
+    text_engine: str = "native"
 
     def __post_init__(self) -> None:
+        if self.text_engine not in ("native", "arrow"):
+            raise PolicyError(f"text_engine must be 'native' or 'arrow', got {self.text_engine!r}")
         if self.on_error not in ON_ERROR_CHOICES:
             raise PolicyError(f"on_error must be one of {ON_ERROR_CHOICES}, got {self.on_error!r}")
         if self.on_unsupported not in ("refuse", "suppress", "passthrough"):

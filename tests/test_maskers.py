@@ -238,3 +238,31 @@ def test_sql_maskers(spark, all_types):
             assert out.schema[name].dataType == fields[name].dataType
             check_domain(src[r.row_id][name], r[name], fields[name])
 
+
+
+def test_arrow_text_engine_matches_domain_and_is_reproducible(all_types):
+    from dataclasses import replace
+
+    policy = Policy(LISTED, EntryDate("creation_date", 0), AS_OF, text_engine="arrow")
+    src = {r.row_id: r for r in all_types.collect()}
+    name_field = SCHEMA["name"]
+    for r in mask_frame(all_types, policy, mask_all=True).df.collect():
+        check_domain(src[r.row_id]["name"], r["name"], name_field)
+    keyed = replace(policy, seed=3, key=("row_id",))
+    a = sorted(repr(r) for r in mask_frame(all_types, keyed, mask_all=True).df.select("row_id", "name").collect())
+    b = sorted(repr(r) for r in mask_frame(all_types.repartition(4), keyed, mask_all=True).df.select("row_id", "name").collect())
+    assert a == b
+
+
+def test_vectorized_substitution_by_hand():
+    import numpy as np
+    import pandas as pd
+
+    from lethe.functions.vectorized import substitute_values
+
+    values = pd.Series(["Ab1 ☃ 中😀٣", None, "", "x"])
+    seeds = pd.Series([1, 2, 3, 4], dtype=np.int64)
+    out = substitute_values(values, seeds)
+    assert out[1] is None and out[2] == "" and len(out[3]) == 1
+    assert _shape(values[0], False) == _shape(out[0], True)
+    assert out.tolist() == substitute_values(values, seeds).tolist()
