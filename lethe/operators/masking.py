@@ -31,7 +31,7 @@ from lethe.functions.maskers import (
     python_masker_column,
     slot_of,
 )
-from lethe.operators.retention import consent_missing, expired_flag, undated_flag
+from lethe.operators.retention import expired_flag, selection_flag, undated_flag
 from lethe.policy import Policy, PolicyError
 
 MASK_FLAG = "__lethe_mask"
@@ -176,11 +176,7 @@ def mask_frame(
 
     expired = F.lit(True) if mask_all else expired_flag(df, policy.entry, policy.as_of)
     undated = undated_flag(df, policy.entry)
-    selected = expired
-    if policy.mask_undated:
-        selected = selected | undated
-    if policy.consent_column:
-        selected = selected | consent_missing(F.col(policy.consent_column))
+    selected = F.lit(True) if mask_all else selection_flag(df, policy)
 
     flags = [selected.alias(MASK_FLAG), expired.alias(EXPIRED_FLAG), undated.alias(UNDATED_FLAG)]
     flagged = df.select("*", *flags)

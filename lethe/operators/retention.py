@@ -52,3 +52,14 @@ def retention_retained(df: DataFrame, entry: EntryDate, as_of: dt.date) -> DataF
 def consent_missing(consent: Column) -> Column:
     """Rows whose consent is not true (false or NULL)."""
     return ~F.coalesce(consent, F.lit(False))
+
+
+def selection_flag(df: DataFrame, policy) -> Column:
+    """Rows a policy masks: expired, plus undated rows when ``mask_undated`` is set and rows
+    without consent when ``consent_column`` is set."""
+    selected = expired_flag(df, policy.entry, policy.as_of)
+    if policy.mask_undated:
+        selected = selected | undated_flag(df, policy.entry)
+    if policy.consent_column:
+        selected = selected | consent_missing(F.col(policy.consent_column))
+    return selected

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from lethe.functions.entry_dates import check_pattern, utc_date
 from lethe.functions.maskers import EARLIEST_DATE, slot_of
-from lethe.operators.retention import expired_flag
+from lethe.operators.retention import selection_flag
 from lethe.policy import Policy, PolicyError
 from lethe.sources.tables import TABLE_NAME
 
@@ -120,13 +120,17 @@ def _in_domain(src: Column, out: Column, dtype: T.DataType, slot: str | None, pa
 
 def verify_anonymized(original: DataFrame, anonymized: DataFrame, policy: Policy, key: Sequence[str]) -> DataFrame:
     """Per column of ``original``: whether it is listed, retained rows whose value changed,
-    expired rows whose value breaks its domain, input keys missing from the output and
-    output keys absent from the input. Every count is 0 for a correct run."""
+    masked rows whose value breaks its domain, input keys missing from the output and
+    output keys absent from the input. Every count is 0 for a correct run.
+
+    Rows are selected as the masking pass selects them (expired, and undated or
+    non-consenting rows when the policy says so). ``key`` must be unique in ``original``.
+    """
     key = list(key)
     listed = {r.name: r for r in policy.columns}
     fields = {f.name: f.dataType for f in original.schema.fields}
     a = original.select(*[F.col(c).alias(f"i_{c}") for c in original.columns],
-                        expired_flag(original, policy.entry, policy.as_of).alias("__expired"), F.lit(True).alias("__in"))
+                        selection_flag(original, policy).alias("__expired"), F.lit(True).alias("__in"))
     b = anonymized.select(*[F.col(c).alias(f"o_{c}") for c in original.columns], F.lit(True).alias("__out"))
     cond = [a[f"i_{k}"] == b[f"o_{k}"] for k in key]
     joined = a.join(b, cond, "full_outer")

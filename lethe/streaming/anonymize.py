@@ -32,7 +32,12 @@ def mask_stream(
     watermark_delay: str = "1 day",
 ) -> DataFrame:
     """The masked stream; with ``dedupe_keys``, repeated deliveries of a key within the
-    watermark delay of ``watermark_column`` are dropped before masking."""
+    watermark delay of ``watermark_column`` are dropped before masking.
+
+    Spark drops rows that arrive behind the watermark, so ``watermark_delay`` must exceed
+    how far out of ``watermark_column`` order the source can deliver (a file source
+    reads files by modification time).
+    """
     if dedupe_keys:
         if not watermark_column:
             raise ValueError("de-duplicating a stream needs a watermark column to bound its state")
