@@ -96,7 +96,11 @@ def notifications(audit: DataFrame) -> DataFrame:
 
 def write_notifications(audit: DataFrame, path: str) -> None:
     """Write one JSON line per successful run to the folder ``path``."""
-    notifications(audit).coalesce(1).write.mode("errorifexists").json(path)
+    (
+        notifications(audit).coalesce(1).write.mode("errorifexists")
+        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        .json(path)
+    )
 
 
 NOTIFICATION_SCHEMA = T.StructType(

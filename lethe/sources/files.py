@@ -77,15 +77,29 @@ class FileDataset:
         )
 
 
-def csv_dataset(path: str, delimiter: str = ",", quote: str = '"', escape: str = "\\", header: bool = True) -> FileDataset:
-    """A CSV dataset; values holding the delimiter, quotes or line breaks are quoted, and
-    records may span lines."""
+def csv_dataset(
+    path: str,
+    delimiter: str = ",",
+    quote: str = '"',
+    escape: str = "\\",
+    header: bool = True,
+    null_value: str = "\\N",
+) -> FileDataset:
+    """A CSV dataset whose rows survive a rewrite unchanged.
+
+    Values holding the delimiter, quotes or line breaks are quoted and records may span
+    lines; blanks around values are kept; NULL is written as ``null_value`` and an empty
+    string as ``""``, so the two stay apart (Spark's default writes both as nothing).
+    """
     options = {
         "sep": delimiter,
         "quote": quote,
         "escape": escape,
         "header": str(header).lower(),
         "multiLine": "true",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "nullValue": null_value,
         "mode": "FAILFAST",
     }
     return FileDataset(path, "csv", options)
@@ -95,9 +109,19 @@ def write_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "
     """Parquet files compressed with ``codec``; the codec applies to this write only."""
     if codec.lower() not in PARQUET_CODECS:
         raise ValueError(f"unknown parquet codec {codec!r}")
+    if codec.lower() == "lzo" and not _jvm_class_exists(df.sparkSession, "com.hadoop.compression.lzo.LzoCodec"):
+        raise ValueError("the lzo codec is not installed on this cluster; nothing was written")
     df.write.option("compression", codec.lower()).mode(mode).parquet(path)
 
 
+def _jvm_class_exists(spark: SparkSession, name: str) -> bool:
+    try:
+        spark.sparkContext._jvm.java.lang.Class.forName(name)
+        return True
+    except Exception:
+        return False
+
+
 def stage_path(path: str, run_id: str) -> str:
     return f"{fs.parent(path)}/{STAGE_MARK}{fs.basename(path)}-{run_id}"
 

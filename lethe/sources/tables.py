@@ -316,6 +316,9 @@ def replace_table_rows(
         fs.rename(spark, backup_dir, info.location)
         fs.delete_tree(spark, stage_dir)
         raise
+    if info.partition_columns:
+        # Partitions that no longer exist in the new rows leave the catalog, new ones join.
+        spark.sql(f"MSCK REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
     fs.delete_tree(spark, backup_dir)
     return TableSwap(name, run_id, want if want is not None else staged, staged)

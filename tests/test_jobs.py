@@ -198,3 +198,12 @@ def test_sweep_continues_past_failures(spark, data_dir, database):
     assert all((r.error is None) == (r.status == "ok") for r in rows.values())
     again = anonymize_many(spark, worklist, AS_OF, sweep_id="s1", audit_table=audit)
     assert again.count() == len(rows)
+
+
+def test_csv_round_trip_keeps_nulls_empties_and_blanks(spark, data_dir, workdir):
+    tickets = spark.read.parquet(f"{data_dir}/odd/ticket_log.parquet")
+    ds = csv_dataset(f"{workdir}/csv-rt/tickets")
+    ds.write(tickets, ds.path)
+    back = ds.read(spark).select("log_id", "comment", "date", "channel")
+    source = tickets.select(F.col("log_id").cast("string"), "comment", "date", "channel")
+    assert _same_multiset(back, source)
