@@ -17,10 +17,11 @@ import time
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from lethe.operators.masking import MASK_FLAG, ensure_no_failures, mask_frame
+from lethe.operators.masking import MASK_FLAG, UNDATED_FLAG, ensure_no_failures, mask_frame
 from lethe.plans.audit import RunRecord, append_audit, safe_error
 from lethe.policy import Policy, PolicyError
 from lethe.sources import fs
@@ -116,29 +117,42 @@ def anonymize_table(
 
 
 def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, run_id, before_swap) -> dict:
-    """Stage, count and swap only the partitions that hold rows to mask."""
+    """Stage, count and swap only the partitions that hold rows to mask.
+
+    The affected partition values are found with one distinct aggregation over the
+    partition columns; their number is bounded by the table's partition count, which the
+    catalog already holds. With one partition column they become an ``IN`` filter on that
+    column, so the rewrite scans only those partitions (partition pruning); with several,
+    a null-safe semi-join against the distinct values selects the rows.
+    """
     run_id = run_id or uuid.uuid4().hex[:12]
     parts = list(info.partition_columns)
-    flagged = mask_frame(source, policy).flagged
-    # Distinct partition values holding rows to mask: one row per affected partition.
+    # The scan that finds the affected partitions also counts the whole table's rows.
+    whole = Observation()
+    flagged = mask_frame(source, policy).flagged.observe(
+        whole, F.count(F.lit(1)).alias("rows_total"), F.count_if(F.col(UNDATED_FLAG)).alias("rows_undated")
+    )
     affected = flagged.where(F.col(MASK_FLAG)).select(*parts).distinct()
-    masked = mask_frame(source, policy, observe=True)
-    if affected.isEmpty():
-        # Nothing to rewrite: still count the run over the whole table.
-        masked.df.write.format("noop").mode("overwrite").save()
-        return masked.metrics()
-
-    def in_affected(df: DataFrame) -> DataFrame:
+    part_type = source.schema[parts[0]].dataType
+    if len(parts) == 1 and isinstance(part_type, (T.StringType, T.DateType, T.IntegralType)):
+        values = [r[0] for r in affected.collect()]
+        # Compared as text: some metastores cannot filter non-string partition keys, and
+        # Spark then prunes the listed partitions itself.
+        col = F.col(parts[0]).cast("string")
+        keep = col.isin([str(v) for v in values if v is not None])
+        if any(v is None for v in values):
+            keep = keep | F.col(parts[0]).isNull()
+        scoped = source.where(keep) if values else source.where(F.lit(False))
+    else:
         a = affected.select(*[F.col(p).alias(f"__a_{p}") for p in parts])
-        cond = [df[p].eqNullSafe(a[f"__a_{p}"]) for p in parts]
-        return df.join(a, cond, "left_semi")
-
+        scoped = source.join(a, [source[p].eqNullSafe(a[f"__a_{p}"]) for p in parts], "left_semi")
+    masked = mask_frame(scoped, policy, observe=True)
     loc = info.location.rstrip("/")
     stage_name = f"{name}__lethe_stage_{run_id}"
     stage_dir = f"{loc}__lethe_stage_{run_id}"
     backup_dir = f"{loc}__lethe_backup_{run_id}"
     hive_format = info.provider == "hive"
-    rows = in_affected(masked.df).select(*source.columns)
+    rows = masked.df.select(*source.columns)
     try:
         if hive_format:
             spark.sql(
@@ -149,10 +163,9 @@ def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, ru
             staged = spark.table(stage_name).count()
         else:
             # Data-source tables: stage plain partition folders, no catalog entries.
-            writer = rows.write.format(source_name(info.provider)).partitionBy(*parts)
-            writer.save(stage_dir)
+            rows.write.format(source_name(info.provider)).partitionBy(*parts).save(stage_dir)
             staged = spark.read.format(source_name(info.provider)).load(stage_dir).count()
-        expected = in_affected(source).count()
+        expected = masked.metrics()["rows_total"]
         if staged != expected:
             raise RuntimeError(f"staged partitions hold {staged} rows, expected {expected}; {name} was not replaced")
         if before_swap is not None:
@@ -164,6 +177,15 @@ def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, ru
             spark.sql(f"DROP TABLE IF EXISTS {quote_name(stage_name)}")
         fs.delete_tree(spark, stage_dir)
         raise
+    _swap_partition_folders(spark, loc, stage_dir, backup_dir)
+    spark.catalog.refreshTable(name)
+    metrics = masked.metrics()
+    metrics.update({k: int(v or 0) for k, v in whole.get.items()})
+    return metrics
+
+
+def _swap_partition_folders(spark, loc: str, stage_dir: str, backup_dir: str) -> None:
+    """Move each staged partition folder into the table, the old one into the backup."""
     fs.mkdirs(spark, backup_dir)
     swapped = []
     try:
@@ -181,10 +203,8 @@ def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, ru
             if fs.exists(spark, f"{backup_dir}/{sub}"):
                 fs.rename(spark, f"{backup_dir}/{sub}", f"{loc}/{sub}")
         raise
-    spark.catalog.refreshTable(name)
     fs.delete_tree(spark, backup_dir)
     fs.delete_tree(spark, stage_dir)
-    return masked.metrics()
 
 
 def recover_and_anonymize(spark: SparkSession, name: str, policy: Policy, **kwargs) -> tuple[list[str], RunRecord]:

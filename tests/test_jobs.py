@@ -207,3 +207,30 @@ def test_csv_round_trip_keeps_nulls_empties_and_blanks(spark, data_dir, workdir)
     back = ds.read(spark).select("log_id", "comment", "date", "channel")
     source = tickets.select(F.col("log_id").cast("string"), "comment", "date", "channel")
     assert _same_multiset(back, source)
+
+
+def test_partitioned_table_rewrites_only_affected_partitions(spark, lake, database, workdir):
+    from lethe.plans.policies import member_activity_policy
+
+    name = _name(database, "activity")
+    activity = spark.read.parquet(f"{lake}/member_activity.parquet").withColumn(
+        "event_month", F.date_format("event_time", "yyyy-MM")
+    )
+    save_as_table(activity, name, partition_by=("event_month",))
+    loc = table_info(spark, name).location
+    # Retention long enough that only the oldest months expire.
+    policy = member_activity_policy(delay=2500, with_member_ref=True)
+    cutoff = (AS_OF - dt.timedelta(days=2500)).strftime("%Y-%m")
+    before = {p: fs.data_files(spark, f"{loc}/{p}") for p in fs.list_children(spark, loc) if p.startswith("event_")}
+    record = anonymize_table(spark, name, policy, raise_errors=True)
+    after = {p: fs.data_files(spark, f"{loc}/{p}") for p in fs.list_children(spark, loc) if p.startswith("event_")}
+    assert before.keys() == after.keys()
+    untouched = [p for p in before if p.split("=")[1] > cutoff]
+    assert untouched and all(before[p] == after[p] for p in untouched)
+    assert any(before[p] != after[p] for p in before if p.split("=")[1] < cutoff)
+    out = spark.table(name)
+    assert out.count() == activity.count()
+    assert record.rows_anonymized == activity.where(
+        F.to_date("event_time") <= F.lit(AS_OF - dt.timedelta(days=2500))).count()
+    report = verify_anonymized(activity.dropDuplicates(), out.select(*activity.columns), policy, ["event_id"])
+    assert_verified(report)
