@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.functions.entry_dates import entry_date
+from lethe.operators.retention import expired_flag
 from lethe.plans.policies import (
     DEFAULT_AS_OF,
     member_activity_policy,
@@ -195,3 +196,51 @@ FROM facts
 WHERE person IS NOT NULL AND entry_day + delay <= DATE '2024-02-01'
 GROUP BY person
 """
+
+
+def masking_workload(spark: SparkSession, lake_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Per table and listed column under the standard policies: rows past retention and the
+    non-null personal values among them, that is the cells the next run will rewrite.
+
+    One scan and one global aggregation per table; the per-column counts are unpivoted
+    from that single row, so the work does not grow with the number of columns.
+    """
+    frames = []
+    for name, make, _ in TABLES:
+        policy = make(as_of)
+        df = lake_table(spark, lake_dir, name)
+        expired = expired_flag(df, policy.entry, policy.as_of)
+        cols = [r.name for r in policy.columns]
+        agg = df.agg(
+            F.count_if(expired).alias("rows_expired"),
+            *[F.count_if(expired & F.col(c).isNotNull()).alias(f"c{i}") for i, c in enumerate(cols)],
+        )
+        rows = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("cells_due")) for i, c in enumerate(cols)
+        ])
+        frames.append(
+            agg.select(F.lit(name).alias("table_name"), "rows_expired", F.explode(rows).alias("r"))
+            .select("table_name", "r.column_name", "rows_expired", "r.cells_due")
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _workload_sql() -> str:
+    entry = {
+        "member_records": "creation_date + 365 <= DATE '2024-02-01'",
+        "ticket_log": "CAST(try_strptime(date, '%Y-%m-%d %H:%M:%S.%g') AS DATE) + 200 <= DATE '2024-02-01'",
+        "member_activity": "CAST(timezone('UTC', event_time) AS DATE) + 90 <= DATE '2024-02-01'",
+    }
+    parts = []
+    for name, make, _ in TABLES:
+        cond = f"coalesce({entry[name]}, false)"
+        for rule in make(DEFAULT_AS_OF).columns:
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{rule.name}' AS column_name, "
+                f"count(*) FILTER (WHERE {cond}) AS rows_expired, "
+                f"count(*) FILTER (WHERE {cond} AND \"{rule.name}\" IS NOT NULL) AS cells_due FROM {name}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+MASKING_WORKLOAD_SQL = _workload_sql()
