@@ -168,7 +168,8 @@ def create_text_table(spark: SparkSession, name: str, schema: T.StructType, fmt:
     check_table_name(name)
     fmt.check()
     if not hive_enabled(spark):
-        raise RuntimeError("delimited text tables need a session with Hive support")
+        _create_csv_text_table(spark, name, schema, fmt, location)
+        return
     serde_props = {
         "field.delim": fmt.field,
         "serialization.format": fmt.field,
@@ -187,6 +188,27 @@ def create_text_table(spark: SparkSession, name: str, schema: T.StructType, fmt:
     )
 
 
+def _create_csv_text_table(spark: SparkSession, name: str, schema: T.StructType, fmt: TextFormat,
+                           location: str | None) -> None:
+    """Without Hive support, a delimited text table is a CSV data-source table with the same
+    field delimiter and escape; values holding delimiters or line breaks are quoted, so rows
+    never split, and NULL is kept apart from the empty string."""
+    options = {
+        "sep": fmt.field,
+        "escape": fmt.escape,
+        "quote": '"',
+        "lineSep": fmt.line,
+        "multiLine": "true",
+        "nullValue": "\\N",
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "header": "false",
+    }
+    opts = ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in options.items())
+    loc = f" LOCATION {sql_string(location)}" if location else ""
+    spark.sql(f"CREATE TABLE {quote_name(name)} ({_columns_ddl(schema)}) USING csv OPTIONS ({opts}){loc}")
+
+
 def create_hive_table(spark: SparkSession, name: str, schema: T.StructType, stored_as: str,
                       serde: str | None = None, serde_properties: dict | None = None,
                       location: str | None = None) -> None:
@@ -316,7 +338,7 @@ def replace_table_rows(
         fs.rename(spark, backup_dir, info.location)
         fs.delete_tree(spark, stage_dir)
         raise
-    if info.partition_columns:
+    if info.partition_columns and hive_enabled(spark):
         # Partitions that no longer exist in the new rows leave the catalog, new ones join.
         spark.sql(f"MSCK REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
