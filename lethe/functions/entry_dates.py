@@ -21,6 +21,9 @@ from lethe.policy import PolicyError
 
 _MICROS_PER_DAY = 86_400 * 1_000_000
 
+# Patterns already checked, with the parser policy they were checked under.
+_VALID_PATTERNS: set[tuple[str, str]] = set()
+
 # An ISO calendar date, optionally followed by a time after a space or a 'T'.
 ISO_DATE_TEXT = r"^\d{4}-\d{2}-\d{2}([ T]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})?)?$"
 
@@ -64,6 +67,9 @@ def check_pattern(spark: SparkSession, pattern: str) -> None:
     """
     if not pattern or not isinstance(pattern, str):
         raise PolicyError("a date pattern must be a non-empty string")
+    policy = spark.conf.get("spark.sql.legacy.timeParserPolicy", "EXCEPTION")
+    if (pattern, policy) in _VALID_PATTERNS:
+        return
     probe = dt.datetime(2001, 2, 3, 4, 5, 6)
     try:
         spark.range(1).select(
@@ -72,6 +78,7 @@ def check_pattern(spark: SparkSession, pattern: str) -> None:
         ).collect()
     except Exception as exc:
         raise PolicyError(f"invalid date pattern {pattern!r}") from exc
+    _VALID_PATTERNS.add((pattern, policy))
 
 
 def expired_predicate(entry: Column, dtype: T.DataType, pattern: str | None, cutoff: dt.date) -> Column:

@@ -103,7 +103,7 @@ def anonymize_table(
         else:
             replace_table_rows(
                 spark, name, masked.df, expected=lambda: masked.metrics()["rows_total"],
-                run_id=run_id, before_swap=before_swap,
+                run_id=run_id, before_swap=before_swap, info=info,
             )
             metrics = masked.metrics()
         record = _record(policy, dataset_id, name, start, sweep_id, metrics=metrics)

@@ -300,6 +300,7 @@ def replace_table_rows(
     expected: Callable[[], int] | int | None = None,
     run_id: str | None = None,
     before_swap: Callable[[str], None] | None = None,
+    info: TableInfo | None = None,
 ) -> TableSwap:
     """Replace the rows of catalog table ``name``, keeping its definition.
 
@@ -310,7 +311,7 @@ def replace_table_rows(
     and :class:`TableSwapRefused` raised; the table is unchanged.
     """
     check_table_name(name)
-    info = table_info(spark, name)
+    info = info or table_info(spark, name)
     run_id = run_id or uuid.uuid4().hex[:12]
     stage_name, stage_dir, backup_dir = _stage_names(name, info.location, run_id)
     new_rows = rows() if callable(rows) else rows
