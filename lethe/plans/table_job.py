@@ -152,7 +152,9 @@ def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, ru
     stage_dir = f"{loc}__lethe_stage_{run_id}"
     backup_dir = f"{loc}__lethe_backup_{run_id}"
     hive_format = info.provider == "hive"
-    rows = masked.df.select(*source.columns)
+    # Rows of a partition go to the same writer task, so each rewritten partition gets a
+    # few files rather than one per input task; adaptive execution splits hot partitions.
+    rows = masked.df.select(*source.columns).hint("rebalance", *parts)
     try:
         if hive_format:
             spark.sql(
@@ -184,19 +186,33 @@ def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, ru
     return metrics
 
 
-def _swap_partition_folders(spark, loc: str, stage_dir: str, backup_dir: str) -> None:
-    """Move each staged partition folder into the table, the old one into the backup."""
+def _swap_partition_folders(spark, loc: str, stage_dir: str, backup_dir: str, threads: int = 16) -> None:
+    """Move each staged partition folder into the table and the old one into the backup.
+
+    Renames are metadata calls, one or two per partition; they run on a small thread pool
+    because on object stores each one is a round trip.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
     fs.mkdirs(spark, backup_dir)
-    swapped = []
-    try:
-        for sub in fs.list_children(spark, stage_dir):
-            if sub.startswith(("_", ".")):
-                continue
-            target = f"{loc}/{sub}"
-            if fs.exists(spark, target):
-                fs.rename(spark, target, f"{backup_dir}/{sub}")
+    subs = [s for s in fs.list_children(spark, stage_dir) if not s.startswith(("_", "."))]
+    swapped: list[str] = []
+
+    def swap(sub: str) -> str:
+        target = f"{loc}/{sub}"
+        moved_old = fs.try_rename(spark, target, f"{backup_dir}/{sub}")
+        try:
             fs.rename(spark, f"{stage_dir}/{sub}", target)
-            swapped.append(sub)
+        except BaseException:
+            if moved_old:
+                fs.rename(spark, f"{backup_dir}/{sub}", target)
+            raise
+        return sub
+
+    try:
+        with ThreadPoolExecutor(max_workers=threads) as pool:
+            for sub in pool.map(swap, subs):
+                swapped.append(sub)
     except BaseException:
         for sub in swapped:
             fs.delete_tree(spark, f"{loc}/{sub}")

@@ -38,6 +38,13 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def try_rename(spark: SparkSession, src: str, dst: str) -> bool:
+    """Rename ``src`` to ``dst`` when ``src`` exists; True when something was moved."""
+    fs, s = _fs_path(spark, src)
+    _, d = _fs_path(spark, dst)
+    return bool(fs.rename(s, d))
+
+
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created (stage or backup); no trash is used."""
     fs, p = _fs_path(spark, path)
