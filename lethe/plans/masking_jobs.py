@@ -13,6 +13,7 @@ deterministic jobs return; the test suite compares both.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -325,7 +326,7 @@ def records_through_sql_maskers(spark: SparkSession, lake_dir: str) -> DataFrame
     records = _records(spark, lake_dir)
     dec = records.schema["credit_limit"].dataType
     register_sql_maskers(spark, dt.date.today(), dec if isinstance(dec, T.DecimalType) else None)
-    view = f"member_records_{abs(hash((lake_dir, id(records)))) % 10**9}"
+    view = f"member_records_{uuid.uuid4().hex[:12]}"
     records.createOrReplaceTempView(view)
     return spark.sql(
         f"""

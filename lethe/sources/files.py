@@ -176,11 +176,12 @@ def replace_files(
 
 
 def recover_files(spark: SparkSession, path: str) -> list[str]:
-    """Finish or undo an interrupted :func:`replace_files` of ``path``.
+    """Resume an interrupted :func:`replace_files` of ``path`` and finish its clean-up.
 
-    When the dataset folder is missing, its backup is renamed back. Leftover stages and
-    backups of that dataset (recognised by this library's naming) are then removed.
-    Returns what was done.
+    The interrupted run is recognised by the stage and backup folders it created next to
+    the dataset (named after the dataset and the run id). When the dataset folder is
+    missing, the run's backup is renamed back; the run's stage and backup folders are
+    then removed. Returns what was done.
     """
     done = []
     name = fs.basename(path)

@@ -348,12 +348,14 @@ def replace_table_rows(
 
 
 def recover_table(spark: SparkSession, name: str) -> list[str]:
-    """Finish or undo an interrupted :func:`replace_table_rows` of ``name``.
-
-    If the table's folder is missing, the backup folder is renamed back (rolling the swap
-    back to the old rows). Leftover stage tables, stage folders and backup folders of this
-    table (recognised by this library's naming) are then purged; a backup holds personal
-    data, so it is always removed once the table's folder is in place.
+    """Resume an interrupted :func:`replace_table_rows` of ``name`` and finish its clean-up.
+
+    The interrupted run is recognised by the run id in the names of the stage table and
+    of the stage and backup folders it created next to the table. If the table's folder
+    is missing, that run's backup is renamed back (the swap is rolled back to the old
+    rows); then the run's stage table, stage folder and backup folder are removed. A
+    backup holds personal data, so it never outlives the table's folder being in place.
+    Nothing else is touched.
     """
     check_table_name(name)
     db, table = name.split(".")
