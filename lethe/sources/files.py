@@ -32,6 +32,10 @@ FORMATS = {
     "avro": "org.apache.spark.sql.avro.AvroFileFormat",
 }
 
+# ISO-8601 text of timestamps with microseconds, with and without an offset.
+MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+MICROSECOND_TIMESTAMPS_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 PARQUET_CODECS = ("uncompressed", "snappy", "gzip", "lzo", "zstd", "lz4", "brotli")
 
 STAGE_MARK = ".lethe-stage-"
@@ -59,8 +63,18 @@ class FileDataset:
     schema: T.StructType | None = None
     merge_schema: bool = False
 
+    def all_options(self) -> dict[str, str]:
+        """Options for both reader and writer. Text formats keep timestamps to the
+        microsecond (Spark's default text form stops at milliseconds)."""
+        opts = {}
+        if self.format in ("json", "csv"):
+            opts["timestampFormat"] = MICROSECOND_TIMESTAMPS
+            opts["timestampNTZFormat"] = MICROSECOND_TIMESTAMPS_NTZ
+        opts.update(self.options)
+        return opts
+
     def read(self, spark: SparkSession, path: str | None = None) -> DataFrame:
-        reader = spark.read.format(source_name(self.format)).options(**dict(self.options))
+        reader = spark.read.format(source_name(self.format)).options(**self.all_options())
         if self.format == "parquet" and self.merge_schema:
             reader = reader.option("mergeSchema", "true")
         if self.schema is not None:
@@ -70,7 +84,7 @@ class FileDataset:
     def write(self, df: DataFrame, path: str, mode: str = "errorifexists", **extra: str) -> None:
         (
             df.write.format(source_name(self.format))
-            .options(**dict(self.options))
+            .options(**self.all_options())
             .options(**extra)
             .mode(mode)
             .save(path)
