@@ -100,14 +100,10 @@ def approx_expired_subjects(
     """Per table, an estimate (HyperLogLog++, relative error ``rsd``) of the number of
     distinct persons with at least one expired row; NULL keys are ignored."""
     facts = lake_entry_facts(spark, lake_dir, as_of)
-    counts = (
-        facts.where(_expired(as_of) & F.col("person").isNotNull())
-        .groupBy("table_name")
-        .agg(F.approx_count_distinct("person", rsd).cast("double").alias("subjects"))
-    )
-    names = spark.range(1).select(F.explode(F.array(*[F.lit(n) for n, _, _ in TABLES])).alias("table_name"))
-    return names.join(counts, "table_name", "left").select(
-        "table_name", F.coalesce(F.col("subjects"), F.lit(0.0)).alias("subjects")
+    # NULL is not counted, so every table gets a row, with 0 when nobody has expired rows.
+    expired_person = F.when(_expired(as_of), F.col("person"))
+    return facts.groupBy("table_name").agg(
+        F.approx_count_distinct(expired_person, rsd).cast("double").alias("subjects")
     )
 
 
@@ -115,14 +111,11 @@ def entry_age_quantiles(
     spark: SparkSession, lake_dir: str, as_of: dt.date = DEFAULT_AS_OF, accuracy: int = 10_000
 ) -> DataFrame:
     """Per table, approximate median, 90th and 99th percentile of the age in days of the
-    data by entry date (rank error about 1/``accuracy`` of the row count)."""
+    data by entry date (rank error about 1/``accuracy`` of the row count); rows without an
+    entry date have no age and are left out."""
     facts = lake_entry_facts(spark, lake_dir, as_of)
     age = F.datediff(F.lit(as_of), F.col("entry_day"))
-    q = (
-        facts.where(F.col("entry_day").isNotNull())
-        .groupBy("table_name")
-        .agg(F.percentile_approx(age, [0.5, 0.9, 0.99], accuracy).alias("q"))
-    )
+    q = facts.groupBy("table_name").agg(F.percentile_approx(age, [0.5, 0.9, 0.99], accuracy).alias("q"))
     return q.select(
         "table_name",
         F.col("q")[0].cast("int").alias("p50"),
