@@ -39,9 +39,10 @@ class Draws:
     def _derived_seed(self, column: str, lane: int | str) -> int:
         return (self.seed * 1_000_003 + zlib.crc32(f"{column}|{lane}".encode())) % (1 << 62)
 
-    def _hash(self, column: str, lane: Column | int | str) -> Column:
+    def _hash(self, column: str, lane: Column | int | str, stream: str = "") -> Column:
         lane_col = lane if isinstance(lane, Column) else F.lit(lane)
-        return F.xxhash64(F.lit(self.seed), F.lit(column), *[F.col(k) for k in self.key], lane_col)
+        extra = [F.lit(stream)] if stream else []
+        return F.xxhash64(F.lit(self.seed), F.lit(column), *[F.col(k) for k in self.key], lane_col, *extra)
 
     def bits64(self, column: str, lane: int | str = 0) -> Column:
         """A uniform ``bigint`` over the whole 64-bit range."""
@@ -65,9 +66,7 @@ class Draws:
         """
         if self.keyed:
             # 53 high-quality bits scaled to [0, n): no modulo bias worth the name.
-            lane_key = F.concat_ws("/", lane.cast("string") if isinstance(lane, Column) else F.lit(str(lane)),
-                                   F.lit(stream)) if stream else lane
-            unit = F.shiftrightunsigned(self._hash(column, lane_key), 11) / F.lit(float(TWO_53))
+            unit = F.shiftrightunsigned(self._hash(column, lane, stream), 11) / F.lit(float(TWO_53))
         else:
             label = "lambda" if isinstance(lane, Column) else lane
             unit = F.rand(self._derived_seed(column, f"{label}/{stream}"))
