@@ -237,3 +237,41 @@ def _workload_sql() -> str:
 
 
 MASKING_WORKLOAD_SQL = _workload_sql()
+
+
+# Lake tables and the key whose repeats mark re-delivered copies of a row.
+KEYED_TABLES = (("member_records", "record_id"), ("ticket_log", "log_id"), ("member_activity", "event_id"))
+
+
+def repeated_rows(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Per table: rows, distinct keys and rows beyond the first per key (re-delivered
+    copies). Copies are masked independently, so an audit needs to know how many there are.
+
+    Keys are counted with a grouped aggregation whose map side already collapses repeats,
+    so a key repeated in a large share of rows does not gather in one task.
+    """
+    frames = []
+    for name, key in KEYED_TABLES:
+        per_key = lake_table(spark, lake_dir, name).groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+        frames.append(
+            per_key.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows_total"),
+                F.count(F.lit(1)).alias("distinct_keys"),
+            ).select(
+                F.lit(name).alias("table_name"),
+                "rows_total",
+                "distinct_keys",
+                (F.col("rows_total") - F.col("distinct_keys")).alias("repeated_rows"),
+            )
+        )
+    return reduce(DataFrame.unionByName, frames)
+
+
+REPEATED_ROWS_SQL = """
+SELECT 'member_records' AS table_name, count(*) AS rows_total, count(DISTINCT record_id) AS distinct_keys,
+       count(*) - count(DISTINCT record_id) AS repeated_rows FROM member_records
+UNION ALL
+SELECT 'ticket_log', count(*), count(DISTINCT log_id), count(*) - count(DISTINCT log_id) FROM ticket_log
+UNION ALL
+SELECT 'member_activity', count(*), count(DISTINCT event_id), count(*) - count(DISTINCT event_id) FROM member_activity
+"""
