@@ -48,6 +48,10 @@ AUDIT_COLUMNS = (
 
 @dataclass
 class RunRecord:
+    """One run over one dataset. ``rows_anonymized`` counts expired rows (whether or not a
+    value changed); rows masked because they had no entry date are counted apart in
+    ``rows_undated_masked``; ``rows_in_error`` counts failed cells."""
+
     dataset_id: str | None
     table_name: str | None
     as_of: dt.date

@@ -70,9 +70,10 @@ def anonymize_files(
         table_name=dataset.path,
         as_of=policy.as_of,
         status=status,
-        rows_anonymized=int(metrics.get("rows_masked", 0)) if ok else 0,
+        rows_anonymized=int(metrics.get("rows_expired", 0)) if ok else 0,
         rows_in_error=int(metrics.get("cells_in_error", 0)) if ok else 0,
         rows_undated=int(metrics.get("rows_undated", 0)),
+        rows_undated_masked=int(metrics.get("rows_undated_masked", 0)) if ok else 0,
         error=error,
         duration_ms=end - start,
         finished_at_ms=end,

@@ -59,7 +59,7 @@ def _record(policy: Policy, dataset_id, name, start, sweep_id, status="ok", metr
         table_name=name,
         as_of=policy.as_of,
         status=status,
-        rows_anonymized=int(m.get("rows_masked", 0)) if ok else 0,
+        rows_anonymized=int(m.get("rows_expired", 0)) if ok else 0,
         rows_in_error=int(m.get("cells_in_error", 0)) if ok else 0,
         rows_undated=int(m.get("rows_undated", 0)),
         error=None if ok else error,

@@ -266,3 +266,23 @@ def test_vectorized_substitution_by_hand():
     assert out[1] is None and out[2] == "" and len(out[3]) == 1
     assert _shape(values[0], False) == _shape(out[0], True)
     assert out.tolist() == substitute_values(values, seeds).tolist()
+
+
+def test_unsupported_columns_can_be_suppressed_or_passed(spark):
+    df = spark.createDataFrame([(1, True, dt.date(2000, 1, 1))], "k bigint, b boolean, d date")
+    sup = Policy((ColumnRule("b"),), EntryDate("d", 1), AS_OF, on_unsupported="suppress")
+    assert mask_frame(df, sup).df.first().b is None
+    keep = Policy((ColumnRule("b"),), EntryDate("d", 1), AS_OF, on_unsupported="passthrough")
+    assert mask_frame(df, keep).df.first().b is True
+
+
+def test_undated_rows_are_counted_apart(spark):
+    df = spark.createDataFrame([(1, "a1", "2001-01-01 00:00:00.000"), (2, "b2", "bad"), (3, "c3", None)],
+                               "k bigint, v string, d string")
+    policy = Policy((ColumnRule("v"),), EntryDate("d", 1, "date", "yyyy-MM-dd HH:mm:ss.SSS"), AS_OF,
+                    mask_undated=True)
+    m = mask_frame(df, policy, observe=True)
+    out = {r.k: r.v for r in m.df.collect()}
+    assert all(out[k] != v for k, v in ((1, "a1"), (2, "b2"), (3, "c3")))
+    metrics = m.metrics()
+    assert metrics["rows_expired"] == 1 and metrics["rows_undated"] == 2 and metrics["rows_undated_masked"] == 2

@@ -91,3 +91,17 @@ def test_file_formats_round_trip(spark, workdir, odd):
         assert _same(back.select(F.col("time").cast("double")), tickets.select("time"))
     with pytest.raises(Exception):
         FileDataset(f"{workdir}/parquet").write(records, f"{workdir}/parquet")
+
+
+def test_names_and_delimiters_are_quoted(spark, database):
+    from lethe.sources.tables import TableNameError, check_table_name
+
+    for bad in ("lake.bad name", "a.b.c", "lake", "lake.t; DROP TABLE x"):
+        with pytest.raises(TableNameError):
+            check_table_name(bad)
+    name = _name(database, "quoted")
+    # Made-up rows holding the unusual delimiters themselves.
+    df = spark.createDataFrame([(1, "it's; a \"test\""), (2, None), (3, "")], "k bigint, v string")
+    create_text_table(spark, name, df.schema, TextFormat(field="'", escape="\\", collection=";", map_key="="))
+    df.write.insertInto(name)
+    assert _same(spark.table(name), df)
