@@ -212,8 +212,8 @@ def mask_frame(
     masked_cols = [values.get(name, F.col(name)).alias(name) for name in df.columns]
     observation = None
     if observe:
-        # Masking and flags stay in one code-generated stage with the scan; the metrics
-        # node sits above it and only the source columns leave it.
+        # The masking projection stays next to the scan; the metrics node sits above it,
+        # reads the flags, and only the source columns leave it.
         observation = Observation()
         helpers = [F.col(MASK_FLAG), F.col(EXPIRED_FLAG), F.col(UNDATED_FLAG), *map(F.col, error_cols)]
         out = (
