@@ -118,17 +118,16 @@ def _in_domain(src: Column, out: Column, dtype: T.DataType, slot: str | None, pa
     return null_kept & (src.isNull() | F.coalesce(ok, F.lit(False)))
 
 
-def verify_anonymized(original: DataFrame, anonymized: DataFrame, policy: Policy, key: Sequence[str]) -> DataFrame:
-    """Per column of ``original``: whether it is listed, retained rows whose value changed,
-    masked rows whose value breaks its domain, input keys missing from the output and
-    output keys absent from the input. Every count is 0 for a correct run.
-
-    Rows are selected as the masking pass selects them (expired, and undated or
-    non-consenting rows when the policy says so). ``key`` must be unique in ``original``.
-    """
-    key = list(key)
+def _row_checks(original: DataFrame, policy: Policy) -> dict:
     listed = {r.name: r for r in policy.columns}
     fields = {f.name: f.dataType for f in original.schema.fields}
+    return {"listed": listed, "fields": fields}
+
+
+def _exact_report(original: DataFrame, anonymized: DataFrame, policy: Policy, key: list[str]) -> DataFrame:
+    """Counts from a full outer join of input and output on the key."""
+    info = _row_checks(original, policy)
+    listed, fields = info["listed"], info["fields"]
     a = original.select(*[F.col(c).alias(f"i_{c}") for c in original.columns],
                         selection_flag(original, policy).alias("__expired"), F.lit(True).alias("__in"))
     b = anonymized.select(*[F.col(c).alias(f"o_{c}") for c in original.columns], F.lit(True).alias("__out"))
@@ -152,7 +151,10 @@ def verify_anonymized(original: DataFrame, anonymized: DataFrame, policy: Policy
             bad = ~same
         aggs.append(F.count_if(retained & ~same).alias(f"rc_{c}"))
         aggs.append(F.count_if(expired & bad).alias(f"ev_{c}"))
-    totals = joined.agg(*aggs)
+    return _per_column(joined.agg(*aggs), original.columns, listed)
+
+
+def _per_column(totals: DataFrame, columns: list[str], listed) -> DataFrame:
     rows = F.array(*[
         F.struct(
             F.lit(c).alias("column_name"),
@@ -162,11 +164,93 @@ def verify_anonymized(original: DataFrame, anonymized: DataFrame, policy: Policy
             F.col("rows_missing"),
             F.col("rows_extra"),
         )
-        for c in original.columns
+        for c in columns
     ])
     return totals.select(F.explode(rows).alias("r")).select("r.*")
 
 
+def _signature(c: Column, dtype: T.DataType, slot: str | None, pattern: str | None, as_of: dt.date,
+               output: bool) -> Column:
+    """What a masked value must share with its source: character classes of text, sign
+    of small integers, and for the rest only NULL-ness (and, on the output side, being in
+    the masker's domain)."""
+    if slot == "string":
+        return _string_shape(c, output)
+    if slot in ("byte", "short", "int"):
+        return (c >= 0).cast("string")
+    if not output:
+        return F.when(c.isNotNull(), F.lit("in-domain"))
+    fake_src = F.when(c.isNotNull(), F.lit(0).cast("int"))
+    ok = _in_domain(fake_src, c, dtype, slot if slot not in ("byte", "short", "int") else None, pattern, as_of)
+    return F.when(c.isNotNull(), F.when(ok, F.lit("in-domain")).otherwise(F.lit("out-of-domain")))
+
+
+def _fingerprints(df: DataFrame, policy: Policy, key: list[str], columns: list[str], buckets: int,
+                  output: bool) -> DataFrame:
+    info = _row_checks(df.select(*columns), policy)
+    listed, fields = info["listed"], info["fields"]
+    keys = [F.col(k) for k in key]
+    selected = selection_flag(df, policy)
+    sums = [F.count(F.lit(1)).alias("rows")]
+    for c in columns:
+        plain = F.xxhash64(*keys, F.lit(c), F.col(c))
+        if c in listed:
+            rule = listed[c]
+            slot = slot_of(fields[c], rule.type)
+            sig = _signature(F.col(c), fields[c], slot, rule.format, policy.as_of, output)
+            fp = F.when(selected, F.xxhash64(*keys, F.lit(c), F.lit("masked"), sig)).otherwise(plain)
+        else:
+            fp = plain
+        sums.append(F.sum(fp.cast("decimal(38,0)")).alias(f"fp_{c}"))
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("__bucket")
+    return df.groupBy(bucket).agg(*sums)
+
+
+def verify_anonymized(
+    original: DataFrame, anonymized: DataFrame, policy: Policy, key: Sequence[str], buckets: int = 4096
+) -> DataFrame:
+    """Per column of ``original``: whether it is listed, retained rows whose value changed,
+    masked rows whose value breaks its domain, input keys missing from the output and
+    output keys absent from the input. Every count is 0 for a correct run.
+
+    Rows are selected as the masking pass selects them (expired, and undated or
+    non-consenting rows when the policy says so). ``key`` must be unique in ``original``.
+
+    Both sides are first reduced to ``buckets`` key buckets of row counts and per-column
+    sums of row hashes (values as they are, or for masked values what they must keep:
+    character classes, sign, NULL-ness, domain). Only buckets whose fingerprints differ
+    are joined row by row, so a correct run shuffles bucket sums, not rows. When the
+    policy masks a column the row selection depends on, the rows are joined in full.
+    """
+    key = list(key)
+    columns = list(original.columns)
+    listed = {r.name for r in policy.columns}
+    selection_cols = {policy.entry.name} | ({policy.consent_column} if policy.consent_column else set())
+    if selection_cols & listed:
+        return _exact_report(original, anonymized, policy, key)
+    out = anonymized.select(*columns)
+    left = _fingerprints(original, policy, key, columns, buckets, output=False)
+    right = _fingerprints(out, policy, key, columns, buckets, output=True)
+    fp_cols = ["rows"] + [f"fp_{c}" for c in columns]
+    l_ = left.select("__bucket", *[F.col(c).alias(f"l_{c}") for c in fp_cols])
+    r_ = right.select("__bucket", *[F.col(c).alias(f"r_{c}") for c in fp_cols])
+    differ = F.lit(False)
+    for c in fp_cols:
+        differ = differ | ~F.col(f"l_{c}").eqNullSafe(F.col(f"r_{c}"))
+    # At most ``buckets`` values: the key buckets whose fingerprints disagree.
+    bad = [r["__bucket"] for r in l_.join(r_, "__bucket", "full_outer").where(differ).select("__bucket").collect()]
+    if not bad:
+        zeros = original.sparkSession.range(1).select(
+            F.lit(0).cast("bigint").alias("rows_missing"),
+            F.lit(0).cast("bigint").alias("rows_extra"),
+            *[F.lit(0).cast("bigint").alias(f"rc_{c}") for c in columns],
+            *[F.lit(0).cast("bigint").alias(f"ev_{c}") for c in columns],
+        )
+        return _per_column(zeros, columns, {r.name: r for r in policy.columns})
+    in_bad = F.pmod(F.xxhash64(*[F.col(k) for k in key]), F.lit(buckets)).isin(bad)
+    return _exact_report(original.where(in_bad), out.where(in_bad), policy, key)
+
+
 def assert_verified(report: DataFrame) -> None:
     """Raise when any count of a :func:`verify_anonymized` report is not 0."""
     bad = report.where(
