@@ -111,7 +111,18 @@ def substitute(c: Column, ctx: MaskContext) -> Masked:
     def per_char(ch: Column, i: Column) -> Column:
         letter = F.substring(F.lit(ASCII_LETTERS), draws.uniform(52, name, i, "letter").cast("int") + F.lit(1), 1)
         digit = F.substring(F.lit(ASCII_DIGITS), draws.uniform(10, name, i, "digit").cast("int") + F.lit(1), 1)
-        return F.when(ch.rlike(r"^\p{L}$"), letter).when(ch.rlike(r"^\p{Nd}$"), digit).otherwise(ch)
+        # ASCII is classified with plain comparisons; only other characters need the
+        # Unicode letter and digit classes.
+        ascii_letter = ((ch >= F.lit("a")) & (ch <= F.lit("z"))) | ((ch >= F.lit("A")) & (ch <= F.lit("Z")))
+        ascii_digit = (ch >= F.lit("0")) & (ch <= F.lit("9"))
+        return (
+            F.when(ascii_letter, letter)
+            .when(ascii_digit, digit)
+            .when(ch < F.lit("\u0080"), ch)
+            .when(ch.rlike(r"^\p{L}$"), letter)
+            .when(ch.rlike(r"^\p{Nd}$"), digit)
+            .otherwise(ch)
+        )
 
     return Masked(F.array_join(F.transform(F.split(c, ""), per_char), ""))
 

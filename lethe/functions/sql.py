@@ -56,6 +56,9 @@ def sql_masker_definitions(as_of: dt.date, decimal_type: T.DecimalType | None =
     digit = f"substring('{ASCII_DIGITS}', CAST({_draw(10)} AS INT) + 1, 1)"
     string_body = (
         "array_join(transform(split(v, ''), ch -> CASE "
+        f"WHEN ch BETWEEN 'a' AND 'z' OR ch BETWEEN 'A' AND 'Z' THEN {letter} "
+        f"WHEN ch BETWEEN '0' AND '9' THEN {digit} "
+        "WHEN ch < '\\u0080' THEN ch "
         f"WHEN ch RLIKE '^\\\\p{{L}}$' THEN {letter} "
         f"WHEN ch RLIKE '^\\\\p{{Nd}}$' THEN {digit} "
         "ELSE ch END), '')"
