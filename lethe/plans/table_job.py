@@ -25,7 +25,6 @@ from lethe.operators.masking import MASK_FLAG, UNDATED_FLAG, ensure_no_failures,
 from lethe.plans.audit import RunRecord, append_audit, safe_error
 from lethe.policy import Policy, PolicyError
 from lethe.sources import fs
-from lethe.sources.files import source_name
 from lethe.sources.tables import (
     check_table_name,
     quote_name,
@@ -151,7 +150,7 @@ def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, ru
     stage_name = f"{name}__lethe_stage_{run_id}"
     stage_dir = f"{loc}__lethe_stage_{run_id}"
     backup_dir = f"{loc}__lethe_backup_{run_id}"
-    hive_format = info.provider == "hive"
+    hive_format = info.provider.lower() == "hive"
     # Rows of a partition go to the same writer task, so each rewritten partition gets a
     # few files rather than one per input task; adaptive execution splits hot partitions.
     rows = masked.df.select(*source.columns).hint("rebalance", *parts)
@@ -165,8 +164,8 @@ def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, ru
             staged = spark.table(stage_name).count()
         else:
             # Data-source tables: stage plain partition folders, no catalog entries.
-            rows.write.format(source_name(info.provider)).partitionBy(*parts).save(stage_dir)
-            staged = spark.read.format(source_name(info.provider)).load(stage_dir).count()
+            rows.write.format(info.provider).partitionBy(*parts).save(stage_dir)
+            staged = spark.read.format(info.provider).load(stage_dir).count()
         expected = masked.metrics()["rows_total"]
         if staged != expected:
             raise RuntimeError(f"staged partitions hold {staged} rows, expected {expected}; {name} was not replaced")

@@ -71,7 +71,7 @@ def hive_enabled(spark: SparkSession) -> bool:
 class TableInfo:
     name: str
     location: str
-    provider: str
+    provider: str  # data source name as the catalog records it, or "hive" for Hive formats
     managed: bool
     partition_columns: tuple[str, ...]
     properties: dict = field(default_factory=dict)
@@ -99,7 +99,7 @@ def table_info(spark: SparkSession, name: str) -> TableInfo:
     return TableInfo(
         name=name,
         location=info.get("Location", ""),
-        provider=info.get("Provider", "").lower(),
+        provider=info.get("Provider", ""),
         managed=info.get("Type", "").upper() == "MANAGED",
         partition_columns=parts,
         properties=props,
@@ -287,7 +287,7 @@ def _stage_names(name: str, location: str, run_id: str) -> tuple[str, str, str]:
 
 
 def _insert_overwrite(spark: SparkSession, df: DataFrame, stage_name: str, info: TableInfo) -> None:
-    if info.partition_columns and info.provider == "hive":
+    if info.partition_columns and info.provider.lower() == "hive":
         spark.conf.set("hive.exec.dynamic.partition", "true")
         spark.conf.set("hive.exec.dynamic.partition.mode", "nonstrict")
     df.write.insertInto(stage_name, overwrite=True)

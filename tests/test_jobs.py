@@ -60,6 +60,7 @@ def test_anonymize_table_in_place(spark, lake, database):
     assert retained.exceptAll(after).isEmpty()
     info = table_info(spark, name)
     assert (info.location, info.provider, info.managed) == (before.location, before.provider, before.managed)
+    assert info.provider.lower() == "parquet"
     assert info.properties.get("data_steward") == "privacy"
     siblings = fs.list_children(spark, fs.parent(info.location))
     assert not [s for s in siblings if "__lethe_" in s]
@@ -234,3 +235,42 @@ def test_partitioned_table_rewrites_only_affected_partitions(spark, lake, databa
         F.to_date("event_time") <= F.lit(AS_OF - dt.timedelta(days=2500))).count()
     report = verify_anonymized(activity.dropDuplicates(), out.select(*activity.columns), policy, ["event_id"])
     assert_verified(report)
+
+
+def test_table_job_on_every_stored_format(spark, lake, database):
+    from lethe.sources.tables import COLUMNAR_SERDE, LAZY_SIMPLE_SERDE, create_hive_table, widen_for_avro
+
+    records = _records(spark, lake).dropDuplicates()
+    for fmt in ("orc", "avro"):
+        name = _name(database, f"records_{fmt}")
+        save_as_table(records, name, fmt)
+        source = spark.table(name).checkpoint()
+        record = anonymize_table(spark, name, member_records_policy(), raise_errors=True)
+        assert record.status == "ok" and table_info(spark, name).provider.lower().endswith(fmt if fmt == "orc" else "avrofileformat")
+        report = verify_anonymized(source, spark.table(name), member_records_policy(), ["record_id"])
+        assert_verified(report)
+    tickets = spark.read.parquet(f"{lake}/ticket_log.parquet")
+    for stored_as, serde in (("RCFILE", COLUMNAR_SERDE), ("SEQUENCEFILE", LAZY_SIMPLE_SERDE)):
+        name = _name(database, f"tickets_{stored_as.lower()}")
+        props = {"serialization.escape.crlf": "true", "escape.delim": "\\"} if serde == LAZY_SIMPLE_SERDE else None
+        create_hive_table(spark, name, tickets.schema, stored_as, serde, props)
+        tickets.write.insertInto(name)
+        anonymize_table(spark, name, ticket_log_policy(), raise_errors=True)
+        assert_verified(verify_anonymized(tickets, spark.table(name), ticket_log_policy(), ["log_id"]))
+    assert widen_for_avro(records).schema["household_size"].dataType.simpleString() == "int"
+
+
+def test_partitioned_avro_table(spark, lake, database):
+    from lethe.plans.policies import member_activity_policy
+
+    name = _name(database, "activity_avro")
+    activity = spark.read.parquet(f"{lake}/member_activity.parquet").withColumn(
+        "event_year", F.year("event_time")
+    )
+    save_as_table(activity, name, "avro", partition_by=("event_year",))
+    source = spark.table(name).checkpoint()
+    policy = member_activity_policy(with_member_ref=True)
+    anonymize_table(spark, name, policy, raise_errors=True)
+    out = spark.table(name)
+    assert out.count() == source.count()
+    assert_verified(verify_anonymized(source.dropDuplicates(), out, policy, ["event_id"]))
