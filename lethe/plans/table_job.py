@@ -80,18 +80,23 @@ def anonymize_table(
     run_id: str | None = None,
     raise_errors: bool = False,
     before_swap: Callable[[str], None] | None = None,
+    recover: bool = True,
 ) -> RunRecord:
     """Mask the expired rows of catalog table ``name`` in place and record the run.
 
-    A failure (bad name, missing table or column, unsupported type, failed count check,
-    masking failure under ``on_error='fail'``) leaves the table unchanged and yields a
-    ``failed`` record, or is raised when ``raise_errors`` is set.
+    With ``recover`` (the default) a swap left unfinished by an earlier, interrupted run of
+    this table is first rolled back and its stage and backup removed. A failure (bad name,
+    missing table or column, unsupported type, failed count check, masking failure under
+    ``on_error='fail'``) leaves the table unchanged and yields a ``failed`` record, or is
+    raised when ``raise_errors`` is set.
     """
     start = _now_ms()
     try:
         check_table_name(name)
         if not spark.catalog.tableExists(name):
             raise TableMissing(f"table {name} does not exist")
+        if recover:
+            recover_table(spark, name)
         source = spark.table(name)
         masked = mask_frame(source, policy, observe=True)
         info = table_info(spark, name)
