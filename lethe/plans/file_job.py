@@ -17,7 +17,7 @@ from lethe.operators.layout import sort_by_scan_order, tag_scan_order, with_file
 from lethe.operators.masking import ensure_no_failures, mask_frame
 from lethe.plans.audit import RunRecord, append_audit, safe_error
 from lethe.policy import Policy
-from lethe.sources.files import FileDataset, replace_files
+from lethe.sources.files import FileDataset, recover_files, replace_files
 
 
 def anonymize_files(
@@ -32,17 +32,21 @@ def anonymize_files(
     restore_order: bool = False,
     raise_errors: bool = False,
     before_swap: Callable[[str], None] | None = None,
+    recover: bool = True,
 ) -> RunRecord:
     """Mask the expired rows of a file dataset and replace its files safely.
 
     ``output_files`` asks for that many output files (a round-robin repartition, or a
     coalesce when it only lowers the count); by default the output keeps the input's
     partitioning, with no shuffle. ``restore_order`` writes rows back in scan order
-    through a range partitioning on the scan position.
+    through a range partitioning on the scan position. With ``recover`` (the default) a
+    swap left unfinished by an earlier, interrupted run of this dataset is undone first.
     """
     start = int(time.time() * 1000)
     metrics: dict = {}
     try:
+        if recover:
+            recover_files(spark, dataset.path)
         source = dataset.read(spark)
         if restore_order:
             masked = mask_frame(tag_scan_order(source), policy, observe=True)

@@ -274,3 +274,16 @@ def test_partitioned_avro_table(spark, lake, database):
     out = spark.table(name)
     assert out.count() == source.count()
     assert_verified(verify_anonymized(source.dropDuplicates(), out, policy, ["event_id"]))
+
+
+def test_file_job_repairs_an_interrupted_swap(spark, lake, workdir):
+    from lethe.sources.files import backup_path
+
+    source = _records(spark, lake)
+    ds = FileDataset(f"{workdir}/repair/data")
+    ds.write(source, ds.path)
+    # As if a run stopped right after moving the dataset folder aside.
+    fs.rename(spark, ds.path, backup_path(ds.path, "stopped"))
+    record = anonymize_files(spark, ds, member_records_policy(), raise_errors=True)
+    assert record.status == "ok" and ds.read(spark).count() == source.count()
+    assert fs.list_children(spark, f"{workdir}/repair") == ["data"]
