@@ -1 +1 @@
-"""streaming"""
+"""Anonymization of data as it lands, with Structured Streaming."""
