@@ -55,9 +55,12 @@ def consent_missing(consent: Column) -> Column:
 
 
 def selection_flag(df: DataFrame, policy) -> Column:
-    """Rows a policy masks: expired, plus undated rows when ``mask_undated`` is set and rows
-    without consent when ``consent_column`` is set."""
+    """Rows a policy masks: expired (and not already expired at ``masked_through`` when
+    that is set), plus undated rows when ``mask_undated`` is set and rows without consent
+    when ``consent_column`` is set."""
     selected = expired_flag(df, policy.entry, policy.as_of)
+    if getattr(policy, "masked_through", None) is not None:
+        selected = selected & ~expired_flag(df, policy.entry, policy.masked_through)
     if policy.mask_undated:
         selected = selected | undated_flag(df, policy.entry)
     if policy.consent_column:

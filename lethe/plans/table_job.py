@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lethe.operators.masking import MASK_FLAG, UNDATED_FLAG, ensure_no_failures, mask_frame
+from lethe.operators.masking import EXPIRED_FLAG, MASK_FLAG, UNDATED_FLAG, ensure_no_failures, mask_frame
 from lethe.plans.audit import RunRecord, append_audit, safe_error
 from lethe.policy import Policy, PolicyError
 from lethe.sources import fs
@@ -134,7 +134,10 @@ def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, ru
     # The scan that finds the affected partitions also counts the whole table's rows.
     whole = Observation()
     flagged = mask_frame(source, policy).flagged.observe(
-        whole, F.count(F.lit(1)).alias("rows_total"), F.count_if(F.col(UNDATED_FLAG)).alias("rows_undated")
+        whole,
+        F.count(F.lit(1)).alias("rows_total"),
+        F.count_if(F.col(EXPIRED_FLAG)).alias("rows_expired"),
+        F.count_if(F.col(UNDATED_FLAG)).alias("rows_undated"),
     )
     affected = flagged.where(F.col(MASK_FLAG)).select(*parts).distinct()
     part_type = source.schema[parts[0]].dataType

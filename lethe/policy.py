@@ -74,6 +74,10 @@ class Policy:
     * ``custom``: user masking functions per type slot, ``Column -> Column`` or
       :class:`lethe.functions.maskers.PythonMasker`.
     * ``consent_column``: when set, rows whose consent is not true are masked too.
+    * ``masked_through``: the ``as_of`` of an earlier run whose output this table is. Rows
+      that had already expired then were masked by that run and are left as they are, so
+      a daily run only rewrites what expired since (and, on a partitioned table, only the
+      partitions holding such rows). Counts still cover every expired row.
     * ``text_engine``: ``native`` runs the letter and digit substitution as Spark
       expressions; ``arrow`` runs it on Arrow batches with NumPy, which is faster on long
       text (same output domain, same reproducibility guarantees).
@@ -91,6 +95,7 @@ class Policy:
     custom: Mapping[str, Callable[..., Any]] = field(default_factory=dict)
     on_unsupported: str = "refuse"
     text_engine: str = "native"
+    masked_through: dt.date | None = None
 
     def __post_init__(self) -> None:
         if self.text_engine not in ("native", "arrow"):
@@ -101,6 +106,8 @@ class Policy:
             raise PolicyError(f"unknown on_unsupported choice {self.on_unsupported!r}")
         if not isinstance(self.as_of, dt.date) or isinstance(self.as_of, dt.datetime):
             raise PolicyError("as_of must be a datetime.date")
+        if self.masked_through is not None and self.masked_through > self.as_of:
+            raise PolicyError("masked_through must not be after as_of")
         object.__setattr__(self, "columns", tuple(self.columns))
         object.__setattr__(self, "key", tuple(self.key))
 

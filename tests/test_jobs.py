@@ -287,3 +287,29 @@ def test_file_job_repairs_an_interrupted_swap(spark, lake, workdir):
     record = anonymize_files(spark, ds, member_records_policy(), raise_errors=True)
     assert record.status == "ok" and ds.read(spark).count() == source.count()
     assert fs.list_children(spark, f"{workdir}/repair") == ["data"]
+
+
+def test_incremental_run_rewrites_only_newly_expired_partitions(spark, lake, database):
+    from lethe.plans.policies import member_activity_policy
+
+    name = _name(database, "activity_inc")
+    activity = spark.read.parquet(f"{lake}/member_activity.parquet").withColumn(
+        "event_month", F.date_format("event_time", "yyyy-MM")
+    )
+    save_as_table(activity, name, partition_by=("event_month",))
+    loc = table_info(spark, name).location
+    first = member_activity_policy(as_of=dt.date(2023, 6, 1), with_member_ref=True)
+    anonymize_table(spark, name, first, raise_errors=True)
+    before = {p: fs.data_files(spark, f"{loc}/{p}") for p in fs.list_children(spark, loc) if p.startswith("event_")}
+    second = replace(member_activity_policy(as_of=dt.date(2023, 7, 1), with_member_ref=True),
+                     masked_through=dt.date(2023, 6, 1))
+    record = anonymize_table(spark, name, second, raise_errors=True)
+    after = {p: fs.data_files(spark, f"{loc}/{p}") for p in fs.list_children(spark, loc) if p.startswith("event_")}
+    changed = sorted(p for p in before if before[p] != after[p])
+    # Only months whose rows newly expired (event dates in March-April 2023) are rewritten.
+    assert changed and all("2023-02" <= p.split("=")[1] <= "2023-04" for p in changed)
+    expired_now = activity.where(F.to_date("event_time") <= F.lit(dt.date(2023, 7, 1) - dt.timedelta(days=90)))
+    assert record.rows_anonymized == expired_now.count()
+    assert_verified(verify_anonymized(activity.dropDuplicates(), spark.table(name).select(*activity.columns),
+                                      member_activity_policy(as_of=dt.date(2023, 7, 1), with_member_ref=True),
+                                      ["event_id"]))
