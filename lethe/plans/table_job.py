@@ -95,11 +95,11 @@ def anonymize_table(
         check_table_name(name)
         if not spark.catalog.tableExists(name):
             raise TableMissing(f"table {name} does not exist")
-        if recover:
-            recover_table(spark, name)
+        info = table_info(spark, name)
+        if recover and recover_table(spark, name, info):
+            info = table_info(spark, name)
         source = spark.table(name)
         masked = mask_frame(source, policy, observe=True)
-        info = table_info(spark, name)
         _check_partitions(policy, info.partition_columns)
         ensure_no_failures(masked, policy)
         if info.partition_columns:

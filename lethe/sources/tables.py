@@ -347,7 +347,7 @@ def replace_table_rows(
     return TableSwap(name, run_id, want if want is not None else staged, staged)
 
 
-def recover_table(spark: SparkSession, name: str) -> list[str]:
+def recover_table(spark: SparkSession, name: str, info: TableInfo | None = None) -> list[str]:
     """Resume an interrupted :func:`replace_table_rows` of ``name`` and finish its clean-up.
 
     The interrupted run is recognised by the run id in the names of the stage table and
@@ -359,12 +359,12 @@ def recover_table(spark: SparkSession, name: str) -> list[str]:
     """
     check_table_name(name)
     db, table = name.split(".")
-    info = table_info(spark, name)
+    info = info or table_info(spark, name)
     done = []
-    for t in spark.catalog.listTables(db):
-        if t.name.lower().startswith(f"{table}{STAGE_TAG}".lower()):
-            spark.sql(f"DROP TABLE IF EXISTS {quote_ident(db)}.{quote_ident(t.name)}")
-            done.append(f"dropped stage table {t.name}")
+    pattern = f"{table}{STAGE_TAG}*".lower()
+    for t in spark.sql(f"SHOW TABLES IN {quote_ident(db)} LIKE {sql_string(pattern)}").collect():
+        spark.sql(f"DROP TABLE IF EXISTS {quote_ident(db)}.{quote_ident(t.tableName)}")
+        done.append(f"dropped stage table {t.tableName}")
     loc = info.location.rstrip("/")
     base = fs.basename(loc)
     siblings = fs.list_children(spark, fs.parent(loc))
