@@ -105,3 +105,24 @@ def test_names_and_delimiters_are_quoted(spark, database):
     create_text_table(spark, name, df.schema, TextFormat(field="'", escape="\\", collection=";", map_key="="))
     df.write.insertInto(name)
     assert _same(spark.table(name), df)
+
+
+def test_notifications_are_json_lines_only(spark, workdir):
+    import datetime as dt
+    import json
+    import os
+
+    from lethe.plans.audit import RunRecord, audit_frame, write_notifications
+
+    records = [
+        RunRecord("ds-1", "lake.t", dt.date(2024, 2, 1), "ok", 5, 0, 1, None, 10, None, 1_700_000_000_000),
+        RunRecord("ds-2", "lake.u", dt.date(2024, 2, 1), "failed", 0, 0, 0, "TableMissing: x", 3, None, 1),
+        RunRecord("ds-3", "lake.v", dt.date(2024, 2, 1), "skipped", error="entryDate"),
+    ]
+    path = f"{workdir}/notifications"
+    write_notifications(audit_frame(spark, records), path)
+    visible = [f for f in os.listdir(path) if not f.startswith(".")]
+    assert all(f.endswith(".json") for f in visible)
+    lines = [json.loads(x) for f in visible for x in open(os.path.join(path, f), encoding="utf-8")]
+    assert lines == [{"datasetId": "ds-1", "timestamp": 1_700_000_000_000, "rowsAnonymized": 5, "duration": 10,
+                      "rowsInError": 0}]
