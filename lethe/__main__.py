@@ -48,6 +48,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     sweep.add_argument("--audit-table", required=True)
     sweep.add_argument("--sweep-id", default=None, help="resume the sweep with this id")
     sweep.add_argument("--notifications", default=None, help="folder for JSON notifications")
+    sweep.add_argument("--parallelism", type=int, default=1, help="tables anonymized at the same time")
     table = sub.add_parser("table", help="anonymize one catalog table")
     table.add_argument("--table", required=True)
     table.add_argument("--policy", required=True, help="JSON policy file")
@@ -69,7 +70,7 @@ def main(argv: Sequence[str] | None = None) -> int:
             manifest = spark.table(args.manifest)
         result = anonymize_many(
             spark, worklist_from_manifest(manifest), args.as_of, sweep_id=args.sweep_id,
-            audit_table=args.audit_table, notifications_path=args.notifications,
+            audit_table=args.audit_table, notifications_path=args.notifications, parallelism=args.parallelism,
         )
         rows = sweep_audit_rows(result).collect()
         for r in rows:

@@ -313,3 +313,20 @@ def test_incremental_run_rewrites_only_newly_expired_partitions(spark, lake, dat
     assert_verified(verify_anonymized(activity.dropDuplicates(), spark.table(name).select(*activity.columns),
                                       member_activity_policy(as_of=dt.date(2023, 7, 1), with_member_ref=True),
                                       ["event_id"]))
+
+
+def test_parallel_sweep_matches_sequential(spark, data_dir, database):
+    lake = f"{data_dir}/sf0.001"
+    worklist = worklist_from_manifest(spark.read.parquet(f"{lake}/dataset_manifest.parquet"))
+    outcomes = []
+    for parallelism in (1, 4):
+        for t in ("member_records", "member_activity"):
+            spark.sql(f"DROP TABLE IF EXISTS {database}.{t}")
+            save_as_table(spark.read.parquet(f"{lake}/{t}.parquet"), f"{database}.{t}")
+        spark.sql(f"DROP TABLE IF EXISTS {database}.ticket_log")
+        tickets = spark.read.parquet(f"{lake}/ticket_log.parquet")
+        create_text_table(spark, f"{database}.ticket_log", tickets.schema)
+        tickets.write.insertInto(f"{database}.ticket_log")
+        out = anonymize_many(spark, worklist, AS_OF, parallelism=parallelism)
+        outcomes.append({r.dataset_id: (r.status, r.rows_anonymized, r.rows_undated) for r in out.collect()})
+    assert outcomes[0] == outcomes[1]
