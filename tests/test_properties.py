@@ -29,7 +29,7 @@ def shape(s: str, ascii_out: bool) -> str:
     return "".join(out)
 
 
-@settings(max_examples=200, deadline=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.lists(st.one_of(st.none(), TEXT), max_size=30), st.integers(-(2**63), 2**63 - 1))
 def test_vectorized_substitution_keeps_shape(values, seed):
     out = substitute_values(pd.Series(values, dtype=object), pd.Series([seed] * len(values), dtype=np.int64))
@@ -40,7 +40,7 @@ def test_vectorized_substitution_keeps_shape(values, seed):
             assert len(got) == len(src) and shape(src, False) == shape(got, True)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(TEXT, min_size=1, max_size=60))
 def test_native_substitution_keeps_shape(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, v string")
@@ -52,7 +52,7 @@ def test_native_substitution_keeps_shape(spark, values):
             assert shape(r.v, False) == shape(r.masked, True)
 
 
-@settings(max_examples=5, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=5, deadline=None, derandomize=True, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.integers(-(2**31), 2**31 - 1), min_size=1, max_size=60))
 def test_int_masking_keeps_sign(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "k int, v int")
