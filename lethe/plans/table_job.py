@@ -260,6 +260,7 @@ def publish_anonymized_copy(
         masked = mask_frame(source, policy, observe=True)
         ensure_no_failures(masked, policy)
         if spark.catalog.tableExists(target_name):
+            recover_table(spark, target_name)
             replace_table_rows(spark, target_name, masked.df, expected=lambda: masked.metrics()["rows_total"])
         else:
             masked.df.write.format("parquet").saveAsTable(target_name)
