@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Characters that separate words: blank, tab, line feed, vertical tab, form feed, return.
@@ -27,15 +27,17 @@ def words_of(text: Column) -> Column:
     return F.array_remove(words, "")
 
 
-def settled(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the shared checkpoint folder.
+def shared_folder(spark: SparkSession) -> str:
+    """Folder for intermediate data that all executors share.
 
-    The folder is the session's ``spark.checkpoint.dir``; where that is unset, a folder
-    in the warehouse, which executors share as well.
+    The session's ``spark.checkpoint.dir``; where that is unset, a folder in the warehouse.
     """
-    spark = df.sparkSession
-    context = spark.sparkContext
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints"
+
+
+def settled(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the shared folder, so that lost executors can't lose it."""
+    context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir") + "/checkpoints"
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
