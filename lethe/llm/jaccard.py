@@ -12,8 +12,9 @@ tree for each family, the documents that can reach each other over shared rare s
 2. shingles are ordered by how frequent they are. Of two sets that link, the first
    ``n - ceil(0.8 n) + 1`` shingles of each must have one in common, whatever the order;
    with rare ones first, hardly any others do;
-3. documents with such a shingle in common form a family. A large family is dealt out in
-   parts, and each pair of parts is a task of its own;
+3. sets with such a shingle in common are compared by small MinHash sketches, which tell
+   near copies from texts that only share a passage. What may link forms a family. A
+   large family is dealt out in parts, and each pair of parts is a task of its own;
 4. each task verifies the pairs that its trees leave, and returns links that connect what
    is connected, not every pair;
 5. connected components of the links are the groups.
@@ -38,6 +39,12 @@ _COUNTERS = 1 << 18
 #: Documents of a family that one part holds.
 _PART = 1024
 _FANOUT = 8
+#: Bytes of a sketch. Two linked sets differ in a fifth of them on average, and in more than
+#: ``_APART`` with a probability of about one in 100 million.
+_SKETCH = 64
+_APART = 32
+#: Sets within this distance of a leader need no leader of their own.
+_NEAR = 16
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -73,12 +80,51 @@ def _set_keys(owner: np.ndarray, shingle: np.ndarray, n: int) -> tuple[np.ndarra
     return size, keys[0].view(np.int64), keys[1].view(np.int64)
 
 
+def _sketches(owner: np.ndarray, shingle: np.ndarray, n: int) -> list[bytes]:
+    """For each set, one byte of the least of its members' hashes under each of many functions."""
+    some = np.flatnonzero(np.bincount(owner, minlength=n))
+    out = np.zeros((n, _SKETCH), np.uint8)
+    if len(some):
+        head = np.searchsorted(owner, some)
+        value, step = mixed(shingle), mixed(~shingle) | np.uint64(1)
+        for i in range(_SKETCH):
+            out[some, i] = mixed(np.minimum.reduceat(value, head)).astype(np.uint8)
+            value += step
+    return [row.tobytes() for row in out]
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for begin, end, words in slices(batch.column("text"), lower=True):
-            size, key, more = _set_keys(*shingle_sets(words), end - begin)
-            ids = batch.column("doc_id").slice(begin, end - begin)
-            yield pa.RecordBatch.from_arrays([ids, pa.array(size), pa.array(key), pa.array(more)], ["doc_id", "n", "key", "more"])
+            sets = *shingle_sets(words), end - begin
+            columns = [batch.column("doc_id").slice(begin, end - begin), *map(pa.array, _set_keys(*sets)), pa.array(_sketches(*sets))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key", "more", "sketch"])
+
+
+def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Edges between sets that may link, from rows sorted by shingle.
+
+    Each set close to no earlier leader of its shingle becomes a leader, and gets an edge to
+    every leader that a set linked with it could be close to. So linked sets share a leader,
+    while any number of copies needs only one.
+    """
+    shingle, leaders, sketches = None, [], np.zeros((0, _SKETCH), np.uint8)
+    for batch in batches:
+        edges = []
+        rows = zip(*(batch.column(name).to_pylist() for name in ("shingle", "key", "sketch")), strict=True)
+        for current, key, sketch in rows:
+            if current != shingle:
+                shingle, leaders, sketches = current, [], sketches[:0]
+            mine = np.frombuffer(sketch, np.uint8)
+            apart = (sketches[: len(leaders)] != mine).sum(1)
+            edges += [(key, leaders[i]) for i in np.flatnonzero(apart <= _NEAR + _APART)]
+            if not len(apart) or apart.min() > _NEAR:
+                if len(leaders) == len(sketches):
+                    sketches = np.concatenate([sketches, np.zeros((len(leaders) + 4, _SKETCH), np.uint8)])
+                sketches[len(leaders)] = mine
+                leaders.append(key)
+        edges = np.array(sorted(set(edges)), np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -207,16 +253,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     context = docs.sparkSession.sparkContext
-    sets = settled(texts.mapInArrow(_sets, "doc_id long, n long, key long, more long"))
+    sets = settled(texts.mapInArrow(_sets, "doc_id long, n long, key long, more long, sketch binary"))
     classes = sets.where("n > 0").groupBy("key", "more").agg(F.min("doc_id").alias("class"))
 
     frequency = np.zeros(_COUNTERS, np.int64)
     for row in texts.mapInArrow(_counts, "counter long, count long").groupBy("counter").agg(F.sum("count")).toLocalIterator():
         frequency[row[0]] = row[1]
     rare = texts.mapInArrow(_rare_shingles(context.broadcast(frequency), percent), "shingle long, key long")
-    least = F.min("key").over(Window.partitionBy("shingle"))
-    edges = rare.withColumn("least", least).where("key <> least").select(F.col("key").alias("a"), F.col("least").alias("b"))
-    families = connected_components(edges).withColumnRenamed("node", "key").withColumnRenamed("component", "family")
+    same = Window.partitionBy("shingle")
+    shared = rare.withColumn("others", F.min("key").over(same) != F.max("key").over(same)).where("others")
+    sketches = sets.where("n > 0").groupBy("key").agg(F.min("sketch").alias("sketch"))
+    met = shared.select("shingle", "key").distinct().join(sketches, "key").repartition("shingle").sortWithinPartitions("shingle")
+    families = connected_components(met.mapInArrow(_families, "a long, b long"))
+    families = families.withColumnRenamed("node", "key").withColumnRenamed("component", "family")
 
     members = classes.join(families, "key").select("family", F.col("class").alias("doc_id"))
     sizes = members.groupBy("family").agg(F.ceil(F.count("*") / _PART).alias("parts"))
