@@ -7,12 +7,13 @@ executor costs at most part of one stage.
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lethe.llm import jaccard, quality
+from lethe.llm import jaccard, mixing, packing, pseudonyms, quality
 from lethe.llm.native import shared_folder
 
 
@@ -26,9 +27,27 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     return jaccard.keep_one_of_each_group(docs)
 
 
+def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The same documents with pseudonyms for personal values; set the key to a secret in production."""
+    return pseudonyms.with_pseudonyms(docs, key=os.environ.get("PSEUDONYM_KEY", "corpus"))
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The same documents, ordered so that each stretch has the sources' target shares."""
+    return mixing.mixed_documents(docs)
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Which tokens of which document fill which training sequence."""
+    return packing.packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality", keep_quality),
     ("near duplicates", keep_distinct),
+    ("personal data", hide_personal_data),
+    ("source mix", mix_sources),
+    ("packing", pack),
 ]
 
 
