@@ -102,13 +102,22 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between sets that may link, from rows sorted by shingle.
+    """Edges between sets that may link, from rows sorted by shingle and set.
 
-    Each set close to no earlier leader of its shingle becomes a leader, and gets an edge to
+    Each set close to no earlier leader of its shingle becomes a leader, and belongs with
     every leader that a set linked with it could be close to. So linked sets share a leader,
-    while any number of copies needs only one.
+    while any number of copies needs only one. Sets meet again over many shingles; an edge
+    is only returned where it connects what the task has not yet connected.
     """
     shingle, leaders, sketches = None, [], np.zeros((0, _SKETCH), np.uint8)
+    above: dict[int, int] = {}
+
+    def top(key: int) -> int:
+        while (up := above.get(key, key)) != key:
+            above[key] = above.get(up, up)
+            key = up
+        return key
+
     for batch in batches:
         edges = []
         rows = zip(*(batch.column(name).to_pylist() for name in ("shingle", "key", "sketch")), strict=True)
@@ -117,14 +126,18 @@ def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 shingle, leaders, sketches = current, [], sketches[:0]
             mine = np.frombuffer(sketch, np.uint8)
             apart = (sketches[: len(leaders)] != mine).sum(1)
-            edges += [(key, leaders[i]) for i in np.flatnonzero(apart <= _NEAR + _APART)]
+            for i in np.flatnonzero(apart <= _NEAR + _APART):
+                one, other = top(leaders[i]), top(key)
+                if one != other:
+                    above[max(one, other)] = min(one, other)
+                    edges.append((max(one, other), min(one, other)))
             if not len(apart) or apart.min() > _NEAR:
                 if len(leaders) == len(sketches):
                     sketches = np.concatenate([sketches, np.zeros((len(leaders) + 4, _SKETCH), np.uint8)])
                 sketches[len(leaders)] = mine
                 leaders.append(key)
-        edges = np.array(sorted(set(edges)), np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0]), pa.array(edges[:, 1])], ["a", "b"])
+        found = np.array(edges, np.int64).reshape(-1, 2)
+        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -263,7 +276,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     same = Window.partitionBy("shingle")
     shared = rare.withColumn("others", F.min("key").over(same) != F.max("key").over(same)).where("others")
     sketches = sets.where("n > 0").groupBy("key").agg(F.min("sketch").alias("sketch"))
-    met = shared.select("shingle", "key").distinct().join(sketches, "key").repartition("shingle").sortWithinPartitions("shingle")
+    met = shared.select("shingle", "key").distinct().join(sketches, "key").repartition("shingle").sortWithinPartitions("shingle", "key")
     families = connected_components(met.mapInArrow(_families, "a long, b long"))
     families = families.withColumnRenamed("node", "key").withColumnRenamed("component", "family")
 
