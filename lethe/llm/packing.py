@@ -1,6 +1,6 @@
 """Pack documents into training sequences along a space-filling curve.
 
-Each document's tokens are hashed into a vector and projected to a few dimensions; the
+Each document's words are hashed into a vector and projected to a few dimensions; the
 Hilbert curve through that space turns the point into one number. Sorted by it, documents
 with similar vocabulary are neighbours, and neighbours share sequences. Documents are laid
 end to end and cut where a sequence is full, so only the very last one needs padding.
@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.llm.native import settled
-from lethe.llm.wordhash import mixed
+from lethe.llm.wordhash import slices
 
 #: Id that ends each document.
 END = 1
@@ -86,23 +86,31 @@ def _tokens(path: str) -> Callable[[list[str]], Iterator[bytes]]:
     return of
 
 
-def _projected(path: str):
-    """Task that tokenizes documents and places them on the curve."""
+def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each document's place on the curve."""
+    for batch in batches:
+        for begin, end, words in slices(batch.column("text"), lower=True):
+            size, some = words.counts(), np.flatnonzero(words.counts())
+            points = np.zeros((end - begin, DIMENSIONS))
+            if len(some):
+                hashes = words.hashes()
+                for i in range(DIMENSIONS):
+                    ones = np.add.reduceat(((hashes >> np.uint64(i)) & np.uint64(1)).astype(np.int64), words.first[some])
+                    points[some, i] = (2 * ones - size[some]) / np.sqrt(size[some])
+            # Texts of unrelated words have a standard deviation of 1; repeated words widen it.
+            cells = np.clip((points + 8) / 16 * (1 << BITS), 0, (1 << BITS) - 1)
+            own = batch.slice(begin, end - begin)
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(hilbert_key(cells))], [*own.schema.names, "curve"])
+
+
+def _tokenized(path: str):
+    """Task that replaces texts by token ids, as bytes of little-endian unsigned 32-bit numbers."""
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _tokens(path)
         for batch in batches:
             texts = batch.column("text").fill_null("").to_pylist()
-            ids = [own + END.to_bytes(4, "little") for own in tokens(texts)]
-            points = np.zeros((len(ids), DIMENSIONS))
-            for point, own in zip(points, ids, strict=True):
-                own, count = np.unique(np.frombuffer(own, "<u4"), return_counts=True)
-                signs = (mixed(own.astype(np.uint64))[:, None] >> np.arange(DIMENSIONS, dtype=np.uint64)) & np.uint64(1)
-                weight = np.log1p(count)
-                point[:] = weight @ (signs.astype(np.int64) * 2 - 1) / np.linalg.norm(weight)
-            # The projections of unrelated vectors have a standard deviation of 1.
-            cells = np.clip((points + 4) / 8 * (1 << BITS), 0, (1 << BITS) - 1)
-            columns = [batch.column("doc_id"), pa.array(hilbert_key(cells)), pa.array([len(x) // 4 for x in ids], pa.int64())]
+            ids = [own + END.to_bytes(4, "little") for own in _tokens(path)(texts)]
+            columns = [batch.column("doc_id"), batch.column("curve"), pa.array([len(x) // 4 for x in ids], pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], ["doc_id", "curve", "doc_tokens", "ids"])
 
     return of
@@ -142,10 +150,12 @@ def packed_sequences(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataF
     end token. Equal positions on the curve are ordered by id.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    tokens = texts.mapInArrow(_projected(tokenizer), "doc_id long, curve long, doc_tokens long, ids binary")
     order = ["curve", "doc_id"]
+    # Sorting reads its input twice, so texts are tokenized after it.
+    placed = texts.mapInArrow(_placed, "doc_id long, text string, curve long").repartitionByRange(*order)
+    tokens = placed.sortWithinPartitions(*order).mapInArrow(_tokenized(tokenizer), "doc_id long, curve long, doc_tokens long, ids binary")
     # Kept once sorted: a partition computed again could hold other rows.
-    laid = settled(tokens.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()))
+    laid = settled(tokens.withColumn("part", F.spark_partition_id()))
     starts, place = {}, 0
     for part, total in sorted(laid.groupBy("part").agg(F.sum("doc_tokens")).collect()):
         starts[part], place = place, place + total
