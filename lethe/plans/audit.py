@@ -67,10 +67,17 @@ class RunRecord:
 
 
 def safe_error(exc: BaseException) -> str:
-    """An error message fit for the audit table: the exception class and the first line
-    of its message, cut short. Library errors never carry cell values."""
-    first = str(exc).strip().splitlines()[0] if str(exc).strip() else ""
-    return f"{type(exc).__name__}: {first[:300]}"
+    """Why a run failed, fit for the audit table.
+
+    This library's own errors never carry cell values, so their message is kept whole. Of
+    others, which may quote a value, only the class and Spark's error condition are.
+    """
+    if type(exc).__module__.startswith("lethe.") or type(exc) in (RuntimeError, FileExistsError, FileNotFoundError):
+        return f"{type(exc).__name__}: {exc}"
+    condition = getattr(exc, "getCondition", lambda: None)()
+    cause = getattr(exc, "java_exception", None)
+    detail = condition or (cause.getClass().getName() if cause is not None else None)
+    return f"{type(exc).__name__}: {detail}" if detail else type(exc).__name__
 
 
 def audit_frame(spark: SparkSession, records: Sequence[RunRecord]) -> DataFrame:

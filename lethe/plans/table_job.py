@@ -16,8 +16,10 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,10 +29,12 @@ from lethe.policy import Policy, PolicyError
 from lethe.sources import fs
 from lethe.sources.tables import (
     check_table_name,
+    insert_overwrite,
     quote_name,
     recover_table,
     replace_table_rows,
     sql_string,
+    stage_names,
     table_info,
 )
 
@@ -102,12 +106,18 @@ def anonymize_table(
         masked = mask_frame(source, policy, observe=True)
         _check_partitions(policy, info.partition_columns)
         ensure_no_failures(masked, policy)
-        if info.partition_columns:
-            metrics = _replace_partitions(spark, name, info, source, policy, run_id, before_swap)
-        else:
+        found = _find_due(source, policy, info.partition_columns)
+        metrics = {
+            "rows_total": sum(p.rows for p in found),
+            "rows_expired": sum(p.expired for p in found),
+            "rows_undated": sum(p.undated for p in found),
+        }
+        due = [p for p in found if p.due]
+        if due and info.partition_columns:
+            metrics |= _replace_partitions(spark, name, info, source, policy, due, run_id, before_swap)
+        elif due:
             replace_table_rows(
-                spark, name, masked.df, expected=lambda: masked.metrics()["rows_total"],
-                run_id=run_id, before_swap=before_swap, info=info,
+                spark, name, masked.df, expected=metrics["rows_total"], run_id=run_id, before_swap=before_swap, info=info
             )
             metrics = masked.metrics()
         record = _record(policy, dataset_id, name, start, sweep_id, metrics=metrics)
@@ -120,114 +130,125 @@ def anonymize_table(
     return record
 
 
-def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, run_id, before_swap) -> dict:
+class _Part(NamedTuple):
+    """Rows of one folder of a table: of a partition, or of the whole table."""
+
+    values: tuple
+    folder: str
+    rows: int
+    due: int
+    expired: int
+    undated: int
+
+
+def _find_due(source: DataFrame, policy: Policy, parts: tuple[str, ...]) -> list[_Part]:
+    """Count rows, and rows to mask, in each partition, reading only the columns that decide it.
+
+    The folders are those the rows were read from, so they are right for partitions with
+    any kind of name. There are as many results as the catalog has partitions.
+    """
+    flagged = mask_frame(source, policy).flagged
+    folder = F.regexp_replace(F.input_file_name(), "/[^/]*$", "") if parts else F.lit("")
+    rows = (
+        flagged.select(
+            F.struct(*parts).alias("values") if parts else F.lit(None).alias("values"),
+            folder.alias("folder"),
+            *(F.col(flag).alias(name) for name, flag in _FLAGS.items()),
+        )
+        .groupBy("values", "folder")
+        .agg(F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in _FLAGS))
+    )
+    return [_Part(tuple(row["values"] or ()), *row[1:]) for row in rows.collect()]
+
+
+_FLAGS = {"due": MASK_FLAG, "expired": EXPIRED_FLAG, "undated": UNDATED_FLAG}
+
+
+def _rows_of(spark, source: DataFrame, parts: list[str], due: list[_Part]) -> DataFrame:
+    """The rows of some partitions; other partitions are not read."""
+    # Compared as text: some metastores cannot filter non-string partition keys, and
+    # Spark then prunes the listed partitions itself.
+    values = {p.values[0] for p in due}
+    first = F.col(parts[0])
+    if isinstance(source.schema[parts[0]].dataType, (T.StringType, T.DateType, T.IntegralType)):
+        keep = first.cast("string").isin([str(v) for v in values if v is not None])
+        source = source.where(keep | first.isNull() if None in values else keep)
+        if len(parts) == 1:
+            return source
+    schema = T.StructType([T.StructField(f"__a_{p}", source.schema[p].dataType) for p in parts])
+    listed = F.broadcast(spark.createDataFrame(sorted({p.values for p in due}, key=str), schema))
+    return source.join(listed, [source[p].eqNullSafe(listed[f"__a_{p}"]) for p in parts], "left_semi")
+
+
+def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, due, run_id, before_swap) -> dict:
     """Stage, count and swap only the partitions that hold rows to mask.
 
-    The affected partition values are found with one distinct aggregation over the
-    partition columns; their number is bounded by the table's partition count, which the
-    catalog already holds. With one partition column they become an ``IN`` filter on that
-    column, so the rewrite scans only those partitions (partition pruning); with several,
-    a null-safe semi-join against the distinct values selects the rows.
+    The stage is a table like the original one, so format options, codec and buckets are
+    kept. Each staged partition then takes the place of the folder its rows came from.
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     parts = list(info.partition_columns)
-    # The scan that finds the affected partitions also counts the whole table's rows.
-    whole = Observation()
-    flagged = mask_frame(source, policy).flagged.observe(
-        whole,
-        F.count(F.lit(1)).alias("rows_total"),
-        F.count_if(F.col(EXPIRED_FLAG)).alias("rows_expired"),
-        F.count_if(F.col(UNDATED_FLAG)).alias("rows_undated"),
-    )
-    affected = flagged.where(F.col(MASK_FLAG)).select(*parts).distinct()
-    part_type = source.schema[parts[0]].dataType
-    if len(parts) == 1 and isinstance(part_type, (T.StringType, T.DateType, T.IntegralType)):
-        values = [r[0] for r in affected.collect()]
-        # Compared as text: some metastores cannot filter non-string partition keys, and
-        # Spark then prunes the listed partitions itself.
-        col = F.col(parts[0]).cast("string")
-        keep = col.isin([str(v) for v in values if v is not None])
-        if any(v is None for v in values):
-            keep = keep | F.col(parts[0]).isNull()
-        scoped = source.where(keep) if values else source.where(F.lit(False))
-    else:
-        a = affected.select(*[F.col(p).alias(f"__a_{p}") for p in parts])
-        scoped = source.join(a, [source[p].eqNullSafe(a[f"__a_{p}"]) for p in parts], "left_semi")
-    masked = mask_frame(scoped, policy, observe=True)
-    loc = info.location.rstrip("/")
-    stage_name = f"{name}__lethe_stage_{run_id}"
-    stage_dir = f"{loc}__lethe_stage_{run_id}"
-    backup_dir = f"{loc}__lethe_backup_{run_id}"
-    hive_format = info.provider.lower() == "hive"
+    masked = mask_frame(_rows_of(spark, source, parts, due), policy, observe=True)
+    loc = fs.qualify(spark, info.location.rstrip("/"))
+    stage_name, stage_dir, backup_dir = stage_names(name, loc, run_id)
+    targets = {p.values: fs.existing(spark, p.folder) for p in due}
+    outside = [folder for folder in targets.values() if not fs.inside(folder, loc)]
+    if outside or len(targets) < len(due):
+        raise RuntimeError(f"{name} has partitions that are not folders of their own within the table's; nothing was changed")
     # Rows of a partition go to the same writer task, so each rewritten partition gets a
     # few files rather than one per input task; adaptive execution splits hot partitions.
     rows = masked.df.select(*source.columns).hint("rebalance", *parts)
     try:
-        if hive_format:
-            spark.sql(
-                f"CREATE TABLE {quote_name(stage_name)} LIKE {quote_name(name)} LOCATION {sql_string(stage_dir)}"
-            )
-            rows.write.insertInto(stage_name, overwrite=True)
-            spark.catalog.refreshTable(stage_name)
-            staged = spark.table(stage_name).count()
-        else:
-            # Data-source tables: stage plain partition folders, no catalog entries.
-            rows.write.format(info.provider).partitionBy(*parts).save(stage_dir)
-            staged = spark.read.format(info.provider).load(stage_dir).count()
-        expected = masked.metrics()["rows_total"]
-        if staged != expected:
-            raise RuntimeError(f"staged partitions hold {staged} rows, expected {expected}; {name} was not replaced")
+        spark.sql(f"CREATE TABLE {quote_name(stage_name)} LIKE {quote_name(name)} LOCATION {sql_string(stage_dir)}")
+        insert_overwrite(spark, rows, stage_name, info)
+        spark.catalog.refreshTable(stage_name)
+        staged = _folders(spark.table(stage_name), parts)
+        count, expected = sum(n for _, n in staged.values()), sum(p.rows for p in due)
+        if count != expected or staged.keys() != targets.keys():
+            raise RuntimeError(f"staged partitions hold {count} rows, expected {expected}; {name} was not replaced")
         if before_swap is not None:
             before_swap(stage_name)
-        if hive_format:
-            spark.sql(f"DROP TABLE {quote_name(stage_name)}")
+        spark.sql(f"DROP TABLE {quote_name(stage_name)}")
     except BaseException:
-        if hive_format:
-            spark.sql(f"DROP TABLE IF EXISTS {quote_name(stage_name)}")
+        spark.sql(f"DROP TABLE IF EXISTS {quote_name(stage_name)}")
         fs.delete_tree(spark, stage_dir)
         raise
-    _swap_partition_folders(spark, loc, stage_dir, backup_dir)
+    moves = [(fs.existing(spark, folder), targets[values]) for values, (folder, _) in staged.items()]
+    _swap_folders(spark, moves, loc, backup_dir)
+    fs.delete_tree(spark, stage_dir)
     spark.catalog.refreshTable(name)
-    metrics = masked.metrics()
-    metrics.update({k: int(v or 0) for k, v in whole.get.items()})
-    return metrics
+    return {k: v for k, v in masked.metrics().items() if k in ("cells_in_error", "rows_undated_masked")}
 
 
-def _swap_partition_folders(spark, loc: str, stage_dir: str, backup_dir: str, threads: int = 16) -> None:
-    """Move each staged partition folder into the table and the old one into the backup.
+def _folders(table: DataFrame, parts: list[str]) -> dict[tuple, tuple[str, int]]:
+    """Folder and number of rows of each partition."""
+    folder = F.regexp_replace(F.input_file_name(), "/[^/]*$", "").alias("folder")
+    rows = table.select(F.struct(*parts).alias("values"), folder).groupBy("values", "folder").count().collect()
+    return {tuple(row["values"]): (row["folder"], row["count"]) for row in rows}
 
-    Renames are metadata calls, one or two per partition; they run on a small thread pool
-    because on object stores each one is a round trip.
+
+def _swap_folders(spark, moves: list[tuple[str, str]], loc: str, backup_dir: str, threads: int = 16) -> None:
+    """Move each old partition folder into the backup and the staged one into its place.
+
+    The backup has the same folders as the table, so that ``recover_table`` can put back
+    what a stopped run left there. Renames run on a small thread pool because on object
+    stores each one is a round trip.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    fs.mkdirs(spark, backup_dir)
-    subs = [s for s in fs.list_children(spark, stage_dir) if not s.startswith(("_", "."))]
-    swapped: list[str] = []
-
-    def swap(sub: str) -> str:
-        target = f"{loc}/{sub}"
-        moved_old = fs.try_rename(spark, target, f"{backup_dir}/{sub}")
-        try:
-            fs.rename(spark, f"{stage_dir}/{sub}", target)
-        except BaseException:
-            if moved_old:
-                fs.rename(spark, f"{backup_dir}/{sub}", target)
-            raise
-        return sub
+
+    def swap(move: tuple[str, str]) -> None:
+        staged, target = move
+        backup = f"{backup_dir}{target[len(loc):]}"
+        fs.mkdirs(spark, fs.parent(backup))
+        fs.rename(spark, target, backup)
+        fs.rename(spark, staged, target)
 
     try:
         with ThreadPoolExecutor(max_workers=threads) as pool:
-            for sub in pool.map(swap, subs):
-                swapped.append(sub)
+            list(pool.map(swap, moves))
     except BaseException:
-        for sub in swapped:
-            fs.delete_tree(spark, f"{loc}/{sub}")
-            if fs.exists(spark, f"{backup_dir}/{sub}"):
-                fs.rename(spark, f"{backup_dir}/{sub}", f"{loc}/{sub}")
+        fs.restore_missing(spark, backup_dir, loc)
         raise
     fs.delete_tree(spark, backup_dir)
-    fs.delete_tree(spark, stage_dir)
 
 
 def recover_and_anonymize(spark: SparkSession, name: str, policy: Policy, **kwargs) -> tuple[list[str], RunRecord]:

@@ -7,6 +7,8 @@ files alike. Renames are atomic on HDFS and on local disks.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import SparkSession
 
 
@@ -38,18 +40,39 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
-def try_rename(spark: SparkSession, src: str, dst: str) -> bool:
-    """Rename ``src`` to ``dst`` when ``src`` exists; True when something was moved."""
-    fs, s = _fs_path(spark, src)
-    _, d = _fs_path(spark, dst)
-    return bool(fs.rename(s, d))
+def existing(spark: SparkSession, path: str) -> str:
+    """Qualified ``path`` as the file system names it; Spark reports some paths URL-encoded."""
+    for name in (path, unquote(path)):
+        if exists(spark, name):
+            return qualify(spark, name)
+    raise FileNotFoundError(path)
+
+
+def inside(path: str, folder: str) -> bool:
+    """Whether ``path`` lies below ``folder``; both qualified."""
+    return path.startswith(f"{folder}/")
+
+
+def restore_missing(spark: SparkSession, backup: str, folder: str) -> list[str]:
+    """Move back every folder of ``backup`` that ``folder`` lacks; returns their relative names."""
+    restored, waiting = [], [""]
+    while waiting:
+        below = waiting.pop()
+        for name in list_children(spark, f"{backup}{below}"):
+            here = f"{below}/{name}"
+            if not exists(spark, f"{folder}{here}"):
+                rename(spark, f"{backup}{here}", f"{folder}{here}")
+                restored.append(here[1:])
+            elif "=" in name:
+                waiting.append(here)
+    return restored
 
 
 def delete_tree(spark: SparkSession, path: str) -> None:
     """Delete a folder this library created (stage or backup); no trash is used."""
     fs, p = _fs_path(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
+    if fs.exists(p) and not fs.delete(p, True):
+        raise OSError(f"could not delete {path}")
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:

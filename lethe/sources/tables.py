@@ -280,13 +280,13 @@ class TableSwap:
     rows_staged: int
 
 
-def _stage_names(name: str, location: str, run_id: str) -> tuple[str, str, str]:
+def stage_names(name: str, location: str, run_id: str) -> tuple[str, str, str]:
     db, table = name.split(".")
     loc = location.rstrip("/")
     return (f"{db}.{table}{STAGE_TAG}{run_id}", f"{loc}{STAGE_TAG}{run_id}", f"{loc}{BACKUP_TAG}{run_id}")
 
 
-def _insert_overwrite(spark: SparkSession, df: DataFrame, stage_name: str, info: TableInfo) -> None:
+def insert_overwrite(spark: SparkSession, df: DataFrame, stage_name: str, info: TableInfo) -> None:
     if info.partition_columns and info.provider.lower() == "hive":
         spark.conf.set("hive.exec.dynamic.partition", "true")
         spark.conf.set("hive.exec.dynamic.partition.mode", "nonstrict")
@@ -313,13 +313,13 @@ def replace_table_rows(
     check_table_name(name)
     info = info or table_info(spark, name)
     run_id = run_id or uuid.uuid4().hex[:12]
-    stage_name, stage_dir, backup_dir = _stage_names(name, info.location, run_id)
+    stage_name, stage_dir, backup_dir = stage_names(name, info.location, run_id)
     new_rows = rows() if callable(rows) else rows
     try:
         spark.sql(
             f"CREATE TABLE {quote_name(stage_name)} LIKE {quote_name(name)} LOCATION {sql_string(stage_dir)}"
         )
-        _insert_overwrite(spark, new_rows.select(*spark.table(name).columns), stage_name, info)
+        insert_overwrite(spark, new_rows.select(*spark.table(name).columns), stage_name, info)
         want = expected() if callable(expected) else expected
         spark.catalog.refreshTable(stage_name)
         staged = spark.table(stage_name).count()
@@ -339,7 +339,7 @@ def replace_table_rows(
         fs.rename(spark, backup_dir, info.location)
         fs.delete_tree(spark, stage_dir)
         raise
-    if info.partition_columns and hive_enabled(spark):
+    if info.partition_columns and (hive_enabled(spark) or info.provider.lower() != "hive"):
         # Partitions that no longer exist in the new rows leave the catalog, new ones join.
         spark.sql(f"MSCK REPAIR TABLE {quote_name(name)} SYNC PARTITIONS")
     spark.catalog.refreshTable(name)
@@ -353,7 +353,7 @@ def recover_table(spark: SparkSession, name: str, info: TableInfo | None = None)
     The interrupted run is recognised by the run id in the names of the stage table and
     of the stage and backup folders it created next to the table. If the table's folder
     is missing, that run's backup is renamed back (the swap is rolled back to the old
-    rows); then the run's stage table, stage folder and backup folder are removed. A
+    rows), and so is each partition that only the backup holds; then the run's stage table, stage folder and backup folder are removed. A
     backup holds personal data, so it never outlives the table's folder being in place.
     Nothing else is touched.
     """
@@ -374,6 +374,9 @@ def recover_table(spark: SparkSession, name: str, info: TableInfo | None = None)
         fs.rename(spark, f"{fs.parent(loc)}/{backups[0]}", loc)
         done.append(f"restored {backups[0]}")
         backups = backups[1:]
+    for backup in backups:
+        for folder in fs.restore_missing(spark, f"{fs.parent(loc)}/{backup}", loc):
+            done.append(f"restored {folder}")
     for leftover in stages + backups:
         fs.delete_tree(spark, f"{fs.parent(loc)}/{leftover}")
         done.append(f"purged {leftover}")
