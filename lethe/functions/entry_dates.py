@@ -36,10 +36,11 @@ def utc_date(ts: Column) -> Column:
 def iso_date(text: Column) -> Column:
     """A string read as an ISO date; any other text gives NULL. A time with a zone offset
     (``Z`` or ``+hh:mm``) names an instant and gives its UTC date."""
-    trimmed = F.trim(text)
+    trimmed = F.trim(text, F.lit(" \t\n\x0b\x0c\r\u00a0"))
     zoned = trimmed.rlike(r"(Z|[+-]\d{2}:?\d{2})$")
     day = F.when(zoned, utc_date(trimmed.try_cast("timestamp"))).otherwise(trimmed.try_cast("date"))
-    return F.when(trimmed.rlike(ISO_DATE_TEXT), day)
+    # The time of day has to exist as well.
+    return F.when(trimmed.rlike(ISO_DATE_TEXT) & trimmed.try_cast("timestamp").isNotNull(), day)
 
 
 def pattern_date(text: Column, pattern: str) -> Column:

@@ -43,9 +43,5 @@ def with_file_count(df: DataFrame, files: int) -> DataFrame:
     """``df`` laid out to be written as ``files`` files."""
     if files < 1:
         raise ValueError("the number of output files must be positive")
-    current = df.rdd.getNumPartitions()
-    if files == current:
-        return df
-    if files < current:
-        return df.coalesce(files)
+    # Not coalesce: that would run the scan and the masking in as few tasks, too.
     return df.repartition(files)

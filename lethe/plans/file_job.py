@@ -36,8 +36,8 @@ def anonymize_files(
 ) -> RunRecord:
     """Mask the expired rows of a file dataset and replace its files safely.
 
-    ``output_files`` asks for that many output files (a round-robin repartition, or a
-    coalesce when it only lowers the count); by default the output keeps the input's
+    ``output_files`` asks for that many output files (a round-robin
+    repartition); by default the output keeps the input's
     partitioning, with no shuffle. ``restore_order`` writes rows back in scan order
     through a range partitioning on the scan position. With ``recover`` (the default) a
     swap left unfinished by an earlier, interrupted run of this dataset is undone first.

@@ -18,6 +18,7 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lethe.sources import fs
@@ -79,7 +80,10 @@ class FileDataset:
             reader = reader.option("mergeSchema", "true")
         if self.schema is not None:
             reader = reader.schema(self.schema)
-        return reader.load(path or self.path)
+        found = reader.load(path or self.path)
+        if self.format == "json" and self.schema is None:
+            found = reader.schema(_with_special_numbers(found)).load(path or self.path)
+        return found
 
     def write(self, df: DataFrame, path: str, mode: str = "errorifexists", **extra: str) -> None:
         (
@@ -91,6 +95,24 @@ class FileDataset:
         )
 
 
+def _with_special_numbers(df: DataFrame) -> T.StructType:
+    """Schema of JSON data in which numbers that JSON can't write count as numbers.
+
+    They are written as the texts NaN, Infinity and -Infinity, for which Spark infers a
+    string column even if all its other values are numbers.
+    """
+    texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
+    if not texts:
+        return df.schema
+    special = {name: F.col(f"`{name}`").isin("NaN", "Infinity", "-Infinity") for name in texts}
+    number = lambda name: special[name] | F.col(f"`{name}`").try_cast("double").isNotNull()
+    checks = [(F.count_if(special[n]) > 0) & (F.count_if(~number(n)) == 0) for n in texts]
+    numbers = {n for n, is_number in zip(texts, df.agg(*checks).first(), strict=True) if is_number}
+    return T.StructType(
+        [T.StructField(f.name, T.DoubleType() if f.name in numbers else f.dataType, f.nullable) for f in df.schema.fields]
+    )
+
+
 def csv_dataset(
     path: str,
     delimiter: str = ",",
