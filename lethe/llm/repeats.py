@@ -17,12 +17,23 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lethe.llm.wordhash import slices, window_hashes
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    """Compressed steps from number to number; ids and places mostly rise by little."""
+    return zstandard.ZstdCompressor(level=1).compress(np.diff(numbers, prepend=0).tobytes())
+
+
+def _unpacked(packed: list[bytes]) -> np.ndarray:
+    read = zstandard.ZstdDecompressor().decompress
+    return np.concatenate([np.cumsum(np.frombuffer(read(x), np.int64)) for x in packed])
+
+
 def _anchors(window: int, parts: int):
     """Task that deals the block-long windows of each slice of texts to the parts of the index."""
     block = window // 2
@@ -44,7 +55,8 @@ def _anchors(window: int, parts: int):
                     own = order[bounds[number] : bounds[number + 1]]
                     docs, runs = np.unique(owner[at[own]], return_counts=True)
                     place = at[own] - words.first[owner[at[own]]]
-                    rows.append((int(number), ids[begin + docs].tobytes(), runs.tobytes(), place.astype(np.uint32).tobytes(), key[own].astype(np.uint32).tobytes()))
+                    packed = [_packed(x) for x in (ids[begin + docs], runs, place.astype(np.int64))]
+                    rows.append((int(number), *packed, key[own].astype(np.uint32).tobytes()))
                 columns = zip(*rows, strict=True) if rows else [()] * 5
                 kinds = [pa.int32(), *[pa.binary()] * 4]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], _INDEX)
@@ -60,9 +72,9 @@ def _hits(window: int):
     block = window // 2
 
     def of(table: pa.Table) -> pa.Table:
-        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-        doc = np.repeat(read("docs", np.int64), read("runs", np.int64))
-        place, key = read("places", np.uint32), read("keys", np.uint32)
+        docs, runs, places = (_unpacked(table.column(name).to_pylist()) for name in ("docs", "runs", "places"))
+        doc, place = np.repeat(docs, runs), places.astype(np.uint32)
+        key = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32)
         order = np.argsort(key, kind="stable")
         head = np.flatnonzero(np.concatenate(([True], np.diff(key[order]) != 0)))
         size = np.diff(np.append(head, len(order)))
