@@ -11,11 +11,14 @@ from __future__ import annotations
 import functools
 import os
 import re
+import string
+import struct
 import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,11 +28,14 @@ from lethe.llm.wordhash import slices
 #: Id that ends each document.
 END = 1
 DIMENSIONS, BITS = 4, 12
-#: Words whose tokens a Python worker remembers, or a few more.
+#: Parts of words whose tokens a Python worker remembers, or a few more.
 _REMEMBERED = 600_000
 #: Documents that are tokenized together.
-_TOGETHER = 256
-_BLANKS = re.compile("[\n\t\r]")
+_TOGETHER = 1024
+#: Latin letters, and punctuation that neither begins a contraction nor belongs to a special token.
+_LETTERS = string.ascii_letters + "".join(c for c in map(chr, range(0xC0, 0x100)) if c.isalpha())
+_MARKS = "".join(c for c in string.punctuation if c not in "'<|>")
+_STEM = re.compile("[a-zß-öø-ÿ]+")
 
 
 def hilbert_key(points: np.ndarray) -> np.ndarray:
@@ -61,27 +67,55 @@ def hilbert_key(points: np.ndarray) -> np.ndarray:
 
 
 @functools.cache
-def _tokens(path: str) -> Callable[[list[str]], Iterator[bytes]]:
+def _tokens(path: str) -> Callable[[pa.Array], Iterator[bytes]]:
     """Function from texts to their token ids, as bytes of little-endian unsigned 32-bit numbers.
 
     The vocabulary never joins characters over a blank, so each word is encoded once and
-    remembered, by a Python worker also from task to task.
+    remembered, by a Python worker also from task to task. It holds lower-case letters and
+    parts them from punctuation, so most words are a stem, which only needs the merges of
+    the vocabulary and not its slower normalizer and splitter, and a tail.
     """
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer, known = Tokenizer.from_file(path), {}
-
-    def of(texts: list[str]) -> Iterator[bytes]:
+    merges = tokenizer.model.tokenize
+    as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+    accents = str.maketrans({c: as_bytes(c)[0][0] for c in _LETTERS if not c.isascii()})
+
+    def encoded(part: str) -> bytes:
+        if _STEM.fullmatch(part):
+            ids = [token.id for token in merges(part if part.isascii() else part.translate(accents))]
+        else:
+            ids = tokenizer.encode(part, add_special_tokens=False).ids
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def of(texts: pa.Array) -> Iterator[bytes]:
         for begin in range(0, len(texts), _TOGETHER):
             if len(known) > _REMEMBERED:
                 known.clear()
-            split = [_BLANKS.sub(" ", text).split(" ") for text in texts[begin : begin + _TOGETHER]]
-            new = list(set().union(*split).difference(known))
-            for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[word] = np.array(found.ids, "<u4").tobytes()
-            for words in split:
-                yield b"".join([known[word] for word in words])
+            some = texts.slice(begin, _TOGETHER).fill_null("").cast(pa.large_string())
+            for blank in "\n\t\r":
+                some = pc.replace_substring(some, blank, " ")
+            split = pc.split_pattern(some, " ")
+            words = split.flatten().dictionary_encode()
+            word = words.dictionary
+            stem, tail = pc.utf8_rtrim(word, _MARKS), pc.utf8_ltrim(word, _LETTERS)
+            plain = pc.equal(pc.add(pc.binary_length(stem), pc.binary_length(tail)), pc.binary_length(word))
+            stem, tail = pc.if_else(plain, pc.utf8_lower(stem), word), pc.if_else(plain, tail, "")
+            parts = pa.concat_arrays([stem, tail]).dictionary_encode()
+            found = []
+            for part in parts.dictionary.to_pylist():
+                if (own := known.get(part)) is None:
+                    own = known[part] = encoded(part)
+                found.append(own)
+            # Each word is its two parts; their ids are looked up in all parts' joined ids.
+            part = parts.indices.to_numpy().reshape(2, -1).T[words.indices.to_numpy()].ravel()
+            ids, size = np.frombuffer(b"".join(found), "<u4"), np.array([len(x) // 4 for x in found], np.int64)
+            ends = np.concatenate(([0], np.cumsum(size[part])))
+            ids = ids[np.arange(ends[-1]) + np.repeat((np.cumsum(size) - size)[part] - ends[:-1], size[part])]
+            bounds = ends[2 * (split.offsets.to_numpy() - split.offsets[0].as_py())]
+            yield from (ids[i:j].tobytes() for i, j in zip(bounds[:-1], bounds[1:], strict=True))
 
     return of
 
@@ -108,8 +142,7 @@ def _tokenized(path: str):
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").fill_null("").to_pylist()
-            ids = [own + END.to_bytes(4, "little") for own in _tokens(path)(texts)]
+            ids = [own + END.to_bytes(4, "little") for own in _tokens(path)(batch.column("text"))]
             columns = [batch.column("doc_id"), batch.column("curve"), pa.array([len(x) // 4 for x in ids], pa.int64())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], ["doc_id", "curve", "doc_tokens", "ids"])
 
