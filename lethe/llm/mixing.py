@@ -5,8 +5,9 @@ Each source's documents are cut into blocks of equal length. From its target wei
 it must be; taking the earliest deadline among the blocks that may be placed keeps every
 source within one block of its target at any point, until a source runs out.
 
-Weights are rounded to a period of slots, after which the schedule repeats. So only one
-period is worked out, and Spark joins the blocks of any number of documents with it.
+The schedule is worked out for every block there is, about 4,000 a gigabyte, and Spark
+joins the documents with it. It never repeats, so no rounding error adds up. Once a source
+has run out, its slots stay free and the others keep their shares among themselves.
 """
 
 from __future__ import annotations
@@ -19,6 +20,10 @@ from pyspark.sql import functions as F
 
 #: Buckets within a source, whose lengths are added up on their own.
 _BUCKETS = 256
+#: Slots that weights are rounded to; the error is below a thousandth of a block in a billion.
+_PERIOD = 1 << 40
+#: Blocks of a schedule that is sent to every executor whole.
+_BROADCAST = 1_000_000
 
 
 def slots_per_period(weights: Mapping[str, float], period: int) -> dict[str, int]:
@@ -32,29 +37,34 @@ def slots_per_period(weights: Mapping[str, float], period: int) -> dict[str, int
     return slots
 
 
-def schedule(slots: Mapping[str, int]) -> list[tuple[str, int, int, int, int]]:
-    """One period as ``(source, block, release, deadline, slot)``, all from 0 on.
+def schedule(slots: Mapping[str, int], blocks: Mapping[str, int] | None = None) -> list[tuple[str, int, int, int, int]]:
+    """The sources' blocks in order, as ``(source, block, release, deadline, slot)``, all from 0 on.
 
-    A block may take the slots from its release up to, not including, its deadline.
+    ``slots`` are the sources' weights. Without ``blocks``, the number of blocks of each
+    source, the schedule has one period. A block may take the slots from its release up to,
+    not including, its deadline.
     """
-    period = sum(slots.values())
-    waiting = sorted(
-        (block * period // n, -(-(block + 1) * period // n), name, block) for name, n in slots.items() for block in range(n)
-    )
-    waiting.reverse()
-    ready, out = [], []
-    for slot in range(period):
-        while waiting and waiting[-1][0] <= slot:
-            release, deadline, name, block = waiting.pop()
+    period, blocks = sum(slots.values()), slots if blocks is None else blocks
+    window = lambda name, block: (block * period // slots[name], -(-(block + 1) * period // slots[name]), name, block)
+    # A source's blocks have rising deadlines, so only its next one competes.
+    waiting = [window(name, 0) for name, n in blocks.items() if n]
+    heapq.heapify(waiting)
+    ready, out, slot = [], [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            release, deadline, name, block = heapq.heappop(waiting)
             heapq.heappush(ready, (deadline, name, block, release))
         deadline, name, block, release = heapq.heappop(ready)
         out.append((name, block, release, deadline, slot))
+        if block + 1 < blocks[name]:
+            heapq.heappush(waiting, window(name, block + 1))
+        slot += 1
     return out
 
 
-def mixed_order(
-    docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = 1 << 18, period: int = 1000
-) -> DataFrame:
+def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = 1 << 18) -> DataFrame:
     """Add ``mix_source``, ``mix_block``, ``mix_release``, ``mix_deadline``, ``mix_slot`` and ``mix_at``.
 
     ``docs`` has ``doc_id``, ``source`` and ``mix_chars``, the text's length. Sorting by
@@ -71,12 +81,11 @@ def mixed_order(
     given = {name: chars**0.7 for name, chars in lengths.items()} if weights is None else weights
     least = min((w for w in given.values() if w > 0), default=1) * 1e-6
     shares = {name: max(given.get(name, 0), least) for name in lengths}
-    slots = slots_per_period(shares, max(period, 4 * len(shares))) if shares else {}
+    slots = slots_per_period(shares, _PERIOD) if shares else {}
+    placed_blocks = schedule(slots, {name: chars // block_chars + 1 for name, chars in lengths.items()})
     plan = docs.sparkSession.createDataFrame(
-        [(name, slots[name], *rest) for name, *rest in schedule(slots)],
-        "mix_source string, mix_slots long, mix_turn long, release long, deadline long, slot long",
+        placed_blocks, "mix_source string, mix_block long, mix_release long, mix_deadline long, mix_slot long"
     )
-    size, round_ = sum(slots.values()), F.floor(F.col("mix_block") / F.col("mix_slots"))
 
     before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.withColumn("mix_start", F.coalesce(F.sum("chars").over(before), F.lit(0))).drop("chars")
@@ -91,14 +100,8 @@ def mixed_order(
         .withColumn("mix_at", F.col("mix_at") + F.col("mix_start"))
         .withColumn("mix_block", F.floor(F.col("mix_at") / block_chars))
     )
-    turns = F.broadcast(plan.groupBy("mix_source").agg(F.max("mix_slots").alias("mix_slots")))
-    return (
-        placed.join(turns, "mix_source")
-        .withColumn("mix_turn", F.col("mix_block") % F.col("mix_slots"))
-        .join(F.broadcast(plan.drop("mix_slots")), ["mix_source", "mix_turn"])
-        .withColumns({f"mix_{name}": round_ * size + F.col(name) for name in ("release", "deadline", "slot")})
-        .drop("mix_bucket", "mix_start", "mix_slots", "mix_turn", "release", "deadline", "slot")
-    )
+    plan = F.broadcast(plan) if len(placed_blocks) <= _BROADCAST else plan
+    return placed.join(plan, ["mix_source", "mix_block"]).drop("mix_bucket", "mix_start")
 
 
 def mixed_documents(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:

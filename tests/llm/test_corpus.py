@@ -153,6 +153,17 @@ def test_schedule_stays_within_a_block():
         assert all(abs(placed[x] - n * (slot + 1) / 1000) < 1 for x, n in slots.items())
 
 
+def test_mixing_error_does_not_grow(spark):
+    rows = spark.range(6000).selectExpr("id as doc_id", "if(id % 3 = 0, 'a', 'b') as source", "10L as mix_chars")
+    weights, placed = {"a": 0.3335, "b": 0.6665}, Counter()
+    found = mixing.mixed_order(rows, weights, block_chars=10).orderBy("mix_slot").collect()
+    assert len(found) == len({r.mix_slot for r in found}) == 6000
+    for row in found[:5900]:
+        placed[row.mix_source] += 1
+        assert row.mix_release <= row.mix_slot < row.mix_deadline
+        assert all(abs(placed[x] - w * (row.mix_slot + 1)) < 1 for x, w in weights.items())
+
+
 def test_mixing_keeps_all_rows(docs):
     assert sorted(map(str, mixing.mixed_documents(docs).collect())) == sorted(map(str, docs.collect()))
 
