@@ -34,12 +34,13 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The same documents, ordered so that each stretch has the sources' target shares."""
-    return mixing.mixed_documents(docs)
+    return mixing.mixed_documents(docs, stretches=True)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Which tokens of which document fill which training sequence."""
-    return packing.packed_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    """Which tokens of which document fill which training sequence; stretches keep their mix of sources."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.packed_sequences(docs, path, stretch="mix_stretch")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 _BUCKETS = 256
 #: Slots that weights are rounded to; the error is below a thousandth of a block in a billion.
 _PERIOD = 1 << 40
+#: Blocks of a stretch: about four million tokens, with each source's share right to two blocks.
+_STRETCH = 64
 #: Blocks of a schedule that is sent to every executor whole.
 _BROADCAST = 1_000_000
 
@@ -65,8 +67,9 @@ def schedule(slots: Mapping[str, int], blocks: Mapping[str, int] | None = None)
 
 
 def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = 1 << 18) -> DataFrame:
-    """Add ``mix_source``, ``mix_block``, ``mix_release``, ``mix_deadline``, ``mix_slot`` and ``mix_at``.
+    """Add ``mix_source``, ``mix_block``, ``mix_release``, ``mix_deadline``, ``mix_slot``, ``mix_stretch`` and ``mix_at``.
 
+    ``mix_stretch`` numbers runs of ``_STRETCH`` blocks that follow each other.
     ``docs`` has ``doc_id``, ``source`` and ``mix_chars``, the text's length. Sorting by
     slot and place in the block (``mix_at``) gives the order. Without ``weights``, sources
     weigh as the 0.7th power of their length, which favours small ones; sources that
@@ -84,7 +87,8 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     slots = slots_per_period(shares, _PERIOD) if shares else {}
     placed_blocks = schedule(slots, {name: chars // block_chars + 1 for name, chars in lengths.items()})
     plan = docs.sparkSession.createDataFrame(
-        placed_blocks, "mix_source string, mix_block long, mix_release long, mix_deadline long, mix_slot long"
+        [(*block, number // _STRETCH) for number, block in enumerate(placed_blocks)],
+        "mix_source string, mix_block long, mix_release long, mix_deadline long, mix_slot long, mix_stretch long",
     )
 
     before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -104,12 +108,17 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     return placed.join(plan, ["mix_source", "mix_block"]).drop("mix_bucket", "mix_start")
 
 
-def mixed_documents(docs: DataFrame, weights: Mapping[str, float] | None = None) -> DataFrame:
-    """All rows and columns of ``docs``, in mixed order from file to file and within each."""
+def mixed_documents(docs: DataFrame, weights: Mapping[str, float] | None = None, stretches: bool = False) -> DataFrame:
+    """All rows and columns of ``docs``, in mixed order from file to file and within each.
+
+    With ``stretches``, a column ``mix_stretch`` is added, by which later steps that reorder
+    documents can keep to the mix.
+    """
     row = F.struct("*").alias("row")
     lengths = docs.select(row).select("row", "row.doc_id", "row.source", F.coalesce(F.length("row.text"), F.lit(0)).alias("mix_chars"))
     order = ["mix_slot", "mix_at", "doc_id"]
-    return mixed_order(lengths, weights).repartitionByRange(*order).sortWithinPartitions(*order).select("row.*")
+    mixed = mixed_order(lengths, weights).repartitionByRange(*order).sortWithinPartitions(*order)
+    return mixed.select("row.*", *["mix_stretch"] * stretches)
 
 
 def mixing_schedule(spark: SparkSession, folder: str) -> DataFrame:

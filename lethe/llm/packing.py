@@ -175,17 +175,21 @@ def _cut(starts: dict[int, int], size: int):
 _PIECE = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "curve"]
 
 
-def packed_sequences(docs: DataFrame, tokenizer: str, size: int = 2048) -> DataFrame:
+def packed_sequences(docs: DataFrame, tokenizer: str, size: int = 2048, stretch: str | None = None) -> DataFrame:
     """Pieces of documents and the places they take in sequences of ``size`` tokens.
 
     ``docs`` has ``doc_id`` and ``text``. ``tokenizer`` is the path of a tokenizer file that
     all executors can read. Every row is packed, repeated ones too; a null text has only the
     end token. Equal positions on the curve are ordered by id.
+
+    ``stretch`` names a column of whole numbers whose order is kept: the curve then orders
+    only documents with the same number, so what a stretch consists of stays together.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    order = ["curve", "doc_id"]
+    number = F.lit(0) if stretch is None else F.col(stretch)
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), number.cast("long").alias("stretch"))
+    order = ["stretch", "curve", "doc_id"]
     # Sorting reads its input twice, so texts are tokenized after it.
-    placed = texts.mapInArrow(_placed, "doc_id long, text string, curve long").repartitionByRange(*order)
+    placed = texts.mapInArrow(_placed, "doc_id long, text string, stretch long, curve long").repartitionByRange(*order)
     tokens = placed.sortWithinPartitions(*order).mapInArrow(_tokenized(tokenizer), "doc_id long, curve long, doc_tokens long, ids binary")
     # Kept once sorted: a partition computed again could hold other rows.
     laid = settled(tokens.withColumn("part", F.spark_partition_id()))

@@ -12,6 +12,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lethe.llm import fingerprints, fixity, jaccard, licenses, mixing, packing, perspectives, pseudonyms, quality, repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, found string"
@@ -168,6 +169,16 @@ def test_mixing_keeps_all_rows(docs):
     assert sorted(map(str, mixing.mixed_documents(docs).collect())) == sorted(map(str, docs.collect()))
 
 
+def test_packing_keeps_the_mix(spark, lake, monkeypatch):
+    # Made-up texts: each source has its own words, so the curve alone would part the sources.
+    monkeypatch.setattr(mixing, "_STRETCH", 4)
+    text = "repeat(if(id % 2 = 0, 'alpha beta ', 'gamma delta '), 3000)"
+    rows = spark.range(160).selectExpr("id as doc_id", f"{text} as text", "if(id % 2 = 0, 'a', 'b') as source")
+    packed = corpus_pipeline.pack(spark, corpus_pipeline.mix_sources(spark, rows, lake), lake)
+    order = [r.doc_id % 2 for r in packed.where("start = 0").orderBy("sequence_id", "offset").collect()]
+    assert len(order) == 160 and all(0.3 < sum(order[i : i + 40]) / 40 < 0.7 for i in range(0, 160, 40))
+
+
 def test_licenses(spark):
     rows = [(1, "Under the Apache License, Version 2.0; MIT-License"), (2, None), (None, "CC BY-SA 4.0")]
     one, none, other = licenses.licenses_in(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
