@@ -12,9 +12,10 @@ tree for each family, the documents that can reach each other over shared rare s
 2. shingles are ordered by how frequent they are. Of two sets that link, the first
    ``n - ceil(0.8 n) + 1`` shingles of each must have one in common, whatever the order;
    with rare ones first, hardly any others do;
-3. sets with such a shingle in common are compared by small MinHash sketches, which tell
-   near copies from texts that only share a passage. What may link forms a family. A
-   large family is dealt out in parts, and each pair of parts is a task of its own;
+3. sets with such a shingle in common are compared by small sketches, which tell near
+   copies from texts that only share a passage. Sketches never differ in more bits than
+   their sets do in members, so no link is lost. What may link forms a family. A large
+   family is dealt out in parts, and each pair of parts is a task of its own;
 4. each task verifies the pairs that its trees leave, and returns links that connect what
    is connected, not every pair;
 5. connected components of the links are the groups.
@@ -39,12 +40,9 @@ _COUNTERS = 1 << 18
 #: Documents of a family that one part holds.
 _PART = 1024
 _FANOUT = 8
-#: Bytes of a sketch. Two linked sets differ in a fifth of them on average, and in more than
-#: ``_APART`` with a probability of about one in 100 million.
-_SKETCH = 64
-_APART = 32
-#: Sets within this distance of a leader need no leader of their own.
-_NEAR = 16
+#: Least and greatest width of a sketch, as powers of two of bits. A set of over some 3,600
+#: shingles fills the widest one, which then tells little: more sets meet, none are lost.
+_NARROW, _WIDE = 6, 12
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -80,17 +78,23 @@ def _set_keys(owner: np.ndarray, shingle: np.ndarray, n: int) -> tuple[np.ndarra
     return size, keys[0].view(np.int64), keys[1].view(np.int64)
 
 
+def _level(size: np.ndarray) -> np.ndarray:
+    """Width of the sketches of sets of some sizes, as a power of two."""
+    return np.clip(np.ceil(np.log2(2 * np.maximum(size, 1))), _NARROW, _WIDE).astype(np.int64)
+
+
 def _sketches(owner: np.ndarray, shingle: np.ndarray, n: int) -> list[bytes]:
-    """For each set, one byte of the least of its members' hashes under each of many functions."""
-    some = np.flatnonzero(np.bincount(owner, minlength=n))
-    out = np.zeros((n, _SKETCH), np.uint8)
-    if len(some):
-        head = np.searchsorted(owner, some)
-        value, step = mixed(shingle), mixed(~shingle) | np.uint64(1)
-        for i in range(_SKETCH):
-            out[some, i] = mixed(np.minimum.reduceat(value, head)).astype(np.uint8)
-            value += step
-    return [row.tobytes() for row in out]
+    """For each set, one bit for each slot of a hash table: whether an odd number of members fall there.
+
+    Each member that only one of two sets has turns one bit, so sketches of equal width
+    differ in at most as many bits as their sets do in members. The width is two to four
+    bits a member. Folding the halves by exclusive or gives the sketch of half the width.
+    """
+    width = 1 << _level(np.bincount(owner, minlength=n))
+    head = np.cumsum(width) - width
+    slot = head[owner] + (mixed(shingle) & (width[owner] - 1).astype(np.uint64)).astype(np.int64)
+    odd = np.packbits((np.bincount(slot, minlength=width.sum()) & 1).astype(bool)).tobytes()
+    return [odd[i // 8 : (i + size) // 8] for i, size in zip(head.tolist(), width.tolist(), strict=True)]
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,43 +105,61 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key", "more", "sketch"])
 
 
-def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges between sets that may link, from rows sorted by shingle and set.
+def _families(percent: int):
+    """Task that finds edges between sets that may link, from rows sorted by shingle and set.
+
+    Linked sets of ``m`` and ``n`` members differ in at most ``n * (100 / percent - 1)`` of
+    them, and ``m`` is at most ``n * 100 / percent``. Each set that is not as close as that to
+    an earlier leader of its shingle becomes a leader, and belongs with every leader that a
+    set linked with it could be close to. So linked sets share a leader, while any number of
+    copies needs only one. Sketches are compared at each width that a linked set may have.
 
-    Each set close to no earlier leader of its shingle becomes a leader, and belongs with
-    every leader that a set linked with it could be close to. So linked sets share a leader,
-    while any number of copies needs only one. Sets meet again over many shingles; an edge
-    is only returned where it connects what the task has not yet connected.
+    Sets meet again over many shingles; an edge is only returned where it connects what the
+    task has not yet connected.
     """
-    shingle, leaders, sketches = None, [], np.zeros((0, _SKETCH), np.uint8)
-    above: dict[int, int] = {}
+    spare = 100 - percent
 
-    def top(key: int) -> int:
-        while (up := above.get(key, key)) != key:
-            above[key] = above.get(up, up)
-            key = up
-        return key
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle, groups = None, {}
+        above: dict[int, int] = {}
 
-    for batch in batches:
-        edges = []
-        rows = zip(*(batch.column(name).to_pylist() for name in ("shingle", "key", "sketch")), strict=True)
-        for current, key, sketch in rows:
-            if current != shingle:
-                shingle, leaders, sketches = current, [], sketches[:0]
-            mine = np.frombuffer(sketch, np.uint8)
-            apart = (sketches[: len(leaders)] != mine).sum(1)
-            for i in np.flatnonzero(apart <= _NEAR + _APART):
-                one, other = top(leaders[i]), top(key)
-                if one != other:
-                    above[max(one, other)] = min(one, other)
-                    edges.append((max(one, other), min(one, other)))
-            if not len(apart) or apart.min() > _NEAR:
-                if len(leaders) == len(sketches):
-                    sketches = np.concatenate([sketches, np.zeros((len(leaders) + 4, _SKETCH), np.uint8)])
-                sketches[len(leaders)] = mine
-                leaders.append(key)
-        found = np.array(edges, np.int64).reshape(-1, 2)
-        yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+        def top(key: int) -> int:
+            while (up := above.get(key, key)) != key:
+                above[key] = above.get(up, up)
+                key = up
+            return key
+
+        for batch in batches:
+            edges = []
+            size = batch.column("n").to_numpy()
+            lowest, highest = _level(-(-percent * size // 100)).tolist(), _level(size).tolist()
+            names = ("shingle", "key", "sketch")
+            rows = zip(*(batch.column(name).to_pylist() for name in names), size.tolist(), lowest, highest, strict=True)
+            for current, key, sketch, n, low, level in rows:
+                if current != shingle:
+                    shingle, groups = current, {}
+                mine = np.frombuffer(sketch, np.uint64)
+                while True:
+                    leaders, sketches = groups.get(level) or ([], np.zeros((0, len(mine)), np.uint64))
+                    apart = np.bitwise_count(sketches[: len(leaders)] ^ mine).sum(1, dtype=np.int64)
+                    for i in np.flatnonzero(percent * percent * apart <= spare * (100 + percent) * n):
+                        one, other = top(leaders[i]), top(key)
+                        if one != other:
+                            above[max(one, other)] = min(one, other)
+                            edges.append((max(one, other), min(one, other)))
+                    if not len(apart) or percent * apart.min() > spare * n:
+                        if len(leaders) == len(sketches):
+                            sketches = np.concatenate([sketches, np.zeros((len(leaders) + 4, len(mine)), np.uint64)])
+                        sketches[len(leaders)] = mine
+                        leaders.append(key)
+                        groups[level] = leaders, sketches
+                    if level == low:
+                        break
+                    level, mine = level - 1, mine[: len(mine) // 2] ^ mine[len(mine) // 2 :]
+            found = np.array(edges, np.int64).reshape(-1, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
+
+    return of
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -275,9 +297,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     rare = texts.mapInArrow(_rare_shingles(context.broadcast(frequency), percent), "shingle long, key long")
     same = Window.partitionBy("shingle")
     shared = rare.withColumn("others", F.min("key").over(same) != F.max("key").over(same)).where("others")
-    sketches = sets.where("n > 0").groupBy("key").agg(F.min("sketch").alias("sketch"))
+    sketches = sets.where("n > 0").groupBy("key").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch"))
     met = shared.select("shingle", "key").distinct().join(sketches, "key").repartition("shingle").sortWithinPartitions("shingle", "key")
-    families = connected_components(met.mapInArrow(_families, "a long, b long"))
+    families = connected_components(met.mapInArrow(_families(percent), "a long, b long"))
     families = families.withColumnRenamed("node", "key").withColumnRenamed("component", "family")
 
     members = classes.join(families, "key").select("family", F.col("class").alias("doc_id"))

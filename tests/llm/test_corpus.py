@@ -9,6 +9,7 @@ import random
 import zlib
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,24 @@ def test_near_duplicate_groups(docs):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_short_texts_at_the_threshold_link(spark):
+    # Four of five shingles in common; MinHash sketches of these pairs differ nearly everywhere.
+    words = [[f"{letter}{number}" for letter in "abcdefghi"] for number in (8121, 19609, 39301)]
+    rows = [(2 * i + k, " ".join(w[: 8 + k])) for i, w in enumerate(words) for k in (0, 1)]
+    found = jaccard.near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(6)}
+
+
+def test_sketches_never_differ_more_than_their_sets():
+    rng = random.Random(3)
+    for size in (1, 5, 70, 300, 6000):
+        one = [rng.getrandbits(64) for _ in range(size)]
+        other = one[size // 10 :] + [rng.getrandbits(64) for _ in range(size // 10)]
+        members = np.array([*one, *other], np.uint64)
+        a, b = jaccard._sketches(np.repeat([0, 1], [len(one), len(other)]), members, 2)
+        assert (int.from_bytes(a) ^ int.from_bytes(b)).bit_count() <= len(set(one) ^ set(other))
+
+
 def test_repeats(docs):
     seen, expected = set(), {}
     for row in docs.orderBy("doc_id").collect():
