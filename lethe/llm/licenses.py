@@ -1,8 +1,8 @@
 """Find licenses that texts carry or name.
 
 An ordered list of hand-written rules (``license_rules.txt``) is matched against each text's
-words. All keywords are searched for in one pass; a rule's pattern is tried only where its
-keyword occurs. Of overlapping finds, one that lies within the stretch of another goes, the
+words. All keywords are searched for in one pass; a rule's pattern is tried only where one
+of its keywords occurs. Of overlapping finds, one that lies within the stretch of another goes, the
 longer stretch staying, and of equal stretches the rule with the higher priority.
 """
 
@@ -30,13 +30,14 @@ _TO_WORDS = bytes(c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
 
 class Rule(NamedTuple):
     label: str
-    keyword: str
+    keywords: tuple[str, ...]
     pattern: str
 
 
 def read_rules(path: Path = Path(__file__).with_name("license_rules.txt")) -> list[Rule]:
     lines = (line.strip() for line in path.read_text("utf-8").splitlines())
-    return [Rule(*line.split(" | ")) for line in lines if line and line[0] != "#"]
+    parts = (line.split(" | ") for line in lines if line and line[0] != "#")
+    return [Rule(label, tuple(keywords.split(", ")), pattern) for label, keywords, pattern in parts]
 
 
 class Scanner:
@@ -48,7 +49,8 @@ class Scanner:
         self.rules = [(rule.label, re.compile(rf"(?<= ){rule.pattern}(?= )")) for rule in rules]
         self.by_keyword: dict[str, list[int]] = {}
         for number, rule in enumerate(rules):
-            self.by_keyword.setdefault(rule.keyword, []).append(number)
+            for keyword in rule.keywords:
+                self.by_keyword.setdefault(keyword, []).append(number)
         self.keywords = ahocorasick.Automaton()
         for word in [*self.by_keyword, *PHRASES]:
             self.keywords.add_word(f" {word}", word)
@@ -56,7 +58,7 @@ class Scanner:
 
     def finds(self, text: str, keywords: set[str]) -> list[tuple[int, int, str]]:
         """``(start, end, label)`` in ``text`` of the finds that no other one covers."""
-        numbers = sorted(n for word in keywords for n in self.by_keyword.get(word, ()))
+        numbers = sorted({n for word in keywords for n in self.by_keyword.get(word, ())})
         found = [(m.start(), m.end(), n) for n in numbers for m in self.rules[n][1].finditer(text)]
         found.sort(key=lambda x: (x[0], -x[1], x[2]))
         kept, reached = [], -1

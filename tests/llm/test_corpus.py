@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import re
 import zlib
 from collections import Counter
 
@@ -207,6 +208,35 @@ def test_licenses(spark):
     assert other.labels == "cc-by,cc-by-sa" and [f.label for f in other.finds] == ["cc-by-sa"]
 
 
+def _matches(parts) -> list[str]:
+    """A text for each way through a parsed pattern."""
+    out = [""]
+    for kind, value in parts:
+        match str(kind):
+            case "LITERAL":
+                some = [chr(value)]
+            case "ANY":
+                some = ["x"]
+            case "IN":
+                some = [chr(x) if str(k) == "LITERAL" else chr(x[0]) if str(k) == "RANGE" else "x" for k, x in value]
+            case "BRANCH":
+                some = [text for branch in value[1] for text in _matches(branch)]
+            case "SUBPATTERN":
+                some = _matches(value[3])
+            case "MAX_REPEAT":
+                some = [""] * (value[0] == 0) + _matches(value[2])
+        out = [a + b for a in out for b in some]
+    return out
+
+
+def test_each_match_of_a_license_rule_holds_a_keyword():
+    for rule in licenses.read_rules():
+        for text in _matches(re._parser.parse(rule.pattern)):
+            assert any(f" {keyword}" in f" {text}" for keyword in rule.keywords), (rule.label, text)
+    scan = licenses.Scanner(licenses.read_rules()).scan
+    assert [scan(x)[5] for x in ("a BSD-style license", "CreativeML Open RAIL-M", "by rail")] == ["bsd", "openrail", ""]
+
+
 def test_perspectives(spark):
     # A made-up dialogue of three.
     rows = [(1, 0, "system", "Be kind."), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "<|x"), (1, 1, "ann", "Hi")]
