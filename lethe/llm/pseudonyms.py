@@ -1,10 +1,19 @@
 """Format-preserving pseudonyms for personal data in texts.
 
-Card numbers, phone numbers, addresses on the internet, e-mail names, access keys and dates
-are replaced by others of the same format. The replacement is a keyed permutation (a
-Feistel network), so equal values get equal pseudonyms in every document, different values
-never get the same one, and only who has the key can undo it. Values that only look like a
-card number or a date, having a wrong check digit or no such day, stay.
+These values are replaced by others of the same format:
+
+* e-mail names and IPv4 addresses;
+* phone numbers with a country code, North American ones, and national ones from 0 on;
+* card numbers and IBANs with right check digits;
+* AWS access keys, and secrets of 40 hexadecimal digits in either case;
+* dates of digits with a four-digit year: year first with hyphens, day first with dots or
+  slashes, month first with slashes where the day is past the 12th. Days and months may
+  have one digit.
+
+The replacement is a keyed permutation (a Feistel network), so equal values get equal
+pseudonyms in every document, different values never get the same one, and only who has the
+key can undo it. Values that only look like a card number, an IBAN or a date, having wrong
+check digits or no such day, stay.
 
 Native expressions only; texts without such values are scanned once and passed on.
 """
@@ -20,17 +29,59 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 PHONE = r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,3}(?!\d)"
 ADDRESS = rf"(?<![\d.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?\d)"
-DATE = r"(?<!\d)(?:\d{4}-\d\d-\d\d|\d\d[./]\d\d[./]\d{4})(?!\d)"
+DATE = r"(?<!\d)(?:\d{4}-\d\d?-\d\d?|\d\d?\.\d\d?\.\d{4}|\d\d?/\d\d?/\d{4})(?!\d)"
+NATIONAL = (
+    r"(?<![\w./-])(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}"
+    r"|0\d(?:[ .-]\d\d){4}|(?:\(0\d{1,4}\) ?|0\d{2,4}[ /-])\d{3,4}[ -]?\d{3,5})(?![\w-])"
+)
+#: Countries by the length of their IBANs.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+}
+IBAN = "|".join(
+    rf"\b(?:{countries.replace(' ', '|')})\d\d(?: ?[0-9A-Z]{{4}}){{{(length - 5) // 4}}} ?[0-9A-Z]{{{(length - 5) % 4 + 1}}}\b"
+    for length, countries in IBAN_LENGTHS.items()
+)
 CARD = r"(?<![\d.])(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5})(?!\d)"
 ACCESS_KEY = r"\bA[KS]IA[0-9A-Z]{16}\b"
-SECRET = r"\b[0-9a-f]{40}\b"
-PERSONAL = "|".join((EMAIL, PHONE, ADDRESS, DATE, CARD, ACCESS_KEY, SECRET))
-
-DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")
+SECRET = r"\b[0-9a-fA-F]{40}\b"
+PERSONAL = "|".join((EMAIL, PHONE, ADDRESS, DATE, CARD, ACCESS_KEY, SECRET, IBAN, NATIONAL))
+
+#: Formats and the texts that each one stands for; no text belongs to two.
+DATE_FORMATS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "dd/MM/yyyy": r"\d\d/(?:0\d|1[0-2])/\d{4}",
+    "MM/dd/yyyy": r"\d\d/(?:1[3-9]|[23]\d)/\d{4}",
+    "yyyy-M-d": r"\d{4}-(?:\d-\d\d?|\d\d-\d)",
+    "d.M.yyyy": r"(?:\d\.\d\d?|\d\d\.\d)\.\d{4}",
+    "d/M/yyyy": r"(?:\d/(?:\d|0\d|1[0-2])|\d\d/\d)/\d{4}",
+    "M/d/yyyy": r"\d/(?:1[3-9]|[23]\d)/\d{4}",
+}
+#: Formats whose pseudonyms are such texts, whatever the day.
+WHOLE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "dd/MM/yyyy")
+#: Steps within which a permuted day has the format's texts again; the chance of needing more is below 1e-16.
+STEPS = 64
 #: 400 years from here have 189 * 773 days.
 FIRST_DAY = "1800-01-01"
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
-HEX = ("0123456789abcdef",)
+HEX, UPPER_HEX, MIXED_HEX = ("0123456789abcdef",), ("0123456789ABCDEF",), ("0123456789", "abcdef", "ABCDEF")
 #: An even number, after which both halves are back in their places.
 ROUNDS = 8
 
@@ -99,14 +150,44 @@ def _card(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
+    """Another day in the same format, permuted again until its text belongs to that format."""
+    first = F.lit(FIRST_DAY).cast("date")
+    moved = lambda day: permuted_number(day, key, 189, 773)
+
+    def in_format(form: str, texts: str) -> Column:
+        written = lambda day: F.date_format(F.date_add(first, day.cast("int")), form)
+
+        def other(day: Column) -> Column:
+            if form in WHOLE_FORMATS:
+                return written(moved(day))
+            again = lambda x, _: F.when(written(x).rlike(f"^{texts}$"), x).otherwise(moved(x))
+            return written(F.aggregate(F.sequence(F.lit(1), F.lit(STEPS)), moved(day), again))
+
+        day = F.datediff(F.try_to_date(value, form), first)
+        return let(day, lambda x: F.when(x.between(0, 189 * 773 - 1), other(x)).otherwise(value))
+
     out = value
-    for form in DATE_FORMATS:
-        day = F.datediff(F.try_to_date(value, form), F.lit(FIRST_DAY).cast("date"))
-        other = F.date_add(F.lit(FIRST_DAY).cast("date"), permuted_number(day, key, 189, 773).cast("int"))
-        out = F.when(day.between(0, 189 * 773 - 1), F.date_format(other, form)).otherwise(out)
+    for form, texts in DATE_FORMATS.items():
+        out = F.when(value.rlike(f"^{texts}$"), in_format(form, texts)).otherwise(out)
     return out
 
 
+def _iban(value: Column, key: str) -> Column:
+    """Valid numbers get a valid one of the same country; its check digits follow from the rest."""
+
+    def rest_of_97(text: Column) -> Column:
+        def more(rest: Column, c: Column) -> Column:
+            code = F.ascii(c).cast("long")
+            return F.when(c.rlike("[0-9]"), (rest * 10 + code - 48) % 97).when(c.rlike("[A-Z]"), (rest * 100 + code - 55) % 97).otherwise(rest)
+
+        return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), more)
+
+    country, number = F.substring(value, 1, 2), F.substring(value, F.lit(5), F.length(value))
+    check = lambda x: F.lpad((98 - rest_of_97(F.concat(x, country, F.lit("00")))).cast("string"), 2, "0")
+    other = let(permuted_text(number, key), lambda x: F.concat(country, check(x), x))
+    return F.when(rest_of_97(F.concat(number, F.substring(value, 1, 4))) == 1, other).otherwise(value)
+
+
 def _address(value: Column, key: str) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("long"), lambda sum_, octet: sum_ * 256 + octet.cast("long"))
     octet = lambda x, shift: F.shiftright(x, shift).bitwiseAND(F.lit(255).cast("long")).cast("string")
@@ -120,14 +201,19 @@ def pseudonym(value: Column, key: str) -> Column:
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     name, place = F.substring_index(value, "@", 1), F.concat(F.lit("@"), F.substring_index(value, "@", -1))
     country = F.regexp_extract(value, r"^\+\d{1,3}?(?=[ (-]|\d{10}$)", 0)
+    trunk = F.regexp_extract(value, r"^\(?0?", 0)
     behind = lambda head: F.substring(value, F.length(head) + 1, F.length(value))
     return (
         F.when(F.contains(value, F.lit("@")), F.concat(permuted_text(name, key), place))
         .when(F.startswith(value, F.lit("+")), F.concat(country, permuted_text(behind(country), key)))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), _date(value, key))
-        .when(whole(SECRET), permuted_text(value, key, HEX))
+        .when(whole("[0-9a-f]{40}"), permuted_text(value, key, HEX))
+        .when(whole("[0-9A-F]{40}"), permuted_text(value, key, UPPER_HEX))
+        .when(whole(SECRET), permuted_text(value, key, MIXED_HEX))
         .when(whole(ACCESS_KEY), F.concat(F.substring(value, 1, 4), permuted_text(F.substring(value, F.lit(5), F.lit(16)), key)))
+        .when(whole(IBAN), _iban(value, key))
+        .when(whole(NATIONAL), F.concat(trunk, permuted_text(behind(trunk), key)))
         .otherwise(_card(value, key))
     )
 

@@ -132,6 +132,41 @@ def test_pseudonyms(spark, docs):
     assert pseudonyms.with_pseudonyms(docs, "key").count() == docs.count()
 
 
+def test_pseudonyms_of_further_formats(spark):
+    # Made-up personal values; the IBANs are the registry's examples.
+    values = [
+        "9233A8EC" * 5,
+        "9233a8EC" * 5,
+        "12/25/1990",
+        "3/4/1990",
+        "7/25/1990",
+        "24.5.1990",
+        "5/04/1990",
+        "1990-3-14",
+        "(212) 555-0100",
+        "212-555-0100",
+        "030/1234567",
+        "01 23 45 67 89",
+        "DE89 3704 0044 0532 0130 00",
+        "GB82WEST12345698765432",
+    ]
+    stay = ["DE88 3704 0044 0532 0130 00", "13/25/1990", "31/2/1990"]
+    text = "; ".join(values + stay)
+    (row,) = pseudonyms.with_pseudonyms(spark.createDataFrame([(text,)], "text string"), "key").collect()
+    after = row.text.split("; ")
+    assert all(a != b for a, b in zip(values, after, strict=False)) and after[len(values) :] == stay
+    for iban in after[12:14]:
+        plain = iban.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
+
+
+def test_dates_get_different_pseudonyms(spark):
+    days = spark.range(1000).selectExpr("date_add(date'1990-01-01', int(id)) as day")
+    texts = days.selectExpr("explode(array('dd/MM/yyyy', 'MM/dd/yyyy', 'd/M/yyyy', 'M/d/yyyy')) as form", "day")
+    texts = texts.select(F.expr("date_format(day, form)").alias("text")).distinct()
+    assert pseudonyms.with_pseudonyms(texts, "key").distinct().count() == texts.count()
+
+
 def test_number_permutation_is_one_to_one(spark):
     found = spark.range(189 * 773).select(pseudonyms.permuted_number(F.col("id"), "k", 189, 773).alias("x"))
     assert found.distinct().count() == 189 * 773
