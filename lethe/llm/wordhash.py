@@ -1,7 +1,7 @@
 """Hashes of words and word windows for many texts at once, with NumPy.
 
 Used inside tasks on the Arrow batches of a column of texts. Words are runs of characters
-other than ASCII white space; a window never crosses from one text into the next.
+other than ASCII white space, or of chosen bytes; a window never crosses from one text into the next.
 """
 
 from __future__ import annotations
@@ -11,8 +11,9 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Bytes that words consist of, unless told otherwise: all but ASCII white space.
+_LETTERS = np.ones(256, bool)
+_LETTERS[[9, 10, 11, 12, 13, 32]] = False
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -43,9 +44,9 @@ class Words:
     for each text, the number of words before it; one longer than the texts.
     """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray, lower: bool = False):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, lower: bool = False, letters: np.ndarray = _LETTERS):
         self.data = _LOWER[data] if lower else data
-        letter = np.concatenate(([False], ~_SPACE[data], [False]))
+        letter = np.concatenate(([False], letters[data], [False]))
         begins, ends = letter[1:-1] & ~letter[:-2], letter[1:-1] & ~letter[2:]
         inner = bounds[(bounds > 0) & (bounds < len(data))]
         begins[inner] |= letter[1:-1][inner]
@@ -86,7 +87,7 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mixed(total)
 
 
-def slices(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Words]]:
+def slices(texts: pa.Array, lower: bool = False, letters: np.ndarray = _LETTERS) -> Iterator[tuple[int, int, Words]]:
     """``(from, to, words)`` for runs of consecutive texts; null counts as empty."""
     binary = texts.fill_null("").cast(pa.large_binary())
     if not len(binary):
@@ -96,5 +97,5 @@ def slices(texts: pa.Array, lower: bool = False) -> Iterator[tuple[int, int, Wor
     begin = 0
     while begin < len(binary):
         end = max(begin + 1, int(np.searchsorted(bounds, bounds[begin] + _SLICE, "right")) - 1)
-        yield begin, end, Words(data[bounds[begin] : bounds[end]], bounds[begin : end + 1] - bounds[begin], lower)
+        yield begin, end, Words(data[bounds[begin] : bounds[end]], bounds[begin : end + 1] - bounds[begin], lower, letters)
         begin = end
