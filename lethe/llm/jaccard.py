@@ -14,11 +14,13 @@ tree for each family, the documents that can reach each other over shared rare s
    with rare ones first, hardly any others do;
 3. sets with such a shingle in common are compared by small sketches, which tell near
    copies from texts that only share a passage. Sketches never differ in more bits than
-   their sets do in members, so no link is lost. What may link forms a family. A large
-   family is dealt out in parts, and each pair of parts is a task of its own;
-4. each task verifies the pairs that its trees leave, and returns links that connect what
-   is connected, not every pair;
-5. connected components of the links are the groups.
+   their sets do in members, so no link is lost. What may link forms a family;
+4. each family, or each part of a large one, is a task. It verifies the pairs that its trees
+   leave, and returns links that connect what is connected, not every pair. A few leaders
+   stand in all parts of a family, so near copies of one text are connected across parts;
+5. of two sets that are still apart, one lies outside the family's largest group. Only such
+   sets meet the other parts;
+6. connected components of the links are the groups.
 """
 
 from __future__ import annotations
@@ -37,8 +39,12 @@ from lethe.llm.wordhash import Words, mixed, slices, window_hashes
 SHINGLE = 5
 #: Counters of shingle frequencies; equal ones share a counter, which only affects the order.
 _COUNTERS = 1 << 18
-#: Documents of a family that one part holds.
-_PART = 1024
+#: Sets of a family that one part holds, on average, and their members.
+_PART, _MEMBERS = 1024, 1 << 22
+#: Sets of a large family that stand in each of its parts.
+_LEADERS = 8
+#: Rows of six longs that may be sent to all tasks; more are joined by a shuffle of the texts.
+_SENT = 1 << 19
 _FANOUT = 8
 #: Least and greatest width of a sketch, as powers of two of bits. A set of over some 3,600
 #: shingles fills the widest one, which then tells little: more sets meet, none are lost.
@@ -243,13 +249,18 @@ def _possible(one: _Tree, other: _Tree, percent: int) -> Iterator[tuple[np.ndarr
         waiting.append((depth - 1, a[there], b[there]))
 
 
-def linked_pairs(ids: np.ndarray, part: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links between sets of the two parts, or within the only part, that connect all that link."""
+def linked_pairs(
+    ids: np.ndarray, side: np.ndarray, group: np.ndarray, sets: list[np.ndarray], percent: int
+) -> list[tuple[int, int]]:
+    """Links between sets of the two sides, or within the only one, that connect all that link.
+
+    Sets of equal ``group`` are known to be connected.
+    """
     order = sorted(range(len(sets)), key=lambda k: len(sets[k]))
-    sides = [[k for k in order if part[k] == p] for p in np.unique(part)]
+    sides = [[k for k in order if side[k] == s] for s in np.unique(side)]
     bits = 1 << int(np.clip(8 * np.median([len(x) for x in sets]), 512, 1 << 16)).bit_length()
     trees = [_Tree([sets[k] for k in side], bits) for side in sides]
-    label, links = np.arange(len(sets)), []
+    label, links = np.unique(group, return_inverse=True)[1], []
     one, other = np.array(sides[0]), np.array(sides[-1])
     for a, b in _possible(trees[0], trees[-1], percent):
         a, b = one[a], other[b]
@@ -273,12 +284,51 @@ def _links(percent: int):
             for begin, end, words in slices(chunk, lower=True):
                 owner, shingle = shingle_sets(words)
                 sets += np.split(shingle, np.searchsorted(owner, np.arange(1, end - begin)))
-        found = linked_pairs(table.column("doc_id").to_numpy(), table.column("part").to_numpy(), sets, percent)
+        known = (table.column(name).to_numpy() for name in ("doc_id", "side", "group"))
+        found = linked_pairs(*known, sets, percent)
         return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
 
     return of
 
 
+def _compared(places: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links ``(a, b)`` among the texts that ``places`` deals to each task, by ``doc_id``."""
+    places = settled(places)
+    rows = texts.join(F.broadcast(places) if places.count() <= _SENT else places, "doc_id")
+    return rows.groupBy("family", "part", "block").applyInArrow(_links(percent), "a long, b long")
+
+
+def _family_links(members: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links that connect all that link in each family; ``members`` has ``family``, ``doc_id`` and set size ``n``."""
+    nothing = F.lit(0).cast("long")
+    number = F.xxhash64("doc_id")
+    parts = F.greatest(F.ceil(F.count("*") / _PART), F.ceil(F.sum("n") / _MEMBERS)).alias("parts")
+    members = members.join(members.groupBy("family").agg(parts), "family")
+    members = settled(members.select("family", "doc_id", "parts", F.pmod(number, "parts").alias("part")))
+    large = members.where("parts > 1")
+    leaders = large.groupBy("family", F.pmod(number, F.lit(_LEADERS))).agg(F.min("doc_id").alias("doc_id"), F.first("parts").alias("parts"))
+    leaders = leaders.select("family", "doc_id", F.explode(F.sequence(nothing, F.col("parts") - 1)).alias("part"))
+    places = members.select("family", "doc_id", "part").union(leaders).distinct()
+    places = places.select("*", nothing.alias("block"), nothing.alias("side"), F.col("doc_id").alias("group"))
+    groups = connected_components(_compared(places, texts, percent)).withColumnRenamed("component", "group")
+    links = groups.select(F.col("node").alias("a"), F.col("group").alias("b"))
+
+    grouped = large.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+    grouped = grouped.withColumn("group", F.coalesce("group", "doc_id"))
+    sizes = grouped.groupBy("family", "group").count()
+    largest = sizes.groupBy("family").agg(F.max_by("group", F.struct("count", "group")).alias("largest"))
+    outside = settled(grouped.join(largest, "family").where("group <> largest").drop("largest"))
+    if outside.isEmpty():
+        return links
+    blocks = outside.groupBy("family").agg(F.ceil(F.count("*") / _PART).alias("blocks"))
+    every = lambda n: F.explode(F.sequence(nothing, F.col(n) - 1))
+    met = grouped.join(blocks, "family").withColumn("block", every("blocks")).withColumn("side", nothing)
+    meeting = outside.join(blocks, "family").withColumn("block", F.pmod(number, "blocks")).withColumn("side", nothing + 1)
+    meeting = meeting.withColumn("part", every("parts"))
+    names = ["family", "doc_id", "part", "block", "side", "group"]
+    return links.union(_compared(met.select(names).union(meeting.select(names)), texts, percent))
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, one row for each id.
 
@@ -289,7 +339,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     context = docs.sparkSession.sparkContext
     sets = settled(texts.mapInArrow(_sets, "doc_id long, n long, key long, more long, sketch binary"))
-    classes = sets.where("n > 0").groupBy("key", "more").agg(F.min("doc_id").alias("class"))
+    classes = sets.where("n > 0").groupBy("key", "more").agg(F.min("doc_id").alias("class"), F.min("n").alias("n"))
 
     frequency = np.zeros(_COUNTERS, np.int64)
     for row in texts.mapInArrow(_counts, "counter long, count long").groupBy("counter").agg(F.sum("count")).toLocalIterator():
@@ -302,21 +352,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     families = connected_components(met.mapInArrow(_families(percent), "a long, b long"))
     families = families.withColumnRenamed("node", "key").withColumnRenamed("component", "family")
 
-    members = classes.join(families, "key").select("family", F.col("class").alias("doc_id"))
-    sizes = members.groupBy("family").agg(F.ceil(F.count("*") / _PART).alias("parts"))
-    part = F.pmod(F.xxhash64("doc_id"), "parts")
-    dealt = (
-        members.join(sizes, "family")
-        .withColumn("part", part)
-        .join(texts, "doc_id")
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("family", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"), "part", "doc_id", "text")
-    )
-    links = dealt.groupBy("family", "one", "two").applyInArrow(_links(percent), "a long, b long")
+    members = classes.join(families, "key").select("family", F.col("class").alias("doc_id"), "n")
+    links = _family_links(members, texts, percent)
     groups = connected_components(links).withColumnRenamed("node", "class")
 
     return (
-        sets.join(classes, ["key", "more"], "left")
+        sets.join(classes.drop("n"), ["key", "more"], "left")
         .join(groups, "class", "left")
         .groupBy("doc_id")
         .agg(
@@ -334,8 +375,11 @@ def groups_of_documents(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, without all but one of each group.
 
-    The smallest id stays, one row of it. Rows without an id stay as they are.
+    The smallest id stays, one row of it: the first in order of its columns' values, text
+    first. Rows without an id stay as they are.
     """
-    groups = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id")
-    kept = docs.dropDuplicates(["doc_id"]).join(groups, "doc_id", "left_semi")
-    return kept.select(docs.columns).union(docs.where("doc_id is null"))
+    groups = near_duplicate_groups(docs).where("doc_id = component_id").select(F.col("doc_id").alias("__kept"))
+    ordered = F.struct("text", *(f"`{name}`" for name, kind in docs.dtypes if name != "text" and "map<" not in kind and kind != "variant"))
+    rows = docs.where("doc_id is not null").groupBy(F.col("doc_id").alias("__id")).agg(F.min_by(F.struct("*"), ordered).alias("row"))
+    kept = rows.join(groups, F.col("__id") == F.col("__kept"), "left_semi")
+    return kept.select("row.*").union(docs.where("doc_id is null"))

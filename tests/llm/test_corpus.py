@@ -67,6 +67,39 @@ def test_near_duplicate_groups(docs):
     assert {r.doc_id for r in kept.collect()} == set(group.values())
 
 
+def test_families_of_several_parts(spark, monkeypatch):
+    """Made-up near copies in many more parts than one: a large group, chains across parts, and texts that link with none."""
+    monkeypatch.setattr(jaccard, "_PART", 16)
+    monkeypatch.setattr(jaccard, "_SENT", 700)
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(100)]
+    texts = [[*base[:i], f"x{i}", *base[i + 1 :]] for i in range(100)]
+    for start in (0, 40):
+        chain = [f"c{start}", *base[start : start + 60]]
+        for step in range(40):
+            chain = [*chain[:-1], f"y{start}-{step}", chain[-1]] if step % 4 else [*chain[2:], f"z{start}-{step}"]
+            texts.append(chain)
+    texts += [[*base[:55], *(f"r{rng.randrange(10**6)}" for _ in range(45))] for _ in range(60)]
+    rng.shuffle(texts)
+    sets = [{tuple(x[i : i + 5]) for i in range(len(x) - 4)} for x in texts]
+    group = list(range(len(sets)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if 100 * len(x & sets[j]) >= 80 * len(x | sets[j]) and group[i] != group[j]:
+                least, other = sorted((group[i], group[j]))
+                group = [least if label == other else label for label in group]
+    docs = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(texts)], "doc_id long, text string").repartition(3)
+    assert {row.doc_id: row.component_id for row in jaccard.near_duplicate_groups(docs).collect()} == dict(enumerate(group))
+    assert Counter(Counter(group).values())[1] > 50 and max(Counter(group).values()) > 90
+
+
+def test_the_row_kept_of_an_id_is_fixed(spark):
+    rows = [(1, "b", "x"), (1, "a", "z"), (1, "a", "y"), (2, None, "n"), (None, "a", "m")]
+    for some in (rows, rows[::-1]):
+        docs = spark.createDataFrame(some, "doc_id long, text string, row string").repartition(3)
+        assert sorted(row["row"] for row in jaccard.keep_one_of_each_group(docs).collect()) == ["m", "n", "y"]
+
+
 def test_short_texts_at_the_threshold_link(spark):
     # Four of five shingles in common; MinHash sketches of these pairs differ nearly everywhere.
     words = [[f"{letter}{number}" for letter in "abcdefghi"] for number in (8121, 19609, 39301)]
