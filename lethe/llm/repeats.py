@@ -6,8 +6,10 @@ blocks are indexed and every rolling window of a block's length probes the index
 extended to all windows around them, and these are compared exactly: of equal windows the
 first in order of id and place stays, the words of all later ones go.
 
-Anchors travel as packed arrays, one for each part of the hash range, not as rows. Their
-32-bit keys may collide; that costs a few comparisons and changes no result.
+Both steps deal places to the parts of a hash range, as packed arrays rather than rows. What
+one slice of texts holds several times is settled there, and only one place of it has to
+meet the other slices, so a passage that very many texts share does not fill one part. The
+32-bit keys of blocks may collide; that costs a few comparisons and changes no result.
 """
 
 from __future__ import annotations
@@ -18,11 +20,16 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.llm.wordhash import slices, window_hashes
 
+#: Bytes of text for each part of the hash range, so that a part takes bounded memory in its task.
+_PART = 16 << 20
+_COLUMNS = "part int, docs binary, runs binary, places binary, keys binary"
+_INDEX = [column.split()[0] for column in _COLUMNS.split(", ")]
+
 
 def _packed(numbers: np.ndarray) -> bytes:
     """Compressed steps from number to number; ids and places mostly rise by little."""
@@ -31,7 +38,32 @@ def _packed(numbers: np.ndarray) -> bytes:
 
 def _unpacked(packed: list[bytes]) -> np.ndarray:
     read = zstandard.ZstdDecompressor().decompress
-    return np.concatenate([np.cumsum(np.frombuffer(read(x), np.int64)) for x in packed])
+    return np.concatenate([np.cumsum(np.frombuffer(read(x), np.int64)) for x in [*packed, _packed(np.zeros(0, np.int64))]])
+
+
+def _dealt(ids: np.ndarray, doc: np.ndarray, place: np.ndarray, key: np.ndarray, found: np.ndarray, sent: np.ndarray, parts: int, kind: type):
+    """Record batch of the places ``sent`` to the parts of their keys, and of those already ``found``.
+
+    The latter need no key, so they go together to any one part.
+    """
+    rows = []
+
+    def add(part: int, own: np.ndarray, keys: bytes) -> None:
+        docs, runs = np.unique(doc[own], return_counts=True)
+        rows.append((part, *map(_packed, (ids[docs], runs, place[own])), keys))
+
+    if found.any():
+        add(int(ids[0] % parts), np.flatnonzero(found), b"")
+    sent = np.flatnonzero(sent)
+    part = (key[sent] >> np.uint64(32)) % np.uint64(parts)
+    order = np.argsort(part, kind="stable")
+    bounds = np.searchsorted(part[order], np.arange(parts + 1))
+    for number in np.flatnonzero(np.diff(bounds)).tolist():
+        own = sent[order[bounds[number] : bounds[number + 1]]]
+        add(number, own, key[own].astype(kind).tobytes())
+    columns = zip(*rows, strict=True) if rows else [()] * len(_INDEX)
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], _INDEX)
 
 
 def _anchors(window: int, parts: int):
@@ -46,25 +78,33 @@ def _anchors(window: int, parts: int):
                 owner = np.repeat(np.arange(len(counts)), counts)
                 at = words.window_at(block)
                 at = at[counts[owner[at]] >= window]
-                key = window_hashes(words.hashes(), block)[at]
-                part = (key >> np.uint64(32)) % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                bounds = np.searchsorted(part[order], np.arange(parts + 1))
-                rows = []
-                for number in np.flatnonzero(np.diff(bounds)):
-                    own = order[bounds[number] : bounds[number + 1]]
-                    docs, runs = np.unique(owner[at[own]], return_counts=True)
-                    place = at[own] - words.first[owner[at[own]]]
-                    packed = [_packed(x) for x in (ids[begin + docs], runs, place.astype(np.int64))]
-                    rows.append((int(number), *packed, key[own].astype(np.uint32).tobytes()))
-                columns = zip(*rows, strict=True) if rows else [()] * 5
-                kinds = [pa.int32(), *[pa.binary()] * 4]
-                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], _INDEX)
+                key, place = window_hashes(words.hashes(), block)[at], at - words.first[owner[at]]
+                # Of equal windows, one on the grid if there is any comes first and stands for all.
+                order = np.lexsort((place % block != 0, key))
+                again = np.zeros(len(at), bool)
+                again[order[1:]] = key[order[1:]] == key[order[:-1]]
+                first = np.zeros(len(at), bool)
+                first[order[:-1]] = again[order[1:]] & ~again[order[:-1]]
+                yield _dealt(ids[begin:], owner[at], place, key, again | first, ~again, parts, np.uint32)
 
     return of
 
 
-_INDEX = ["part", "docs", "runs", "places", "keys"]
+def _gathered(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``(doc, place, key, found)`` of all places of one part; those found already have no key and come last."""
+    keys = table.column("keys").to_pylist()
+    order = sorted(range(len(keys)), key=lambda i: not keys[i])
+    docs, runs, places = (_unpacked([table.column(name)[i].as_py() for i in order]) for name in ("docs", "runs", "places"))
+    key = np.frombuffer(b"".join(keys), kind)
+    found = np.arange(len(places)) >= len(key)
+    return np.repeat(docs, runs), places, np.concatenate([key, np.zeros(found.sum(), kind)]), found
+
+
+def _by_document(doc: np.ndarray, place: np.ndarray) -> pa.Table:
+    order = np.lexsort((place, doc))
+    docs, head = np.unique(doc[order], return_index=True)
+    places = [x.tobytes() for x in np.split(place[order].astype(np.uint32), head[1:])] if len(docs) else []
+    return pa.table({"doc_id": pa.array(docs, pa.int64()), "places": pa.array(places, pa.binary())})
 
 
 def _hits(window: int):
@@ -72,28 +112,19 @@ def _hits(window: int):
     block = window // 2
 
     def of(table: pa.Table) -> pa.Table:
-        docs, runs, places = (_unpacked(table.column(name).to_pylist()) for name in ("docs", "runs", "places"))
-        doc, place = np.repeat(docs, runs), places.astype(np.uint32)
-        key = np.frombuffer(b"".join(table.column("keys").to_pylist()), np.uint32)
-        order = np.argsort(key, kind="stable")
-        head = np.flatnonzero(np.concatenate(([True], np.diff(key[order]) != 0)))
-        size = np.diff(np.append(head, len(order)))
-        found = np.repeat((size > 1) & np.logical_or.reduceat(place[order] % block == 0, head), size)
-        hit = np.sort(order[found])
-        hit = hit[np.argsort(doc[hit], kind="stable")]
-        docs, head = np.unique(doc[hit], return_index=True)
-        places = [x.tobytes() for x in np.split(place[hit], head[1:])] if len(hit) else []
-        return pa.table({"doc_id": pa.array(docs, pa.int64()), "places": pa.array(places, pa.binary())})
+        doc, place, key, found = _gathered(table, np.uint32)
+        order = np.argsort(key[~found], kind="stable")
+        head = np.flatnonzero(np.concatenate(([True], np.diff(key[order]) != 0))[: len(order)])
+        if len(head):
+            size = np.diff(np.append(head, len(order)))
+            found[order] = np.repeat((size > 1) & np.logical_or.reduceat(place[order] % block == 0, head), size)
+        return _by_document(doc[found], place[found])
 
     return of
 
 
-def _windows(window: int):
-    """Task that hashes all windows around the hits.
-
-    Of equal windows in one slice of texts, all but the first are known to be ``late``. They
-    are returned as runs, under keys of their own; only firsts have to meet other slices.
-    """
+def _windows(window: int, parts: int):
+    """Task that deals all windows around the hits; of equal ones in a slice, all but the first are found to be late."""
     block = window // 2
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,18 +139,24 @@ def _windows(window: int):
                 at = words.window_at(window)
                 at = at[np.cumsum(near)[at] > 0]
                 owner = np.searchsorted(words.first, at, "right") - 1
-                key, doc, place = window_hashes(words.hashes(), window)[at].view(np.int64), ids[begin + owner], at - words.first[owner]
-                order = np.lexsort((place, doc, key))
+                key, place = window_hashes(words.hashes(), window)[at], at - words.first[owner]
+                order = np.lexsort((place, ids[begin + owner], key))
                 late = np.zeros(len(at), bool)
                 late[order[1:]] = key[order[1:]] == key[order[:-1]]
-                joined = late[1:] & late[:-1] & (np.diff(at) == 1) & (np.diff(owner) == 0)
-                head = np.flatnonzero(np.concatenate(([True], ~joined))[: len(at)])
-                columns = (key[head], doc[head], place[head], np.diff(np.append(head, len(at))), late[head])
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "doc_id", "place", "run", "late"])
+                yield _dealt(ids[begin:], owner, place, key, late, ~late, parts, np.uint64)
 
     return of
 
 
+def _late(table: pa.Table) -> pa.Table:
+    """The windows of one part that also start earlier."""
+    doc, place, key, found = _gathered(table, np.uint64)
+    own = np.flatnonzero(~found)
+    order = own[np.lexsort((place[own], doc[own], key[own]))]
+    found[order[1:]] = key[order[1:]] == key[order[:-1]]
+    return _by_document(doc[found], place[found])
+
+
 def _without(window: int):
     """Task that leaves out the words of late windows."""
 
@@ -128,12 +165,13 @@ def _without(window: int):
             kept, total, removed = [], [], []
             for text, late in zip(batch.column("text").to_pylist(), batch.column("late").to_pylist(), strict=True):
                 words = (text or "").encode().split()
-                stay = np.ones(len(words), bool)
-                for place, run in late or ():
-                    stay[place : place + run + window - 1] = False
-                kept.append(b" ".join(compress(words, stay)).decode())
                 total.append(len(words))
-                removed.append(len(words) - int(stay.sum()))
+                if late:
+                    place = np.frombuffer(b"".join(late), np.uint32).astype(np.int64)
+                    covers = np.bincount(place, minlength=len(words) + 1) - np.bincount(place + window, minlength=len(words) + 1)
+                    words = list(compress(words, np.cumsum(covers)[:-1] == 0))
+                kept.append(b" ".join(words).decode())
+                removed.append(total[-1] - len(words))
             columns = [batch.column("doc_id"), pa.array(total, pa.int64()), pa.array(removed, pa.int64()), pa.array(kept, pa.string())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "n_removed", "text"])
 
@@ -146,24 +184,13 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     One row for each id: repeated rows count once, and of several texts under one id the
     smallest is taken. Rows without an id are left out; a null text has no words.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _PART)
     texts = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("text").alias("text"))
-    index = texts.mapInArrow(_anchors(window, parts), "part int, docs binary, runs binary, places binary, keys binary")
-    hits = index.groupBy("part").applyInArrow(_hits(window), "doc_id long, places binary")
-    around = texts.join(hits.groupBy("doc_id").agg(F.collect_list("places").alias("hits")), "doc_id")
-    windows = around.mapInArrow(_windows(window), "key long, doc_id long, place long, run long, late boolean")
-    # Runs of late windows are spread by document; they have nothing to meet.
-    meet = F.when(F.col("late"), F.xxhash64("doc_id", "place")).otherwise(F.col("key"))
-    here = F.struct("doc_id", "place")
-    first = F.min(F.when(~F.col("late"), here)).over(Window.partitionBy("late", "meet"))
-    late = (
-        windows.withColumn("meet", meet)
-        .withColumn("first", first)
-        .where(F.col("late") | (here != F.col("first")))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("place", "run")).alias("late"))
-        .select("doc_id", F.transform("late", lambda x: F.array(x["place"], x["run"])).alias("late"))
-    )
+    met = lambda dealt, task: dealt.groupBy("part").applyInArrow(task, "doc_id long, places binary").groupBy("doc_id")
+    hits = met(texts.mapInArrow(_anchors(window, parts), _COLUMNS), _hits(window)).agg(F.collect_list("places").alias("hits"))
+    windows = texts.join(hits, "doc_id").mapInArrow(_windows(window, parts), _COLUMNS)
+    late = met(windows, _late).agg(F.collect_list("places").alias("late"))
     return texts.join(late, "doc_id", "left").mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, text string")
 
 
