@@ -14,7 +14,9 @@ tree for each family, the documents that can reach each other over shared rare s
    with rare ones first, hardly any others do;
 3. sets with such a shingle in common are compared by small sketches, which tell near
    copies from texts that only share a passage. Sketches never differ in more bits than
-   their sets do in members, so no link is lost. What may link forms a family;
+   their sets do in members, so no link is lost. A long set is cut into pieces by hash, each
+   with a sketch and rare shingles of its own: of two sets that link, two such pieces overlap
+   as much as the sets do on the whole. What may link forms a family;
 4. each family, or each part of a large one, is a task. It verifies the pairs that its trees
    leave, and returns links that connect what is connected, not every pair. A few leaders
    stand in all parts of a family, so near copies of one text are connected across parts;
@@ -46,9 +48,13 @@ _LEADERS = 8
 #: Rows of six longs that may be sent to all tasks; more are joined by a shuffle of the texts.
 _SENT = 1 << 19
 _FANOUT = 8
-#: Least and greatest width of a sketch, as powers of two of bits. A set of over some 3,600
-#: shingles fills the widest one, which then tells little: more sets meet, none are lost.
-_NARROW, _WIDE = 6, 12
+#: Least and greatest width of a sketch, as powers of two of bits, and members of a piece.
+_NARROW, _WIDE, _PIECE = 6, 12, 1 << 11
+
+
+def _grouped(group: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """``order`` sorted by ``group``, otherwise kept; small group numbers are sorted by their digits, not compared."""
+    return order[np.argsort(group[order].astype(np.min_scalar_type(int(group.max(initial=0)))), kind="stable")]
 
 
 def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +71,7 @@ def shingle_sets(words: Words) -> tuple[np.ndarray, np.ndarray]:
         owners.append(short)
         shingles.append(window_hashes(hashes, size)[words.first[short]] if len(short) else hashes[:0])
     owner, shingle = np.concatenate(owners), np.concatenate(shingles)
-    order = np.lexsort((shingle, owner))
+    order = _grouped(owner, np.argsort(shingle))
     owner, shingle = owner[order], shingle[order]
     new = np.ones(len(owner), bool)
     new[1:] = (owner[1:] != owner[:-1]) | (shingle[1:] != shingle[:-1])
@@ -103,12 +109,54 @@ def _sketches(owner: np.ndarray, shingle: np.ndarray, n: int) -> list[bytes]:
     return [odd[i // 8 : (i + size) // 8] for i, size in zip(head.tolist(), width.tolist(), strict=True)]
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for begin, end, words in slices(batch.column("text"), lower=True):
-            sets = *shingle_sets(words), end - begin
-            columns = [batch.column("doc_id").slice(begin, end - begin), *map(pa.array, _set_keys(*sets)), pa.array(_sketches(*sets))]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key", "more", "sketch"])
+def _pieces(owner: np.ndarray, shingle: np.ndarray, size: np.ndarray, percent: int):
+    """``(piece, member)`` for all members of all pieces, and for each piece its text, number and share.
+
+    A set of a power of two times ``_PIECE`` members is cut into as many pieces. A linked set
+    may be smaller and cut into half as many, so sets near a border are also cut that way.
+    """
+    cuts = lambda n: 1 << np.ceil(np.log2(np.maximum(n / _PIECE, 1))).astype(np.int64)
+    many, few = cuts(size), cuts(-(-percent * size // 100))
+    twice = np.flatnonzero(few < many)
+    again = np.flatnonzero((few < many)[owner])
+    text, share = np.concatenate([np.arange(len(size)), twice]), np.concatenate([many, few[twice]])
+    head = np.cumsum(share) - share
+    member = np.concatenate([np.arange(len(owner)), again])
+    cut = np.concatenate([owner, len(size) + np.searchsorted(twice, owner[again])])
+    piece = head[cut] + (mixed(shingle[member] + np.uint64(1)) % share[cut].astype(np.uint64)).astype(np.int64)
+    return piece, member, np.repeat(text, share), np.arange(share.sum()) - np.repeat(head, share), np.repeat(share, share)
+
+
+def _piece_keys(key: np.ndarray, number: np.ndarray, share: np.ndarray) -> np.ndarray:
+    return mixed(key.view(np.uint64) + mixed(((share << 32) + number).astype(np.uint64))).view(np.int64)
+
+
+_SETS = "doc_id long, n long, key long, more long, pieces array<struct<piece: long, n: long, sketch: binary>>"
+
+
+def _sets(percent: int):
+    """Task that describes the set of each text, and each of its pieces."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for begin, end, words in slices(batch.column("text"), lower=True):
+                owner, shingle = shingle_sets(words)
+                size, key, more = _set_keys(owner, shingle, end - begin)
+                piece, member, text, number, share = _pieces(owner, shingle, size, percent)
+                found = [
+                    pa.array(_piece_keys(key[text], number, share)),
+                    pa.array(np.bincount(piece, minlength=len(text))),
+                    pa.array(_sketches(piece, shingle[member], len(text)), pa.binary()),
+                ]
+                order = np.argsort(text, kind="stable")
+                rows = pa.StructArray.from_arrays(found, ["piece", "n", "sketch"]).take(pa.array(order))
+                bounds = np.searchsorted(text[order], np.arange(end - begin + 1)).astype(np.int32)
+                columns = [batch.column("doc_id").slice(begin, end - begin), *map(pa.array, (size, key, more))]
+                yield pa.RecordBatch.from_arrays(
+                    [*columns, pa.ListArray.from_arrays(pa.array(bounds), rows)], ["doc_id", "n", "key", "more", "pieces"]
+                )
+
+    return of
 
 
 def _families(percent: int):
@@ -116,9 +164,10 @@ def _families(percent: int):
 
     Linked sets of ``m`` and ``n`` members differ in at most ``n * (100 / percent - 1)`` of
     them, and ``m`` is at most ``n * 100 / percent``. Each set that is not as close as that to
-    an earlier leader of its shingle becomes a leader, and belongs with every leader that a
-    set linked with it could be close to. So linked sets share a leader, while any number of
-    copies needs only one. Sketches are compared at each width that a linked set may have.
+    an earlier leader of its shingle, in members and in size, becomes a leader, and belongs
+    with every leader that a set linked with it could be close to. So linked sets share a
+    leader, while any number of copies needs only one. Sketches are compared at each width
+    that a linked set may have.
 
     Sets meet again over many shingles; an edge is only returned where it connects what the
     task has not yet connected.
@@ -146,19 +195,27 @@ def _families(percent: int):
                     shingle, groups = current, {}
                 mine = np.frombuffer(sketch, np.uint64)
                 while True:
-                    leaders, sketches = groups.get(level) or ([], np.zeros((0, len(mine)), np.uint64))
-                    apart = np.bitwise_count(sketches[: len(leaders)] ^ mine).sum(1, dtype=np.int64)
-                    for i in np.flatnonzero(percent * percent * apart <= spare * (100 + percent) * n):
-                        one, other = top(leaders[i]), top(key)
-                        if one != other:
-                            above[max(one, other)] = min(one, other)
-                            edges.append((max(one, other), min(one, other)))
-                    if not len(apart) or percent * apart.min() > spare * n:
+                    leaders, sketches, sizes = groups.get(level) or ([], np.zeros((0, len(mine)), np.uint64), np.zeros(0, np.int64))
+                    near = False
+                    if leaders:
+                        apart = np.bitwise_count(sketches[: len(leaders)] ^ mine).sum(1, dtype=np.int64)
+                        met = np.flatnonzero(percent * percent * apart <= spare * (100 + percent) * n)
+                        for i, size, differ in zip(met.tolist(), sizes[met].tolist(), apart[met].tolist(), strict=True):
+                            least, most = min(size, n), max(size, n)
+                            if percent * percent * most > 10_000 * least:
+                                continue
+                            near = near or percent * differ <= spare * n and percent * most <= 100 * least
+                            one, other = top(leaders[i]), top(key)
+                            if one != other:
+                                above[max(one, other)] = min(one, other)
+                                edges.append((max(one, other), min(one, other)))
+                    if not near:
                         if len(leaders) == len(sketches):
                             sketches = np.concatenate([sketches, np.zeros((len(leaders) + 4, len(mine)), np.uint64)])
-                        sketches[len(leaders)] = mine
+                            sizes = np.concatenate([sizes, np.zeros(len(leaders) + 4, np.int64)])
+                        sketches[len(leaders)], sizes[len(leaders)] = mine, n
                         leaders.append(key)
-                        groups[level] = leaders, sketches
+                        groups[level] = leaders, sketches, sizes
                     if level == low:
                         break
                     level, mine = level - 1, mine[: len(mine) // 2] ^ mine[len(mine) // 2 :]
@@ -169,10 +226,12 @@ def _families(percent: int):
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often shingles occur, repeats within a text included; shorter texts' don't matter."""
     total = np.zeros(_COUNTERS, np.int64)
     for batch in batches:
         for _, _, words in slices(batch.column("text"), lower=True):
-            total += np.bincount(shingle_sets(words)[1] % np.uint64(_COUNTERS), minlength=_COUNTERS)
+            shingle = window_hashes(words.hashes(), SHINGLE)[words.window_at(SHINGLE)]
+            total += np.bincount((shingle % np.uint64(_COUNTERS)).astype(np.int64), minlength=_COUNTERS)
     some = np.flatnonzero(total)
     yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], ["counter", "count"])
 
@@ -185,12 +244,19 @@ def _rare_shingles(frequency, percent: int):
             for begin, end, words in slices(batch.column("text"), lower=True):
                 owner, shingle = shingle_sets(words)
                 size, key, _ = _set_keys(owner, shingle, end - begin)
-                order = np.lexsort((shingle, frequency.value[shingle % np.uint64(_COUNTERS)], owner))
-                rank = np.arange(len(owner)) - np.searchsorted(owner, owner)
-                first = rank < (size + (-percent * size // 100) + 1)[owner]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(shingle[order][first].view(np.int64)), pa.array(key[owner[first]])], ["shingle", "key"]
-                )
+                piece, member, text, number, share = _pieces(owner, shingle, size, percent)
+                shingle = shingle[member]
+                # Equally frequent shingles stay in the order of their hashes.
+                order = _grouped(piece, np.argsort(frequency.value[shingle % np.uint64(_COUNTERS)], kind="stable"))
+                piece, shingle = piece[order], shingle[order]
+                size = np.bincount(piece, minlength=len(text))
+                rank = np.arange(len(piece)) - (np.cumsum(size) - size)[piece]
+                first = rank < (size + (-percent * size // 100) + 1)[piece]
+                piece, shingle = piece[first], shingle[first]
+                # Pieces of differently cut sets have nothing to tell each other.
+                shingle = np.where(share[piece] > 1, mixed(shingle + share[piece].astype(np.uint64)), shingle)
+                keys = key[text[piece]], _piece_keys(key[text], number, share)[piece]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (shingle.view(np.int64), *keys)], ["shingle", "key", "piece"])
 
     return of
 
@@ -338,17 +404,19 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     context = docs.sparkSession.sparkContext
-    sets = settled(texts.mapInArrow(_sets, "doc_id long, n long, key long, more long, sketch binary"))
+    most = np.iinfo(np.uint16).max
+    sets = settled(texts.mapInArrow(_sets(percent), _SETS))
     classes = sets.where("n > 0").groupBy("key", "more").agg(F.min("doc_id").alias("class"), F.min("n").alias("n"))
 
     frequency = np.zeros(_COUNTERS, np.int64)
     for row in texts.mapInArrow(_counts, "counter long, count long").groupBy("counter").agg(F.sum("count")).toLocalIterator():
         frequency[row[0]] = row[1]
-    rare = texts.mapInArrow(_rare_shingles(context.broadcast(frequency), percent), "shingle long, key long")
+    rare = texts.mapInArrow(_rare_shingles(context.broadcast(np.minimum(frequency, most).astype(np.uint16)), percent), "shingle long, key long, piece long")
     same = Window.partitionBy("shingle")
     shared = rare.withColumn("others", F.min("key").over(same) != F.max("key").over(same)).where("others")
-    sketches = sets.where("n > 0").groupBy("key").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch"))
-    met = shared.select("shingle", "key").distinct().join(sketches, "key").repartition("shingle").sortWithinPartitions("shingle", "key")
+    sketches = sets.where("n > 0").select(F.inline("pieces")).groupBy("piece").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch"))
+    met = shared.select("shingle", "key", "piece").distinct().join(sketches, "piece").drop("piece")
+    met = met.repartition("shingle").sortWithinPartitions("shingle", "key")
     families = connected_components(met.mapInArrow(_families(percent), "a long, b long"))
     families = families.withColumnRenamed("node", "key").withColumnRenamed("component", "family")
 

@@ -108,6 +108,19 @@ def test_short_texts_at_the_threshold_link(spark):
     assert {r.doc_id: r.component_id for r in found} == {i: i // 2 * 2 for i in range(6)}
 
 
+def test_pieces_of_linked_sets_overlap_as_much():
+    rng = random.Random(4)
+    for size in (1600, 2100, 2500, 9000, 17000):
+        one = [rng.getrandbits(64) for _ in range(size)]
+        other = one[size // 5 :]
+        sizes = np.array([len(one), len(other)])
+        members = np.array([*one, *other], np.uint64)
+        piece, member, text, number, share = jaccard._pieces(np.repeat([0, 1], sizes), members, sizes, 80)
+        sets = {(int(text[i]), int(share[i]), int(number[i])): set(members[member[piece == i]].tolist()) for i in range(len(text))}
+        assert all(set().union(*(x for (t, s, _), x in sets.items() if (t, s) == (i, cut))) == set(own) for i, own in ((0, one), (1, other)) for cut in {s for t, s, _ in sets if t == i})
+        assert any(t == 0 and 100 * len(x & y) >= 80 * len(x | y) for (t, *cut), x in sets.items() if (y := sets.get((1, *cut))))
+
+
 def test_sketches_never_differ_more_than_their_sets():
     rng = random.Random(3)
     for size in (1, 5, 70, 300, 6000):
