@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lethe.llm.wordhash import slices, window_hashes
+from lethe.llm.wordhash import mixed, slices, window_hashes
 
 #: Bytes of text for each part of the hash range, so that a part takes bounded memory in its task.
 _PART = 16 << 20
@@ -41,6 +41,12 @@ def _unpacked(packed: list[bytes]) -> np.ndarray:
     return np.concatenate([np.cumsum(np.frombuffer(read(x), np.int64)) for x in [*packed, _packed(np.zeros(0, np.int64))]])
 
 
+def _batch(rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [()] * len(_INDEX)
+    kinds = [pa.int32(), *[pa.binary()] * 4]
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], _INDEX)
+
+
 def _dealt(ids: np.ndarray, doc: np.ndarray, place: np.ndarray, key: np.ndarray, found: np.ndarray, sent: np.ndarray, parts: int, kind: type):
     """Record batch of the places ``sent`` to the parts of their keys, and of those already ``found``.
 
@@ -61,9 +67,7 @@ def _dealt(ids: np.ndarray, doc: np.ndarray, place: np.ndarray, key: np.ndarray,
     for number in np.flatnonzero(np.diff(bounds)).tolist():
         own = sent[order[bounds[number] : bounds[number + 1]]]
         add(number, own, key[own].astype(kind).tobytes())
-    columns = zip(*rows, strict=True) if rows else [()] * len(_INDEX)
-    kinds = [pa.int32(), *[pa.binary()] * 4]
-    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], _INDEX)
+    return _batch(rows)
 
 
 def _anchors(window: int, parts: int):
@@ -100,14 +104,27 @@ def _gathered(table: pa.Table, kind: type) -> tuple[np.ndarray, np.ndarray, np.n
     return np.repeat(docs, runs), places, np.concatenate([key, np.zeros(found.sum(), kind)]), found
 
 
-def _by_document(doc: np.ndarray, place: np.ndarray) -> pa.Table:
+def _homed(doc: np.ndarray, place: np.ndarray, homes: int) -> pa.Table:
+    """Found places, packed again by the part in which all places of a document meet."""
+    home = (mixed(doc.view(np.uint64)) % np.uint64(homes)).astype(np.int64)
+    order = np.lexsort((place, doc, home))
+    doc, place, home = doc[order], place[order], home[order]
+    rows = []
+    for number, head in zip(*np.unique(home, return_index=True), strict=True):
+        own = slice(head, int(np.searchsorted(home, number, "right")))
+        rows.append((int(number), *map(_packed, (*np.unique(doc[own], return_counts=True), place[own])), b""))
+    return pa.Table.from_batches([_batch(rows)])
+
+
+def _by_document(table: pa.Table) -> pa.Table:
+    doc, place, _, _ = _gathered(table, np.uint64)
     order = np.lexsort((place, doc))
     docs, head = np.unique(doc[order], return_index=True)
     places = [x.tobytes() for x in np.split(place[order].astype(np.uint32), head[1:])] if len(docs) else []
     return pa.table({"doc_id": pa.array(docs, pa.int64()), "places": pa.array(places, pa.binary())})
 
 
-def _hits(window: int):
+def _hits(window: int, parts: int):
     """Function from one part of the index to the places that share a block of the grid."""
     block = window // 2
 
@@ -118,7 +135,7 @@ def _hits(window: int):
         if len(head):
             size = np.diff(np.append(head, len(order)))
             found[order] = np.repeat((size > 1) & np.logical_or.reduceat(place[order] % block == 0, head), size)
-        return _by_document(doc[found], place[found])
+        return _homed(doc[found], place[found], parts)
 
     return of
 
@@ -133,7 +150,7 @@ def _windows(window: int, parts: int):
             for begin, end, words in slices(batch.column("text")):
                 near = np.zeros(len(words) + window, np.int32)
                 for first, own in zip(words.first, hits[begin:end], strict=False):
-                    place = first + np.frombuffer(b"".join(own), np.uint32).astype(np.int64)
+                    place = first + np.frombuffer(own, np.uint32).astype(np.int64)
                     np.add.at(near, np.maximum(place - (window - block), first), 1)
                     np.add.at(near, place + 1, -1)
                 at = words.window_at(window)
@@ -148,13 +165,17 @@ def _windows(window: int, parts: int):
     return of
 
 
-def _late(table: pa.Table) -> pa.Table:
-    """The windows of one part that also start earlier."""
-    doc, place, key, found = _gathered(table, np.uint64)
-    own = np.flatnonzero(~found)
-    order = own[np.lexsort((place[own], doc[own], key[own]))]
-    found[order[1:]] = key[order[1:]] == key[order[:-1]]
-    return _by_document(doc[found], place[found])
+def _late(parts: int):
+    """Function from one part to its windows that also start earlier."""
+
+    def of(table: pa.Table) -> pa.Table:
+        doc, place, key, found = _gathered(table, np.uint64)
+        own = np.flatnonzero(~found)
+        order = own[np.lexsort((place[own], doc[own], key[own]))]
+        found[order[1:]] = key[order[1:]] == key[order[:-1]]
+        return _homed(doc[found], place[found], parts)
+
+    return of
 
 
 def _without(window: int):
@@ -167,7 +188,7 @@ def _without(window: int):
                 words = (text or "").encode().split()
                 total.append(len(words))
                 if late:
-                    place = np.frombuffer(b"".join(late), np.uint32).astype(np.int64)
+                    place = np.frombuffer(late, np.uint32).astype(np.int64)
                     covers = np.bincount(place, minlength=len(words) + 1) - np.bincount(place + window, minlength=len(words) + 1)
                     words = list(compress(words, np.cumsum(covers)[:-1] == 0))
                 kept.append(b" ".join(words).decode())
@@ -187,10 +208,14 @@ def without_repeats(docs: DataFrame, window: int = 20) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // _PART)
     texts = docs.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.min("text").alias("text"))
-    met = lambda dealt, task: dealt.groupBy("part").applyInArrow(task, "doc_id long, places binary").groupBy("doc_id")
-    hits = met(texts.mapInArrow(_anchors(window, parts), _COLUMNS), _hits(window)).agg(F.collect_list("places").alias("hits"))
+
+    def found(dealt: DataFrame, task) -> DataFrame:
+        homed = dealt.groupBy("part").applyInArrow(task, _COLUMNS)
+        return homed.groupBy("part").applyInArrow(_by_document, "doc_id long, places binary")
+
+    hits = found(texts.mapInArrow(_anchors(window, parts), _COLUMNS), _hits(window, parts)).withColumnRenamed("places", "hits")
     windows = texts.join(hits, "doc_id").mapInArrow(_windows(window, parts), _COLUMNS)
-    late = met(windows, _late).agg(F.collect_list("places").alias("late"))
+    late = found(windows, _late(parts)).withColumnRenamed("places", "late")
     return texts.join(late, "doc_id", "left").mapInArrow(_without(window), "doc_id long, n_words long, n_removed long, text string")
 
 
