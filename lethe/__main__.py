@@ -12,8 +12,8 @@ Anonymize one table with a policy written as JSON::
 
 A policy file holds ``{"columns": [{"name": ..., "type": ..., "format": ...}],
 "entry": {"name": ..., "delay": ..., "format": ...}}`` and optionally ``seed``, ``key``,
-``on_error``, ``mask_undated``, ``consent_column`` and ``masked_through``. ``--manifest``
-may also name a catalog table holding manifest records.
+``on_error``, ``mask_undated``, ``consent_column``, ``mentions``, ``masked_through``
+and ``arrival``. ``--manifest`` may also name a catalog table holding manifest records.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ def policy_from_json(doc: dict, as_of: dt.date) -> Policy:
     columns = tuple(ColumnRule(c["name"], c.get("type"), c.get("format")) for c in doc["columns"])
     e = doc["entry"]
     entry = EntryDate(e["name"], int(e["delay"]), e.get("type"), e.get("format"))
-    options = {k: doc[k] for k in ("seed", "on_error", "mask_undated", "consent_column", "text_engine") if k in doc}
+    options = {k: doc[k] for k in ("seed", "on_error", "mask_undated", "consent_column", "text_engine", "mentions", "arrival") if k in doc}
     if "key" in doc:
         options["key"] = tuple(doc["key"])
     if doc.get("masked_through"):

@@ -28,10 +28,17 @@ TWO_32 = 1 << 32
 class Draws:
     """Factory of random expressions for one table and one run."""
 
-    def __init__(self, seed: int | None = None, key: Sequence[str] = ()):
+    def __init__(self, seed: int | None = None, key: Sequence[str | Column] = ()):
         self.key = tuple(key)
         self.seed = seed if seed is not None else random.SystemRandom().randrange(1 << 62)
 
+    def within(self, place: Column) -> Draws:
+        """Draws for one element of a list, which differ from those of the others."""
+        return Draws(self.seed, (*self.key, place)) if self.keyed else self
+
+    def _key_columns(self) -> list[Column]:
+        return [k if isinstance(k, Column) else F.col(k) for k in self.key]
+
     @property
     def keyed(self) -> bool:
         return bool(self.key)
@@ -42,7 +49,7 @@ class Draws:
     def _hash(self, column: str, lane: Column | int | str, stream: str = "") -> Column:
         lane_col = lane if isinstance(lane, Column) else F.lit(lane)
         extra = [F.lit(stream)] if stream else []
-        return F.xxhash64(F.lit(self.seed), F.lit(column), *[F.col(k) for k in self.key], lane_col, *extra)
+        return F.xxhash64(F.lit(self.seed), F.lit(column), *self._key_columns(), lane_col, *extra)
 
     def bits64(self, column: str, lane: int | str = 0) -> Column:
         """A uniform ``bigint`` over the whole 64-bit range."""
@@ -55,7 +62,7 @@ class Draws:
     def row_seed(self, column: str, stream: str = "") -> Column:
         """A 64-bit seed per row and column, from which vectorized code derives its draws."""
         if self.keyed:
-            return F.xxhash64(F.lit(self.seed), F.lit(column), F.lit(stream), *[F.col(k) for k in self.key])
+            return F.xxhash64(F.lit(self.seed), F.lit(column), F.lit(stream), *self._key_columns())
         return self.bits64(column, f"seed/{stream}")
 
     def uniform(self, n: int | Column, column: str, lane: Column | int | str = 0, stream: str = "") -> Column:

@@ -11,6 +11,7 @@ from the write itself rather than a second scan.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 from lethe.functions.draws import Draws
 from lethe.functions.entry_dates import check_pattern
+from lethe.functions.mentions import without_mentions
 from lethe.functions.vectorized import substitute_column
 from lethe.functions.maskers import (
     DEFAULT_MASKERS,
@@ -31,8 +33,9 @@ from lethe.functions.maskers import (
     python_masker_column,
     slot_of,
 )
+from lethe.operators.nested import path_of, rewritten, type_at
 from lethe.operators.retention import expired_flag, selection_flag, undated_flag
-from lethe.policy import Policy, PolicyError
+from lethe.policy import ColumnRule, MaskerSpec, Policy, PolicyError
 
 MASK_FLAG = "__lethe_mask"
 EXPIRED_FLAG = "__lethe_expired"
@@ -51,6 +54,8 @@ class ResolvedColumn:
     args: tuple = ()
     custom: Callable | PythonMasker | None = None
     pattern: str | None = None
+    #: Steps from the column to the values, for nested ones.
+    path: tuple[str, ...] = ()
 
 
 def resolve_policy(df: DataFrame, policy: Policy, check_patterns: bool = True) -> list[ResolvedColumn]:
@@ -61,7 +66,8 @@ def resolve_policy(df: DataFrame, policy: Policy, check_patterns: bool = True) -
     cannot be masked, or when a masker, its arguments or a date pattern are invalid.
     """
     fields = {f.name: f for f in df.schema.fields}
-    missing = [r.name for r in policy.columns if r.name not in fields]
+    nested = {r.name: path_of(r.name) for r in policy.columns if r.name not in fields}
+    missing = [name for name, path in nested.items() if len(path) < 2 or path[0] not in fields]
     if missing:
         raise PolicyError(f"listed column(s) not in the table: {missing}")
     if policy.entry.name not in fields:
@@ -69,7 +75,14 @@ def resolve_policy(df: DataFrame, policy: Policy, check_patterns: bool = True) -
     entry_type = fields[policy.entry.name].dataType
     if not isinstance(entry_type, (T.DateType, T.TimestampType, T.TimestampNTZType, T.StringType)):
         raise PolicyError(f"entry-date column {policy.entry.name!r} has unsupported type {entry_type.simpleString()}")
-    listed = {r.name for r in policy.columns}
+    listed = {nested.get(r.name, [r.name])[0] for r in policy.columns}
+    for text, sources in policy.mentions.items():
+        if not all(isinstance(fields[x].dataType, T.StringType) if x in fields else False for x in (text, *sources)):
+            raise PolicyError(f"mentions in {text!r}: {[text, *sources]} must be string columns of the table")
+        if text in listed:
+            raise PolicyError(f"column {text!r} is masked as a whole; mentions cannot be crossed out in it")
+    if policy.arrival and policy.arrival not in fields:
+        raise PolicyError(f"arrival column {policy.arrival!r} is not in the table")
     for k in policy.key:
         if k not in fields:
             raise PolicyError(f"key column {k!r} is not in the table")
@@ -91,6 +104,9 @@ def resolve_policy(df: DataFrame, policy: Policy, check_patterns: bool = True) -
 
     resolved = []
     for rule in policy.columns:
+        if rule.name in nested:
+            resolved.append(_resolve_nested(fields, nested[rule.name], rule, policy))
+            continue
         dtype = fields[rule.name].dataType
         slot = slot_of(dtype, rule.type)
         if slot is None:
@@ -114,6 +130,30 @@ def resolve_policy(df: DataFrame, policy: Policy, check_patterns: bool = True) -
     return resolved
 
 
+def _resolve_nested(fields: dict, path: list[str], rule: ColumnRule, policy: Policy) -> ResolvedColumn:
+    """Masker of values within a column: that of their type, if it cannot fail."""
+    dtype = type_at(fields[path[0]].dataType, path[1:], rule.name)
+    slot = slot_of(dtype, rule.type)
+    if slot is None or slot in policy.custom:
+        raise PolicyError(f"field {rule.name!r} of type {dtype.simpleString()} cannot be masked within its column")
+    spec = policy.overrides.get(slot, MaskerSpec(DEFAULT_MASKERS[slot]))
+    if spec.name == "truncate":
+        raise PolicyError(f"field {rule.name!r} cannot be truncated: failures within a column are not counted")
+    pattern = rule.format if slot == "date_string" else None
+    if slot == "date_string" and not pattern:
+        raise PolicyError(f"field {rule.name!r} is declared a date but has no pattern")
+    return ResolvedColumn(path[0], dtype, slot, spec.name, tuple(spec.args), pattern=pattern, path=tuple(path[1:]))
+
+
+def _masked_within(value: Column, rc: ResolvedColumn, draws: Draws, as_of: dt.date) -> Column:
+    name = ".".join((rc.name, *rc.path))
+
+    def masked(leaf: Column, own: Draws) -> Column:
+        return F.when(leaf.isNotNull(), MASKERS[rc.masker].fn(leaf, MaskContext(name, rc.dtype, own, as_of, rc.pattern), *rc.args).value)
+
+    return rewritten(value, list(rc.path), draws, masked)
+
+
 def _custom_value(df: DataFrame, rc: ResolvedColumn, eligible: Column) -> Masked:
     c = F.col(rc.name)
     if isinstance(rc.custom, PythonMasker):
@@ -183,12 +223,17 @@ def mask_frame(
     row = F.col(MASK_FLAG)
 
     values: dict[str, Column] = {}
+    inner: dict[str, Column] = {}
     error_cols: list[str] = []
     error_exprs: list[Column] = []
     for i, rc in enumerate(resolved):
         c = F.col(rc.name)
         if rc.masker is None and rc.custom is None:
             continue
+        if rc.path:
+            inner[rc.name] = _masked_within(inner.get(rc.name, c), rc, draws, policy.as_of)
+            values[rc.name] = F.when(row, inner[rc.name]).otherwise(c)
+            continue
         if rc.custom is not None:
             m = _custom_value(df, rc, row)
         elif rc.masker == "substitute" and policy.text_engine == "arrow":
@@ -206,6 +251,10 @@ def mask_frame(
         fallback = c if policy.on_error == "keep" else F.lit(None).cast(rc.dtype)
         values[rc.name] = F.when(~row, c).when(F.col(err_name), fallback).otherwise(m.value)
 
+    for text, sources in policy.mentions.items():
+        quoted = without_mentions(F.when(row, F.col(text)), [F.col(name) for name in sources])
+        values[text] = F.when(row, quoted).otherwise(F.col(text))
+
     if error_exprs:
         flagged = flagged.select("*", *error_exprs)
 

@@ -49,18 +49,31 @@ def retention_retained(df: DataFrame, entry: EntryDate, as_of: dt.date) -> DataF
     return df.where(~expired_flag(df, entry, as_of))
 
 
+def consenting_persons(records: DataFrame, person: str, consent: str, recorded: str) -> DataFrame:
+    """One column ``person``, with each person whose latest record gives consent.
+
+    If several records share the latest time, all must. Records are combined before the
+    shuffle, so a person with very many of them is no heavier than others.
+    """
+    given = records.where(F.col(person).isNotNull()).groupBy(person, recorded).agg(F.bool_and(~consent_missing(F.col(consent))).alias("given"))
+    latest = given.groupBy(person).agg(F.max_by("given", recorded).alias("given"))
+    return latest.where("given").select(F.col(person).alias("person"))
+
+
 def consent_missing(consent: Column) -> Column:
     """Rows whose consent is not true (false or NULL)."""
     return ~F.coalesce(consent, F.lit(False))
 
 
 def selection_flag(df: DataFrame, policy) -> Column:
-    """Rows a policy masks: expired (and not already expired at ``masked_through`` when
+    """Rows a policy masks: expired (and not masked by the run at ``masked_through`` when
     that is set), plus undated rows when ``mask_undated`` is set and rows without consent
     when ``consent_column`` is set."""
     selected = expired_flag(df, policy.entry, policy.as_of)
-    if getattr(policy, "masked_through", None) is not None:
-        selected = selected & ~expired_flag(df, policy.entry, policy.masked_through)
+    if policy.masked_through is not None:
+        # That run saw what had landed before its day; a row without an arrival may be new.
+        landed = expired_flag(df, EntryDate(policy.arrival, 1), policy.masked_through)
+        selected = selected & ~(landed & expired_flag(df, policy.entry, policy.masked_through))
     if policy.mask_undated:
         selected = selected | undated_flag(df, policy.entry)
     if policy.consent_column:

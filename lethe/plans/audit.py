@@ -50,7 +50,8 @@ AUDIT_COLUMNS = (
 class RunRecord:
     """One run over one dataset. ``rows_anonymized`` counts expired rows (whether or not a
     value changed); rows masked because they had no entry date are counted apart in
-    ``rows_undated_masked``; ``rows_in_error`` counts failed cells."""
+    ``rows_undated_masked``; ``rows_in_error`` counts failed cells. ``rewritten`` has the
+    values of each partition that was rewritten, and how many rows were masked there."""
 
     dataset_id: str | None
     table_name: str | None
@@ -64,6 +65,7 @@ class RunRecord:
     sweep_id: str | None = None
     finished_at_ms: int = 0
     rows_undated_masked: int = 0
+    rewritten: tuple[tuple[tuple, int], ...] = ()
 
 
 def safe_error(exc: BaseException) -> str:

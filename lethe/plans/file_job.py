@@ -47,6 +47,7 @@ def anonymize_files(
     try:
         if recover:
             recover_files(spark, dataset.path)
+        dataset = dataset.inferred(spark)
         source = dataset.read(spark)
         if restore_order:
             masked = mask_frame(tag_scan_order(source), policy, observe=True)
@@ -76,7 +77,7 @@ def anonymize_files(
         status=status,
         rows_anonymized=int(metrics.get("rows_expired", 0)) if ok else 0,
         rows_in_error=int(metrics.get("cells_in_error", 0)) if ok else 0,
-        rows_undated=int(metrics.get("rows_undated", 0)),
+        rows_undated=int(metrics.get("rows_undated", 0)) if ok else 0,
         rows_undated_masked=int(metrics.get("rows_undated_masked", 0)) if ok else 0,
         error=error,
         duration_ms=end - start,

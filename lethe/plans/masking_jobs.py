@@ -310,6 +310,13 @@ def masked_records_with_overrides(spark: SparkSession, lake_dir: str) -> DataFra
     return mask_frame(_records(spark, lake_dir), policy).df
 
 
+def masked_nested_fields(spark: SparkSession, lake_dir: str) -> DataFrame:
+    """Street, postcode and interests of expired member_records masked within their columns."""
+    listed = tuple(map(ColumnRule, ("address.street", "address.zip", "interests[]")))
+    policy = replace(member_records_policy(), columns=listed)
+    return mask_frame(_records(spark, lake_dir), policy).df.select("record_id", "address", "interests")
+
+
 def redact_with_length(v: Column) -> Column:
     """Example user masker: 'REDACTED-' followed by the value's length in characters."""
     return F.concat(F.lit("REDACTED-"), F.length(v).cast("string"))

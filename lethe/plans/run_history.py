@@ -8,10 +8,13 @@ into a broadcast when the manifest is small at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lethe.functions.entry_dates import utc_date
+from lethe.plans.manifest import MANIFEST_WORKLIST_SQL, manifest_worklist
 from lethe.sources.lake import lake_table
 
 NOTIFICATION_FIELDS = ("datasetId", "timestamp", "rowsAnonymized", "duration", "rowsInError")
@@ -55,6 +58,46 @@ def run_history_monthly(spark: SparkSession, lake_dir: str) -> DataFrame:
     )
 
 
+def started(reports: DataFrame) -> DataFrame:
+    """``datasetId`` and when each reported run ``started``."""
+    return reports.select("datasetId", F.timestamp_millis(F.col("timestamp") - F.col("duration")).alias("started"))
+
+
+def notification_gaps(
+    spark: SparkSession, lake_dir: str, first: dt.date = dt.date(2023, 1, 1), last: dt.date = dt.date(2024, 6, 30)
+) -> DataFrame:
+    """Per ready manifest entry, the unbroken stretches of days from ``first`` to ``last`` without a run.
+
+    The days just outside the period count as covered; a gap then lies between two
+    neighbouring covered days, so no calendar has to be made.
+    """
+    entries = manifest_worklist(spark, lake_dir).where("status = 'ready'").select("id")
+    runs = started(lake_table(spark, lake_dir, "run_reports")).select(F.col("datasetId").alias("id"), utc_date(F.col("started")).alias("day"))
+    runs = runs.where(F.col("day").between(first, last)).distinct().join(entries, "id", "left_semi")
+    ends = F.explode(F.array(F.lit(first - dt.timedelta(days=1)), F.lit(last + dt.timedelta(days=1))))
+    covered = runs.union(entries.select("id", ends)).withColumn("next", F.lead("day").over(Window.partitionBy("id").orderBy("day")))
+    missing = F.date_diff("next", "day") - 1
+    return covered.where(missing > 0).select(
+        "id",
+        F.date_add("day", 1).alias("gap_start"),
+        F.date_sub("next", 1).alias("gap_end"),
+        missing.cast("long").alias("missing_runs"),
+    )
+
+
+NOTIFICATION_GAPS_SQL = f"""
+WITH ready AS (SELECT id FROM ({MANIFEST_WORKLIST_SQL}) WHERE status = 'ready'),
+missing AS (
+  SELECT id, CAST(day AS DATE) AS day
+  FROM ready, generate_series(DATE '2023-01-01', DATE '2024-06-30', INTERVAL 1 DAY) AS calendar(day)
+  WHERE (id, CAST(day AS DATE)) NOT IN (
+    SELECT (datasetId, CAST(epoch_ms(timestamp - duration) AS DATE)) FROM run_reports)
+), islands AS (
+  SELECT id, day, day - CAST(row_number() OVER (PARTITION BY id ORDER BY day) AS INTEGER) AS island FROM missing
+)
+SELECT id, min(day) AS gap_start, max(day) AS gap_end, count(*) AS missing_runs FROM islands GROUP BY id, island
+"""
+
 LAST_RUN_PER_DATASET_SQL = """
 WITH d AS (
   SELECT datasetId, timestamp, rowsAnonymized, duration, rowsInError, max(report_id) AS report_id

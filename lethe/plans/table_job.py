@@ -17,9 +17,10 @@ import time
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -85,9 +86,13 @@ def anonymize_table(
     raise_errors: bool = False,
     before_swap: Callable[[str], None] | None = None,
     recover: bool = True,
+    consents: tuple[str, DataFrame] | None = None,
 ) -> RunRecord:
     """Mask the expired rows of catalog table ``name`` in place and record the run.
 
+    ``consents`` names the table's person column and gives the persons who consent, in one
+    column ``person`` without repeats; the rows of all others are masked whatever their age.
+
     With ``recover`` (the default) a swap left unfinished by an earlier, interrupted run of
     this table is first rolled back and its stage and backup removed. A failure (bad name,
     missing table or column, unsupported type, failed count check, masking failure under
@@ -102,8 +107,9 @@ def anonymize_table(
         info = table_info(spark, name)
         if recover and recover_table(spark, name, info):
             info = table_info(spark, name)
-        source = spark.table(name)
-        masked = mask_frame(source, policy, observe=True)
+        source = _Source(spark.table(name), consents)
+        policy = source.policy(policy)
+        masked = mask_frame(source.with_consent(), policy, observe=True)
         _check_partitions(policy, info.partition_columns)
         ensure_no_failures(masked, policy)
         found = _find_due(source, policy, info.partition_columns)
@@ -121,6 +127,7 @@ def anonymize_table(
             )
             metrics = masked.metrics()
         record = _record(policy, dataset_id, name, start, sweep_id, metrics=metrics)
+        record.rewritten = tuple((p.values, p.due) for p in due if info.partition_columns)
     except Exception as exc:
         if raise_errors:
             raise
@@ -130,6 +137,28 @@ def anonymize_table(
     return record
 
 
+class _Source(NamedTuple):
+    """A table, and the persons who consent where that matters."""
+
+    rows: DataFrame
+    consents: tuple[str, DataFrame] | None
+
+    def policy(self, policy: Policy) -> Policy:
+        return replace(policy, consent_column=_CONSENT) if self.consents else policy
+
+    def with_consent(self, *columns: Column, rows: DataFrame | None = None) -> DataFrame:
+        """The rows, ``columns`` that have to be read next to the scan, and whether the row's person consents."""
+        rows = (self.rows if rows is None else rows).select("*", *columns)
+        if not self.consents:
+            return rows
+        name, persons = self.consents
+        given = persons.select(F.col("person").alias("__lethe_person"), F.lit(True).alias(_CONSENT))
+        return rows.join(given, F.col(name) == F.col("__lethe_person"), "left").drop("__lethe_person")
+
+
+_CONSENT = "__lethe_consent"
+
+
 class _Part(NamedTuple):
     """Rows of one folder of a table: of a partition, or of the whole table."""
 
@@ -141,18 +170,18 @@ class _Part(NamedTuple):
     undated: int
 
 
-def _find_due(source: DataFrame, policy: Policy, parts: tuple[str, ...]) -> list[_Part]:
+def _find_due(source: _Source, policy: Policy, parts: tuple[str, ...]) -> list[_Part]:
     """Count rows, and rows to mask, in each partition, reading only the columns that decide it.
 
     The folders are those the rows were read from, so they are right for partitions with
     any kind of name. There are as many results as the catalog has partitions.
     """
-    flagged = mask_frame(source, policy).flagged
     folder = F.regexp_replace(F.input_file_name(), "/[^/]*$", "") if parts else F.lit("")
+    flagged = mask_frame(source.with_consent(folder.alias("__lethe_folder")), policy).flagged
     rows = (
         flagged.select(
             F.struct(*parts).alias("values") if parts else F.lit(None).alias("values"),
-            folder.alias("folder"),
+            F.col("__lethe_folder").alias("folder"),
             *(F.col(flag).alias(name) for name, flag in _FLAGS.items()),
         )
         .groupBy("values", "folder")
@@ -180,7 +209,7 @@ def _rows_of(spark, source: DataFrame, parts: list[str], due: list[_Part]) -> Da
     return source.join(listed, [source[p].eqNullSafe(listed[f"__a_{p}"]) for p in parts], "left_semi")
 
 
-def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, due, run_id, before_swap) -> dict:
+def _replace_partitions(spark, name, info, source: _Source, policy: Policy, due, run_id, before_swap) -> dict:
     """Stage, count and swap only the partitions that hold rows to mask.
 
     The stage is a table like the original one, so format options, codec and buckets are
@@ -188,7 +217,7 @@ def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, du
     """
     run_id = run_id or uuid.uuid4().hex[:12]
     parts = list(info.partition_columns)
-    masked = mask_frame(_rows_of(spark, source, parts, due), policy, observe=True)
+    masked = mask_frame(source.with_consent(rows=_rows_of(spark, source.rows, parts, due)), policy, observe=True)
     loc = fs.qualify(spark, info.location.rstrip("/"))
     stage_name, stage_dir, backup_dir = stage_names(name, loc, run_id)
     targets = {p.values: fs.existing(spark, p.folder) for p in due}
@@ -197,7 +226,7 @@ def _replace_partitions(spark, name, info, source: DataFrame, policy: Policy, du
         raise RuntimeError(f"{name} has partitions that are not folders of their own within the table's; nothing was changed")
     # Rows of a partition go to the same writer task, so each rewritten partition gets a
     # few files rather than one per input task; adaptive execution splits hot partitions.
-    rows = masked.df.select(*source.columns).hint("rebalance", *parts)
+    rows = masked.df.select(*source.rows.columns).hint("rebalance", *parts)
     try:
         spark.sql(f"CREATE TABLE {quote_name(stage_name)} LIKE {quote_name(name)} LOCATION {sql_string(stage_dir)}")
         insert_overwrite(spark, rows, stage_name, info)

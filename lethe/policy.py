@@ -22,7 +22,10 @@ class PolicyError(ValueError):
 
 @dataclass(frozen=True)
 class ColumnRule:
-    """One personal-data column.
+    """One personal-data column, or a path to fields within it.
+
+    ``address.street`` is a field of a struct, ``interests[]`` each element of a list and
+    ``visits[].place`` a field of each element. A column of that very name comes first.
 
     ``type`` is the declared type. It only matters for a string column declared
     ``date``: such a column holds dates as text and is masked with a random date
@@ -74,10 +77,14 @@ class Policy:
     * ``custom``: user masking functions per type slot, ``Column -> Column`` or
       :class:`lethe.functions.maskers.PythonMasker`.
     * ``consent_column``: when set, rows whose consent is not true are masked too.
-    * ``masked_through``: the ``as_of`` of an earlier run whose output this table is. Rows
-      that had already expired then were masked by that run and are left as they are, so
-      a daily run only rewrites what expired since (and, on a partitioned table, only the
-      partitions holding such rows). Counts still cover every expired row.
+    * ``masked_through`` and ``arrival``: the ``as_of`` of an earlier run whose output this
+      table is, and the column that tells when a row landed. Rows that had expired by then
+      and had landed on an earlier day were masked by that run and are left as they are, so
+      a daily run only rewrites what is due since, late rows with old entry dates included
+      (and, on a partitioned table, only the partitions holding such rows). Counts still
+      cover every expired row.
+    * ``mentions``: free-text columns, each with the columns whose values may be mentioned in
+      it. Where such a text quotes a value of its own row, the quote is crossed out.
     * ``text_engine``: ``native`` runs the letter and digit substitution as Spark
       expressions; ``arrow`` runs it on Arrow batches with NumPy, which is faster on long
       text (same output domain, same reproducibility guarantees).
@@ -96,6 +103,8 @@ class Policy:
     on_unsupported: str = "refuse"
     text_engine: str = "native"
     masked_through: dt.date | None = None
+    arrival: str | None = None
+    mentions: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.text_engine not in ("native", "arrow"):
@@ -108,6 +117,8 @@ class Policy:
             raise PolicyError("as_of must be a datetime.date")
         if self.masked_through is not None and self.masked_through > self.as_of:
             raise PolicyError("masked_through must not be after as_of")
+        if self.masked_through is not None and self.arrival is None:
+            raise PolicyError("masked_through needs the arrival column, or rows that landed late would stay in clear")
         object.__setattr__(self, "columns", tuple(self.columns))
         object.__setattr__(self, "key", tuple(self.key))
 

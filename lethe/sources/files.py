@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,9 +82,14 @@ class FileDataset:
             reader = reader.schema(self.schema)
         found = reader.load(path or self.path)
         if self.format == "json" and self.schema is None:
-            found = reader.schema(_with_special_numbers(found)).load(path or self.path)
+            typed = lambda schema: reader.schema(schema).load(path or self.path)
+            found = typed(_with_special_numbers(found, typed))
         return found
 
+    def inferred(self, spark: SparkSession) -> FileDataset:
+        """The dataset with its schema settled, so that JSON files are only searched for types once."""
+        return replace(self, schema=self.read(spark).schema) if self.format == "json" and self.schema is None else self
+
     def write(self, df: DataFrame, path: str, mode: str = "errorifexists", **extra: str) -> None:
         (
             df.write.format(source_name(self.format))
@@ -95,22 +100,29 @@ class FileDataset:
         )
 
 
-def _with_special_numbers(df: DataFrame) -> T.StructType:
+def _with_special_numbers(df: DataFrame, typed: Callable[[T.StructType], DataFrame]) -> T.StructType:
     """Schema of JSON data in which numbers that JSON can't write count as numbers.
 
     They are written as the texts NaN, Infinity and -Infinity, for which Spark infers a
-    string column even if all its other values are numbers.
+    string column even if all its other values are numbers. Such a column is only read as
+    numbers if that keeps every value: digits in quotes, as in postcodes, are text.
     """
+    changed = lambda names: T.StructType(
+        [T.StructField(f.name, T.DoubleType() if f.name in names else f.dataType, f.nullable) for f in df.schema.fields]
+    )
+    column = lambda name: F.col(f"`{name}`")
     texts = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if not texts:
         return df.schema
-    special = {name: F.col(f"`{name}`").isin("NaN", "Infinity", "-Infinity") for name in texts}
-    number = lambda name: special[name] | F.col(f"`{name}`").try_cast("double").isNotNull()
-    checks = [(F.count_if(special[n]) > 0) & (F.count_if(~number(n)) == 0) for n in texts]
-    numbers = {n for n, is_number in zip(texts, df.agg(*checks).first(), strict=True) if is_number}
-    return T.StructType(
-        [T.StructField(f.name, T.DoubleType() if f.name in numbers else f.dataType, f.nullable) for f in df.schema.fields]
-    )
+    special = [F.count_if(column(name).isin("NaN", "Infinity", "-Infinity")) for name in texts]
+    other = [F.count_if(column(name).try_cast("double").isNull() & column(name).isNotNull()) for name in texts]
+    held = [F.count(column(name)) for name in texts]
+    counts = df.agg(F.array(*special), F.array(*other), F.array(*held)).first()
+    maybe = {name: n for name, some, odd, n in zip(texts, *counts, strict=True) if some and not odd}
+    if not maybe:
+        return df.schema
+    kept = typed(changed(maybe)).agg(*(F.count(column(name)) for name in maybe)).first()
+    return changed({name for (name, n), left in zip(maybe.items(), kept, strict=True) if left == n})
 
 
 def csv_dataset(

@@ -302,7 +302,7 @@ def test_incremental_run_rewrites_only_newly_expired_partitions(spark, lake, dat
     anonymize_table(spark, name, first, raise_errors=True)
     before = {p: fs.data_files(spark, f"{loc}/{p}") for p in fs.list_children(spark, loc) if p.startswith("event_")}
     second = replace(member_activity_policy(as_of=dt.date(2023, 7, 1), with_member_ref=True),
-                     masked_through=dt.date(2023, 6, 1))
+                     masked_through=dt.date(2023, 6, 1), arrival="event_time")
     record = anonymize_table(spark, name, second, raise_errors=True)
     after = {p: fs.data_files(spark, f"{loc}/{p}") for p in fs.list_children(spark, loc) if p.startswith("event_")}
     changed = sorted(p for p in before if before[p] != after[p])

@@ -4,6 +4,7 @@ breaks, delimiters and quotes, repeated rows)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 import pytest
@@ -126,3 +127,20 @@ def test_notifications_are_json_lines_only(spark, workdir):
     lines = [json.loads(x) for f in visible for x in open(os.path.join(path, f), encoding="utf-8")]
     assert lines == [{"datasetId": "ds-1", "timestamp": 1_700_000_000_000, "rowsAnonymized": 5, "duration": 10,
                       "rowsInError": 0}]
+
+
+def test_json_text_that_looks_like_numbers_stays_text(spark, workdir):
+    """Postcodes in quotes next to NaN stay as written; columns of bare numbers and NaN become numbers."""
+    from lethe.plans.file_job import anonymize_files
+    from lethe.policy import ColumnRule, EntryDate, Policy
+
+    path = f"{workdir}/mixed"
+    lines = ['{"zip":"01234","x":1.5,"day":"2024-01-30","ip":"ab"}', '{"zip":"NaN","x":"NaN","day":"2020-01-01","ip":"cd"}', '{"x":"Infinity","ip":"ef"}']
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+    dataset = FileDataset(path, "json")
+    assert dict(dataset.read(spark).dtypes) == {"zip": "string", "x": "double", "day": "string", "ip": "string"}
+    record = anonymize_files(spark, dataset, Policy((ColumnRule("ip"),), EntryDate("day", 90), dt.date(2024, 2, 1)), raise_errors=True)
+    assert record.rows_anonymized == 1
+    after = {row.x: row for row in dataset.read(spark).collect() if row.x == row.x}
+    assert after[1.5].zip == "01234" and after[1.5].ip == "ab" and after[float("inf")].zip is None
+    assert {row.zip for row in dataset.read(spark).collect()} == {"01234", "NaN", None}
