@@ -111,14 +111,17 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
 def mixed_documents(docs: DataFrame, weights: Mapping[str, float] | None = None, stretches: bool = False) -> DataFrame:
     """All rows and columns of ``docs``, in mixed order from file to file and within each.
 
-    With ``stretches``, a column ``mix_stretch`` is added, by which later steps that reorder
-    documents can keep to the mix.
+    With ``stretches``, a last column ``mix_stretch`` is added, by which later steps that
+    reorder documents can keep to the mix. It gets another name if there is one of that name.
     """
+    name = "mix_stretch"
+    while name in docs.columns:
+        name += "_"
     row = F.struct("*").alias("row")
     lengths = docs.select(row).select("row", "row.doc_id", "row.source", F.coalesce(F.length("row.text"), F.lit(0)).alias("mix_chars"))
     order = ["mix_slot", "mix_at", "doc_id"]
     mixed = mixed_order(lengths, weights).repartitionByRange(*order).sortWithinPartitions(*order)
-    return mixed.select("row.*", *["mix_stretch"] * stretches)
+    return mixed.select("row.*", *[F.col("mix_stretch").alias(name)] * stretches)
 
 
 def mixing_schedule(spark: SparkSession, folder: str) -> DataFrame:

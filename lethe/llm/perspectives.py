@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lethe.llm.native import let
 
 START, END = "<|im_start|>", "<|im_end|>"
-#: Turns of one text; a longer dialogue is rendered in parts.
+#: Turns of one text; a longer dialogue is rendered in parts, each for all its participants and with all instructions.
 TURNS = 1024
 #: Speaker whose turns are instructions, not part of the dialogue.
 SYSTEM = "system"
@@ -64,12 +64,24 @@ def perspectives(turns: DataFrame) -> DataFrame:
     speaker = F.coalesce("role", F.lit("unknown"))
     text = F.replace(F.coalesce("text", F.lit("")), F.lit("<|"), F.lit("< |"))
     said = F.struct(F.col("turn").alias("turn"), speaker.alias("speaker"), text.alias("text"))
+    part = F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(0)).alias("part")
+    turns = turns.where("conv_id is not null").select("conv_id", part, said.alias("said"))
+    # What all parts of a long dialogue have in common: its speakers and its instructions.
+    spoken = F.col("said.speaker")
+    long = turns.groupBy("conv_id").agg(
+        F.collect_set("part").alias("parts"),
+        F.collect_set(spoken).alias("speakers"),
+        F.collect_set(F.when(spoken == SYSTEM, F.col("said"))).alias("instructions"),
+    )
+    shared = long.where(F.size("parts") > 1).select("conv_id", F.explode("parts").alias("part"), "instructions", "speakers")
+    own = turns.select("conv_id", "part", F.array("said").alias("said"), F.array(spoken).alias("speakers"))
     dialogues = (
-        turns.where("conv_id is not null")
-        .groupBy("conv_id", F.coalesce(F.floor(F.col("turn") / TURNS), F.lit(0)).alias("part"))
-        .agg(F.sort_array(F.collect_set(said)).alias("turns"))
+        own.union(shared)
+        .select("conv_id", "part", F.explode_outer("said").alias("said"), "speakers")
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(F.collect_set("said")).alias("turns"), F.flatten(F.collect_set("speakers")).alias("speakers"))
     )
-    speakers = F.array_distinct(F.filter(F.transform("turns", lambda t: t["speaker"]), lambda s: s != SYSTEM))
+    speakers = F.array_distinct(F.filter("speakers", lambda s: s != SYSTEM))
     return (
         dialogues.withColumn("speaker", F.explode(speakers))
         .withColumn("rendered", _rendered(F.col("turns"), F.col("speaker")))

@@ -12,7 +12,8 @@ These values are replaced by others of the same format:
 
 The replacement is a keyed permutation (a Feistel network), so equal values get equal
 pseudonyms in every document, different values never get the same one, and only who has the
-key can undo it. Values that only look like a card number, an IBAN or a date, having wrong
+key can undo it. Card, phone and IBAN numbers are permuted without their separators, which
+then return to their places, so the spellings of one number stay linked. Values that only look like a card number, an IBAN or a date, having wrong
 check digits or no such day, stay.
 
 Native expressions only; texts without such values are scanned once and passed on.
@@ -20,10 +21,14 @@ Native expressions only; texts without such values are scanned once and passed o
 
 from __future__ import annotations
 
+import secrets
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lethe.llm.native import let
+from lethe.plans.linked_copies import hidden
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
@@ -82,11 +87,30 @@ STEPS = 64
 FIRST_DAY = "1800-01-01"
 ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 HEX, UPPER_HEX, MIXED_HEX = ("0123456789abcdef",), ("0123456789ABCDEF",), ("0123456789", "abcdef", "ABCDEF")
+#: Characters between the digits of a number, and country codes of one to three digits.
+SEPARATORS = "[ ()./-]"
+COUNTRY = r"^\+(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 #: An even number, after which both halves are back in their places.
 ROUNDS = 8
 
 
-def _digest(key: str, step: Column, value: Column) -> Column:
+def _spelled(value: Column, other: Callable[[Column], Column]) -> Column:
+    """``other`` of a number without separators, with the separators of ``value`` where they were."""
+
+    def add(state: Column, c: Column) -> Column:
+        own = c.rlike(SEPARATORS)
+        text = F.concat(state["text"], F.when(own, c).otherwise(F.substring(state["number"], state["next"], F.lit(1))))
+        return F.struct(text.alias("text"), state["number"].alias("number"), (state["next"] + F.when(own, 0).otherwise(1)).alias("next"))
+
+    return let(
+        let(F.regexp_replace(value, SEPARATORS, ""), other),
+        lambda number: F.aggregate(
+            F.split(value, ""), F.struct(F.lit("").alias("text"), number.alias("number"), F.lit(1).alias("next")), add, lambda s: s["text"]
+        ),
+    )
+
+
+def _digest(key: str | Column, step: Column, value: Column) -> Column:
     return F.sha2(F.concat_ws("\x00", F.lit(key), step.cast("string"), value.cast("string")), 256)
 
 
@@ -101,7 +125,7 @@ def _rounds(left: Column, right: Column, turn) -> Column:
     )
 
 
-def permuted_text(value: Column, key: str, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
+def permuted_text(value: Column, key: str | Column, alphabets: tuple[str, ...] = ALPHABETS) -> Column:
     """Another text of the same length with a character of the same alphabet at each place."""
 
     def turn(half: Column, other: Column, step: Column) -> Column:
@@ -125,7 +149,7 @@ def permuted_text(value: Column, key: str, alphabets: tuple[str, ...] = ALPHABET
     return let(_rounds(left, right, turn), lambda x: F.concat(x["left"], x["right"]))
 
 
-def permuted_number(value: Column, key: str, high: int, low: int) -> Column:
+def permuted_number(value: Column, key: str | Column, high: int, low: int) -> Column:
     """Another number below ``high * low``."""
 
     def turn(half: Column, other: Column, step: Column) -> Column:
@@ -137,10 +161,9 @@ def permuted_number(value: Column, key: str, high: int, low: int) -> Column:
     return let(halves, lambda x: x["left"] * low + x["right"])
 
 
-def _card(value: Column, key: str) -> Column:
+def _card(value: Column, key: str | Column) -> Column:
     """Valid numbers get a valid number; its last digit follows from the others."""
-    digits = lambda x: F.regexp_replace(x, "[ -]", "")
-    valid = lambda x: F.call_function("luhn_check", digits(x))
+    valid = lambda x: F.call_function("luhn_check", x)
     rest = permuted_text(F.substring(value, F.lit(1), F.length(value) - 1), key)
     checked = let(
         rest,
@@ -149,7 +172,7 @@ def _card(value: Column, key: str) -> Column:
     return F.when(valid(value), checked).otherwise(value)
 
 
-def _date(value: Column, key: str) -> Column:
+def _date(value: Column, key: str | Column) -> Column:
     """Another day in the same format, permuted again until its text belongs to that format."""
     first = F.lit(FIRST_DAY).cast("date")
     moved = lambda day: permuted_number(day, key, 189, 773)
@@ -172,7 +195,7 @@ def _date(value: Column, key: str) -> Column:
     return out
 
 
-def _iban(value: Column, key: str) -> Column:
+def _iban(value: Column, key: str | Column) -> Column:
     """Valid numbers get a valid one of the same country; its check digits follow from the rest."""
 
     def rest_of_97(text: Column) -> Column:
@@ -188,7 +211,7 @@ def _iban(value: Column, key: str) -> Column:
     return F.when(rest_of_97(F.concat(number, F.substring(value, 1, 4))) == 1, other).otherwise(value)
 
 
-def _address(value: Column, key: str) -> Column:
+def _address(value: Column, key: str | Column) -> Column:
     number = F.aggregate(F.split(value, r"\."), F.lit(0).cast("long"), lambda sum_, octet: sum_ * 256 + octet.cast("long"))
     octet = lambda x, shift: F.shiftright(x, shift).bitwiseAND(F.lit(255).cast("long")).cast("string")
     return let(
@@ -196,43 +219,50 @@ def _address(value: Column, key: str) -> Column:
     )
 
 
-def pseudonym(value: Column, key: str) -> Column:
+def pseudonym(value: Column, key: str | Column) -> Column:
     """Pseudonym of one value found by ``PERSONAL``."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     name, place = F.substring_index(value, "@", 1), F.concat(F.lit("@"), F.substring_index(value, "@", -1))
-    country = F.regexp_extract(value, r"^\+\d{1,3}?(?=[ (-]|\d{10}$)", 0)
-    trunk = F.regexp_extract(value, r"^\(?0?", 0)
-    behind = lambda head: F.substring(value, F.length(head) + 1, F.length(value))
+
+    def phone(number: Column) -> Column:
+        """Country code or leading zero stay."""
+        head = F.regexp_extract(number, COUNTRY + "|^0?", 0)
+        return F.concat(head, permuted_text(F.substring(number, F.length(head) + 1, F.length(number)), key))
+
     return (
         F.when(F.contains(value, F.lit("@")), F.concat(permuted_text(name, key), place))
-        .when(F.startswith(value, F.lit("+")), F.concat(country, permuted_text(behind(country), key)))
+        .when(F.startswith(value, F.lit("+")), _spelled(value, phone))
         .when(whole(ADDRESS), _address(value, key))
         .when(whole(DATE), _date(value, key))
         .when(whole("[0-9a-f]{40}"), permuted_text(value, key, HEX))
         .when(whole("[0-9A-F]{40}"), permuted_text(value, key, UPPER_HEX))
         .when(whole(SECRET), permuted_text(value, key, MIXED_HEX))
         .when(whole(ACCESS_KEY), F.concat(F.substring(value, 1, 4), permuted_text(F.substring(value, F.lit(5), F.lit(16)), key)))
-        .when(whole(IBAN), _iban(value, key))
-        .when(whole(NATIONAL), F.concat(trunk, permuted_text(behind(trunk), key)))
-        .otherwise(_card(value, key))
+        .when(whole(IBAN), _spelled(value, lambda number: _iban(number, key)))
+        .when(whole(NATIONAL), _spelled(value, phone))
+        .otherwise(_spelled(value, lambda number: _card(number, key)))
     )
 
 
-def with_pseudonyms(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
-    """``docs`` with the personal values in ``text`` replaced; nulls and other columns stay."""
+def with_pseudonyms(docs: DataFrame, key: str | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with the personal values in ``text`` replaced; nulls and other columns stay.
+
+    Without a ``key``, a new secret one is drawn: values are then linked within this result,
+    and nobody can undo or repeat the pseudonyms.
+    """
     whole = F.col(f"row.{text}")
     pieces = F.transform(
         F.split(whole, PERSONAL, -1),
-        lambda gap, i: F.concat(gap, F.coalesce(pseudonym(F.get(F.col("found"), i), key), F.lit(""))),
+        lambda gap, i: F.concat(gap, F.coalesce(pseudonym(F.get(F.col("found"), i), F.col("key")), F.lit(""))),
     )
     return (
-        docs.select(F.struct("*").alias("row"))
+        docs.select(F.struct("*").alias("row"), hidden(docs.sparkSession, key or secrets.token_hex(32)).alias("key"))
         .withColumn("found", F.regexp_extract_all(whole, F.lit(PERSONAL), F.lit(0)))
         .withColumn("text", F.when(F.size("found") > 0, F.array_join(pieces, "")).otherwise(whole))
         .select(*(F.col("text").alias(text) if name == text else F.col("row")[name].alias(name) for name in docs.columns))
     )
 
 
-def pseudonymized_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
-    """The ``documents`` table with pseudonyms in its texts. Use a secret key in production."""
+def pseudonymized_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
+    """The ``documents`` table with pseudonyms in its texts."""
     return with_pseudonyms(spark.read.parquet(f"{folder}/documents.parquet"), key)

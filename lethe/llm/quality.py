@@ -22,13 +22,24 @@ from pyspark.sql import functions as F
 
 from lethe.llm.native import SPACES, let, settled, words_of
 
-#: Frequent function words of English, German, French and Spanish.
-FUNCTION_WORDS = (
-    "the", "of", "and", "to", "in", "is", "that", "it", "for", "was", "with", "be", "are", "on",
-    "der", "die", "das", "und", "ist", "nicht", "den", "von", "zu", "mit", "ein", "eine", "im", "für",
-    "le", "la", "les", "de", "des", "et", "est", "que", "un", "une", "du", "dans", "pour", "qui",
-    "el", "los", "las", "y", "en", "es", "por", "con", "para", "se", "del", "una", "como", "su",
-)
+#: Frequent function words by language.
+LANGUAGES = {
+    "en": "the of and to in is that it for was with be are on",
+    "de": "der die das und ist nicht den von zu mit ein eine im für",
+    "fr": "le la les de des et est que un une du dans pour qui",
+    "es": "el los las y en es por con para se del una como su",
+    "it": "il di che è e un per non una sono del della con si",
+    "pt": "o a os as e do da em um uma que não para com",
+    "nl": "de het een en van is dat in op te niet met voor zijn",
+    "pl": "i w na z się nie do to że jest od po jak przez",
+    "cs": "a v na se je že s z do o to by ve pro",
+    "sv": "och att det i en som är på av för med den till inte",
+    "da": "og at det i en som er på af for med den til ikke",
+    "tr": "ve bir bu da de için ile çok o ne gibi daha olarak ama",
+    "ru": "и в не на что с он как это по но из к за",
+    "uk": "і в не на що з він як це по але та до за",
+}
+FUNCTION_WORDS = sorted({word for words in LANGUAGES.values() for word in words.split()})
 
 
 #: Bits of a packed window that hold its position; the others hold bits of its hash.
@@ -97,14 +108,17 @@ def _share(part: str, whole: str) -> Column:
 
 
 def _rules() -> dict[str, tuple[Column, Column]]:
-    """Each rule's condition for a good and for a bad vote; it abstains where neither holds."""
+    """Each rule's condition for a good and for a bad vote; it abstains where neither holds.
+
+    A text without function words is only suspicious in a language whose words are known.
+    """
     word_length, symbols = _share("word_chars", "n_words"), _share("n_symbols", "n_words")
     copies, repeats = _share("n_dup_lines", "n_lines"), _share("n_repeat_words", "n_words")
     function_words = _share("n_function_words", "n_words")
     capitals, shouts = _share("n_capitals", "word_chars"), _share("n_shouts", "n_words")
     never = F.lit(False)
     return {
-        "function_words": (function_words > 0.1, function_words < 0.03),
+        "function_words": (function_words > 0.1, (function_words < 0.03) & F.col("known")),
         "word_length": (never, ~word_length.between(2, 15)),
         "symbols": (never, symbols > 0.1),
         "line_copies": (never, (copies > 0.3) & (F.col("n_dup_lines") > 2)),
@@ -117,21 +131,23 @@ def _rules() -> dict[str, tuple[Column, Column]]:
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
     """Columns ``row`` (all columns of ``docs``), the measures, and ``votes``.
 
-    ``votes`` has 1, -1 or 0 for each rule. A text without words gets no vote; it fails
+    ``votes`` has 1, -1 or 0 for each rule. A column ``lang`` tells the language, if there is one. A text without words gets no vote; it fails
     the minimum length anyway.
     """
-    texts = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    language = F.lower(F.substring(F.col("lang").cast("string"), 1, 2)) if "lang" in docs.columns else F.lit("")
+    known = F.coalesce((language == "") | language.isin(*LANGUAGES), F.lit(True))
+    texts = docs.select(F.struct("*").alias("row"), known.alias("known"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     # Columns of their own, not one nested expression: each array is then computed once.
     words = texts.withColumn("words", words_of(F.col("text"))).withColumn(
         "lines", F.filter(F.split("text", "\n"), lambda line: F.trim(line, F.lit(SPACES)) != "")
     )
-    measured = _with_window_order(words).select("row", *(count.alias(name) for name, count in _measures().items()))
+    measured = _with_window_order(words).select("row", "known", *(count.alias(name) for name, count in _measures().items()))
     some = F.col("n_words") > 0
     votes = [
         F.when(some & good, 1).when(some & bad, -1).otherwise(0).cast("tinyint").alias(name)
         for name, (good, bad) in _rules().items()
     ]
-    return measured.withColumn("votes", F.struct(*votes))
+    return measured.withColumn("votes", F.struct(*votes)).drop("known")
 
 
 @dataclass(frozen=True)
@@ -201,7 +217,7 @@ def document_quality(docs: DataFrame) -> DataFrame:
 
     Repeated rows, also of one id, are judged each by itself; ids may be null.
     """
-    measured = with_measures(docs.select("doc_id", "text")).withColumn("row", F.struct("row.doc_id"))
+    measured = with_measures(docs.select("doc_id", "text", *(name for name in docs.columns if name == "lang"))).withColumn("row", F.struct("row.doc_id"))
     return with_quality(settled(measured)).select(
         "row.doc_id",
         "n_words",

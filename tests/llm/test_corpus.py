@@ -166,6 +166,26 @@ def test_quality_separates_labelled_texts(spark, data_dir):
     assert sum(r.kept == bool(r.quality) for r in rows) >= 0.98 * len(rows)
 
 
+def test_clean_texts_in_other_languages_are_kept(spark, lake):
+    """Plain prose made up for the test, in a language with a word list and in one without."""
+    polish = (
+        "Wczoraj wieczorem poszliśmy na długi spacer nad rzekę, żeby zobaczyć zachód słońca. W parku było wiele osób i nie "
+        "mogliśmy znaleźć wolnej ławki. Po drodze spotkaliśmy sąsiada, który opowiadał, że jego córka zaczyna w tym roku "
+        "studia na uniwersytecie w Krakowie. To jest dla niego wielka radość, ale też trochę się martwi, jak ona poradzi "
+        "sobie z dala od domu. Wróciliśmy późno i od razu zrobiliśmy herbatę z miodem."
+    )
+    finnish = (
+        "Eilen illalla kävelimme pitkän matkan joen rannalle katsomaan auringonlaskua. Puistossa oli paljon ihmisiä, eikä "
+        "vapaata penkkiä löytynyt mistään. Matkalla tapasimme naapurin, joka kertoi tyttärensä aloittavan opinnot Turun "
+        "yliopistossa tänä syksynä. Hän iloitsee siitä suuresti, mutta pohtii samalla, miten tytär pärjää kaukana kotoa. "
+        "Palasimme myöhään ja keitimme heti teetä hunajan kera. Huomenna menemme torille ostamaan marjoja, leipää, juustoa "
+        "ja tuoretta kalaa, koska vanhat ystävämme saapuvat meille illalliselle."
+    )
+    rows = spark.createDataFrame([(-1, polish, None), (-2, finnish, "fi")], "doc_id long, text string, lang string")
+    docs = spark.read.parquet(f"{lake}/documents.parquet").select("doc_id", "text", "lang").union(rows)
+    assert {row.doc_id: row.kept for row in quality.document_quality(docs).where("doc_id < 0").collect()} == {-1: True, -2: True}
+
+
 def test_pseudonyms(spark, docs):
     # Made-up personal values; the first card number has a valid check digit, the second not.
     text = "4111 1111 1111 1111, 4111111111111112, a.b1@mail.example, +1 (212) 555-0100, 10.1.2.3, 1999-02-28, 1999-02-30"
@@ -206,6 +226,30 @@ def test_pseudonyms_of_further_formats(spark):
         assert int("".join(str(int(c, 36)) for c in plain[4:] + plain[:4])) % 97 == 1
 
 
+def test_spellings_of_a_number_stay_linked(spark):
+    # Made-up numbers; the IBAN is the registry's example.
+    same = [
+        ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111"],
+        ["DE89 3704 0044 0532 0130 00", "DE89370400440532013000"],
+        ["+49 301 234567", "+49 (301) 23 45 67", "+49-301-234567"],
+        ["(212) 555-0100", "212-555-0100", "212.555.0100"],
+    ]
+    rows = spark.createDataFrame([(i, text) for i, own in enumerate(same) for text in own], "id int, text string")
+    plain: dict[int, set[str]] = {}
+    for row, (_, before) in zip(pseudonyms.with_pseudonyms(rows, "key").collect(), rows.collect(), strict=True):
+        separators = lambda x: re.sub("[0-9A-Z]", "#", x)
+        assert separators(row.text) == separators(before) and row.text != before
+        plain.setdefault(row.id, set()).add(re.sub("[ ().-]", "", row.text))
+    assert all(len(x) == 1 for x in plain.values())
+
+
+def test_the_key_is_secret(spark):
+    """It stands in no plan, and without one each result has its own."""
+    rows = spark.createDataFrame([("a.b1@mail.example",)], "text string")
+    assert "my secret" not in pseudonyms.with_pseudonyms(rows, "my secret")._jdf.queryExecution().toString()
+    assert len({pseudonyms.with_pseudonyms(rows).first().text for _ in range(3)}) > 1
+
+
 def test_dates_get_different_pseudonyms(spark):
     days = spark.range(1000).selectExpr("date_add(date'1990-01-01', int(id)) as day")
     texts = days.selectExpr("explode(array('dd/MM/yyyy', 'MM/dd/yyyy', 'd/M/yyyy', 'M/d/yyyy')) as form", "day")
@@ -327,6 +371,19 @@ def test_perspectives(spark):
     assert all(r.text.count("assistant") == 1 for r in found)
 
 
+def test_long_dialogues_keep_speakers_and_instructions(spark):
+    """A made-up dialogue of 3,000 turns; one speaker comes late, and instructions come first and late."""
+    turns = [(1, i, "system" if i in (0, 2500) else "cat" if i == 2900 else "ann" if i % 2 else "bob", f"t{i}") for i in range(3000)]
+    rows = spark.createDataFrame([*turns, (2, 0, "ann", "Hi")], "conv_id long, turn long, role string, text string")
+    found = perspectives.perspectives(rows).collect()
+    assert {(r.conv_id, r.part, r.speaker) for r in found} == {(1, part, who) for part in range(3) for who in ("ann", "bob", "cat")} | {(2, 0, "ann")}
+    for row in found[:-1]:
+        if row.conv_id == 1:
+            said = {t for _, i, who, t in turns if i // 1024 == row.part or who == "system"}
+            assert set(re.findall(r"\n(t\d+)<", row.text)) == said
+            assert [row.text[s.start : s.end - 10] for s in row.learn] == [t for _, i, who, t in turns if i // 1024 == row.part and who == row.speaker]
+
+
 def test_audit_finds_exactly_the_damage(spark):
     pages = spark.createDataFrame([(i, f"http://x/{i}", "y" * (i * 37 % 5000)) for i in range(5000)], "page_id long, url string, html string")
     leaves = fixity.record_digests(fixity.archive_records(pages))
