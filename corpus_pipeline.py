@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lethe.llm import jaccard, mixing, packing, pseudonyms, quality
 from lethe.llm.native import shared_folder
+from lethe.sources.fs import delete_tree
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,8 +29,11 @@ def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The same documents with pseudonyms for personal values; set the key to a secret in production."""
-    return pseudonyms.with_pseudonyms(docs, key=os.environ.get("PSEUDONYM_KEY", "corpus"))
+    """The same documents with pseudonyms for personal values.
+
+    ``PSEUDONYM_KEY`` keeps them the same from run to run; without it, each run has its own secret.
+    """
+    return pseudonyms.with_pseudonyms(docs, key=os.environ.get("PSEUDONYM_KEY"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,7 +44,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Which tokens of which document fill which training sequence; stretches keep their mix of sources."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.packed_sequences(docs, path, stretch="mix_stretch")
+    return packing.packed_sequences(docs, path, stretch=docs.columns[-1])
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
@@ -53,10 +57,16 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over ``documents``; the result is the last one's."""
+    """All stages over ``documents``; the result is the last one's.
+
+    What a stage has written is deleted once the next one is complete, as it may hold
+    personal values in clear.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
+        if number:
+            delete_tree(spark, f"{folder}/{number - 1}")
     return docs
