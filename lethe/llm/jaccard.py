@@ -412,10 +412,14 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 80) -> DataFrame:
     for row in texts.mapInArrow(_counts, "counter long, count long").groupBy("counter").agg(F.sum("count")).toLocalIterator():
         frequency[row[0]] = row[1]
     rare = texts.mapInArrow(_rare_shingles(context.broadcast(np.minimum(frequency, most).astype(np.uint16)), percent), "shingle long, key long, piece long")
+    # Near copies share many shingles; those that the same pieces share need only one comparison.
     same = Window.partitionBy("shingle")
-    shared = rare.withColumn("others", F.min("key").over(same) != F.max("key").over(same)).where("others")
+    summed = F.sum(F.xxhash64("piece").bitwiseAND(F.lit((1 << 32) - 1))).over(same)
+    holders = F.xxhash64(summed, F.min("piece").over(same), F.max("piece").over(same))
+    others = F.min("key").over(same) != F.max("key").over(same)
+    shared = rare.select("key", "piece", holders.alias("holders"), others.alias("others")).where("others")
     sketches = sets.where("n > 0").select(F.inline("pieces")).groupBy("piece").agg(F.min("n").alias("n"), F.min("sketch").alias("sketch"))
-    met = shared.select("shingle", "key", "piece").distinct().join(sketches, "piece").drop("piece")
+    met = shared.select(F.col("holders").alias("shingle"), "key", "piece").distinct().join(sketches, "piece").drop("piece")
     met = met.repartition("shingle").sortWithinPartitions("shingle", "key")
     families = connected_components(met.mapInArrow(_families(percent), "a long, b long"))
     families = families.withColumnRenamed("node", "key").withColumnRenamed("component", "family")
