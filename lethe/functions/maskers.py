@@ -171,11 +171,12 @@ def random_decimal(c: Column, ctx: MaskContext) -> Masked:
     dtype = ctx.dtype
     if not isinstance(dtype, T.DecimalType):
         raise PolicyError("random_decimal applies to decimal columns")
-    digits = min(dtype.scale, 18)
-    if digits == 0 or dtype.precision - dtype.scale < 0:
+    if dtype.scale == 0:
         return Masked(F.when(c.isNotNull(), F.lit(0).cast(dtype)))
-    r = ctx.draws.uniform(10**digits, ctx.column)
-    text = F.concat(F.lit("0."), F.lpad(r.cast("string"), digits, "0"))
+    # A draw gives at most 15 digits evenly.
+    sizes = [min(15, dtype.scale - done) for done in range(0, dtype.scale, 15)]
+    drawn = [ctx.draws.uniform(10**n, ctx.column, lane) for lane, n in enumerate(sizes)]
+    text = F.concat(F.lit("0."), *(F.lpad(r.cast("string"), n, "0") for r, n in zip(drawn, sizes, strict=True)))
     return Masked(F.when(c.isNotNull(), text.cast(dtype)))
 
 

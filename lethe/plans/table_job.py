@@ -8,7 +8,8 @@ properties and partitioning kept) and purges the old files. It then returns, and
 optionally appends, one audit record.
 
 For a partitioned table only the partitions holding rows to mask are staged and
-swapped; the files of every other partition are left untouched.
+swapped; the files of every other partition are left untouched. The same goes for the
+single files of an unpartitioned Parquet or ORC table.
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from lethe.plans.audit import RunRecord, append_audit, safe_error
 from lethe.policy import Policy, PolicyError
 from lethe.sources import fs
 from lethe.sources.tables import (
+    TableInfo,
     check_table_name,
     insert_overwrite,
     quote_name,
@@ -112,7 +114,7 @@ def anonymize_table(
         masked = mask_frame(source.with_consent(), policy, observe=True)
         _check_partitions(policy, info.partition_columns)
         ensure_no_failures(masked, policy)
-        found = _find_due(source, policy, info.partition_columns)
+        found = _find_due(source, policy, info.partition_columns, by_file=_has_own_files(spark, info))
         metrics = {
             "rows_total": sum(p.rows for p in found),
             "rows_expired": sum(p.expired for p in found),
@@ -121,6 +123,8 @@ def anonymize_table(
         due = [p for p in found if p.due]
         if due and info.partition_columns:
             metrics |= _replace_partitions(spark, name, info, source, policy, due, run_id, before_swap)
+        elif due and len(due) < len(found):
+            metrics |= _replace_files(spark, name, info, source, policy, due, run_id, before_swap)
         elif due:
             replace_table_rows(
                 spark, name, masked.df, expected=metrics["rows_total"], run_id=run_id, before_swap=before_swap, info=info
@@ -160,31 +164,38 @@ _CONSENT = "__lethe_consent"
 
 
 class _Part(NamedTuple):
-    """Rows of one folder of a table: of a partition, or of the whole table."""
+    """Rows of one folder or file of a table: of a partition, of a file, or of the whole table."""
 
     values: tuple
-    folder: str
+    place: str
     rows: int
     due: int
     expired: int
     undated: int
 
 
-def _find_due(source: _Source, policy: Policy, parts: tuple[str, ...]) -> list[_Part]:
-    """Count rows, and rows to mask, in each partition, reading only the columns that decide it.
+def _has_own_files(spark: SparkSession, info: TableInfo) -> bool:
+    """Whether files of the table can be replaced one by one, each by one file of the same rows."""
+    split = int(spark.conf.get("spark.sql.files.maxRecordsPerFile")) > 0
+    return info.provider.lower() in ("parquet", "orc") and not (info.partition_columns or info.bucketed or split)
 
-    The folders are those the rows were read from, so they are right for partitions with
-    any kind of name. There are as many results as the catalog has partitions.
+
+def _find_due(source: _Source, policy: Policy, parts: tuple[str, ...], by_file: bool) -> list[_Part]:
+    """Count rows, and rows to mask, in each partition or file, reading only the columns that decide it.
+
+    The folders and files are those the rows were read from, so they are right for partitions
+    with any kind of name. There are as many results as the catalog has partitions, or the table files.
     """
-    folder = F.regexp_replace(F.input_file_name(), "/[^/]*$", "") if parts else F.lit("")
-    flagged = mask_frame(source.with_consent(folder.alias("__lethe_folder")), policy).flagged
+    file = F.col("_metadata.file_path") if by_file else F.lit("")
+    place = F.regexp_replace(F.input_file_name(), "/[^/]*$", "") if parts else file
+    flagged = mask_frame(source.with_consent(place.alias("__lethe_place")), policy).flagged
     rows = (
         flagged.select(
             F.struct(*parts).alias("values") if parts else F.lit(None).alias("values"),
-            F.col("__lethe_folder").alias("folder"),
+            F.col("__lethe_place").alias("place"),
             *(F.col(flag).alias(name) for name, flag in _FLAGS.items()),
         )
-        .groupBy("values", "folder")
+        .groupBy("values", "place")
         .agg(F.count("*").alias("rows"), *(F.count_if(name).alias(name) for name in _FLAGS))
     )
     return [_Part(tuple(row["values"] or ()), *row[1:]) for row in rows.collect()]
@@ -212,29 +223,68 @@ def _rows_of(spark, source: DataFrame, parts: list[str], due: list[_Part]) -> Da
 def _replace_partitions(spark, name, info, source: _Source, policy: Policy, due, run_id, before_swap) -> dict:
     """Stage, count and swap only the partitions that hold rows to mask.
 
-    The stage is a table like the original one, so format options, codec and buckets are
-    kept. Each staged partition then takes the place of the folder its rows came from.
+    Each staged partition takes the place of the folder its rows came from.
     """
-    run_id = run_id or uuid.uuid4().hex[:12]
     parts = list(info.partition_columns)
     masked = mask_frame(source.with_consent(rows=_rows_of(spark, source.rows, parts, due)), policy, observe=True)
     loc = fs.qualify(spark, info.location.rstrip("/"))
-    stage_name, stage_dir, backup_dir = stage_names(name, loc, run_id)
-    targets = {p.values: fs.existing(spark, p.folder) for p in due}
+    targets = {p.values: fs.existing(spark, p.place) for p in due}
     outside = [folder for folder in targets.values() if not fs.inside(folder, loc)]
     if outside or len(targets) < len(due):
         raise RuntimeError(f"{name} has partitions that are not folders of their own within the table's; nothing was changed")
+
+    def moves(stage: DataFrame) -> list[tuple[str, str]]:
+        staged = _folders(stage, parts)
+        count, expected = sum(n for _, n in staged.values()), sum(p.rows for p in due)
+        if count != expected or staged.keys() != targets.keys():
+            raise RuntimeError(f"staged partitions hold {count} rows, expected {expected}; {name} was not replaced")
+        return [(fs.existing(spark, folder), targets[values]) for values, (folder, _) in staged.items()]
+
     # Rows of a partition go to the same writer task, so each rewritten partition gets a
     # few files rather than one per input task; adaptive execution splits hot partitions.
     rows = masked.df.select(*source.rows.columns).hint("rebalance", *parts)
+    _swap_staged(spark, name, info, loc, rows, moves, run_id, before_swap)
+    return {k: v for k, v in masked.metrics().items() if k in ("cells_in_error", "rows_undated_masked")}
+
+
+def _replace_files(spark, name, info, source: _Source, policy: Policy, due, run_id, before_swap) -> dict:
+    """Stage, count and swap only the files that hold rows to mask.
+
+    One task writes the rows of each file, and the new file gets the old one's name. So
+    after a stop at any point, each file is either there or in the backup under its name.
+    """
+    numbers = {p.place: number for number, p in enumerate(due)}
+    listed = spark.createDataFrame(list(numbers.items()), "__lethe_file string, __lethe_number int")
+    file = F.col("_metadata.file_path")
+    rows = source.rows.where(file.isin(list(numbers))).select("*", file.alias("__lethe_file"))
+    rows = rows.join(F.broadcast(listed), "__lethe_file").drop("__lethe_file")
+    masked = mask_frame(source.with_consent(rows=rows), policy, observe=True)
+    loc = fs.qualify(spark, info.location.rstrip("/"))
+
+    def moves(stage: DataFrame) -> list[tuple[str, str]]:
+        number = F.regexp_extract(file, r"/part-(\d+)-[^/]*$", 1).cast("int")
+        staged = stage.select(file.alias("file"), number.alias("number")).groupBy("file", "number").count().collect()
+        if sorted((row["number"], row["count"]) for row in staged) != [(number, p.rows) for number, p in enumerate(due)]:
+            raise RuntimeError(f"staged files don't hold the rows of the files they replace; {name} was not replaced")
+        return [(fs.existing(spark, row["file"]), fs.existing(spark, due[row["number"]].place)) for row in staged]
+
+    rows = masked.df.repartitionById(len(due), "__lethe_number").select(*source.rows.columns)
+    _swap_staged(spark, name, info, loc, rows, moves, run_id, before_swap)
+    return {k: v for k, v in masked.metrics().items() if k in ("cells_in_error", "rows_undated_masked")}
+
+
+def _swap_staged(spark, name, info, loc: str, rows: DataFrame, moves, run_id, before_swap) -> None:
+    """Write ``rows`` to a stage and swap what ``moves`` lists of it into the table.
+
+    The stage is a table like the original one, so format options, codec and buckets are
+    kept. ``moves`` checks the stage and returns pairs of a staged path and the one it replaces.
+    """
+    stage_name, stage_dir, backup_dir = stage_names(name, loc, run_id or uuid.uuid4().hex[:12])
     try:
         spark.sql(f"CREATE TABLE {quote_name(stage_name)} LIKE {quote_name(name)} LOCATION {sql_string(stage_dir)}")
         insert_overwrite(spark, rows, stage_name, info)
         spark.catalog.refreshTable(stage_name)
-        staged = _folders(spark.table(stage_name), parts)
-        count, expected = sum(n for _, n in staged.values()), sum(p.rows for p in due)
-        if count != expected or staged.keys() != targets.keys():
-            raise RuntimeError(f"staged partitions hold {count} rows, expected {expected}; {name} was not replaced")
+        pairs = moves(spark.table(stage_name))
         if before_swap is not None:
             before_swap(stage_name)
         spark.sql(f"DROP TABLE {quote_name(stage_name)}")
@@ -242,11 +292,9 @@ def _replace_partitions(spark, name, info, source: _Source, policy: Policy, due,
         spark.sql(f"DROP TABLE IF EXISTS {quote_name(stage_name)}")
         fs.delete_tree(spark, stage_dir)
         raise
-    moves = [(fs.existing(spark, folder), targets[values]) for values, (folder, _) in staged.items()]
-    _swap_folders(spark, moves, loc, backup_dir)
+    _swap_paths(spark, pairs, loc, backup_dir)
     fs.delete_tree(spark, stage_dir)
     spark.catalog.refreshTable(name)
-    return {k: v for k, v in masked.metrics().items() if k in ("cells_in_error", "rows_undated_masked")}
 
 
 def _folders(table: DataFrame, parts: list[str]) -> dict[tuple, tuple[str, int]]:
@@ -256,8 +304,8 @@ def _folders(table: DataFrame, parts: list[str]) -> dict[tuple, tuple[str, int]]
     return {tuple(row["values"]): (row["folder"], row["count"]) for row in rows}
 
 
-def _swap_folders(spark, moves: list[tuple[str, str]], loc: str, backup_dir: str, threads: int = 16) -> None:
-    """Move each old partition folder into the backup and the staged one into its place.
+def _swap_paths(spark, moves: list[tuple[str, str]], loc: str, backup_dir: str, threads: int = 16) -> None:
+    """Move each old folder or file into the backup and the staged one into its place.
 
     The backup has the same folders as the table, so that ``recover_table`` can put back
     what a stopped run left there. Renames run on a small thread pool because on object

@@ -63,6 +63,8 @@ class FileDataset:
     options: Mapping[str, str] = field(default_factory=dict)
     schema: T.StructType | None = None
     merge_schema: bool = False
+    #: Options in which reading differs from writing.
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
     def all_options(self) -> dict[str, str]:
         """Options for both reader and writer. Text formats keep timestamps to the
@@ -75,7 +77,7 @@ class FileDataset:
         return opts
 
     def read(self, spark: SparkSession, path: str | None = None) -> DataFrame:
-        reader = spark.read.format(source_name(self.format)).options(**self.all_options())
+        reader = spark.read.format(source_name(self.format)).options(**self.all_options() | dict(self.read_options))
         if self.format == "parquet" and self.merge_schema:
             reader = reader.option("mergeSchema", "true")
         if self.schema is not None:
@@ -131,13 +133,15 @@ def csv_dataset(
     quote: str = '"',
     escape: str = "\\",
     header: bool = True,
-    null_value: str = "\\N",
+    null_value: str | None = None,
 ) -> FileDataset:
     """A CSV dataset whose rows survive a rewrite unchanged.
 
     Values holding the delimiter, quotes or line breaks are quoted and records may span
-    lines; blanks around values are kept; NULL is written as ``null_value`` and an empty
-    string as ``""``, so the two stay apart (Spark's default writes both as nothing).
+    lines; blanks around values are kept. NULL is written as nothing and an empty string as
+    ``""``, so the two stay apart and every text is read as it is. Files that have a text for
+    NULL need it as ``null_value``; so do those with a single column, whose empty lines
+    would not count as rows.
     """
     options = {
         "sep": delimiter,
@@ -147,10 +151,13 @@ def csv_dataset(
         "multiLine": "true",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
-        "nullValue": null_value,
+        "nullValue": null_value or "",
         "mode": "FAILFAST",
     }
-    return FileDataset(path, "csv", options)
+    # Readers take empty strings for NULL if that is written as nothing, unless they are told of
+    # another text for it. This one is new each time, so no value equals it.
+    reading = {} if null_value else {"nullValue": f"null-{uuid.uuid4().hex}"}
+    return FileDataset(path, "csv", options, read_options=reading)
 
 
 def write_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "errorifexists") -> None:

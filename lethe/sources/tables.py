@@ -76,6 +76,7 @@ class TableInfo:
     partition_columns: tuple[str, ...]
     properties: dict = field(default_factory=dict)
     serde: str | None = None
+    bucketed: bool = False
 
 
 def table_info(spark: SparkSession, name: str) -> TableInfo:
@@ -104,6 +105,7 @@ def table_info(spark: SparkSession, name: str) -> TableInfo:
         partition_columns=parts,
         properties=props,
         serde=info.get("Serde Library"),
+        bucketed="Num Buckets" in info,
     )
 
 
@@ -192,21 +194,26 @@ def _create_csv_text_table(spark: SparkSession, name: str, schema: T.StructType,
                            location: str | None) -> None:
     """Without Hive support, a delimited text table is a CSV data-source table with the same
     field delimiter and escape; values holding delimiters or line breaks are quoted, so rows
-    never split, and NULL is kept apart from the empty string."""
+    never split. NULL is written as a mark drawn for the table, which no value can be taken
+    for. The other delimiters and the row format class are recorded as table properties."""
     options = {
         "sep": fmt.field,
         "escape": fmt.escape,
         "quote": '"',
         "lineSep": fmt.line,
         "multiLine": "true",
-        "nullValue": "\\N",
+        "nullValue": f"null-{uuid.uuid4().hex[:12]}",
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
         "header": "false",
     }
-    opts = ", ".join(f"{sql_string(k)} {sql_string(v)}" for k, v in options.items())
+    recorded = {"collection.delim": fmt.collection, "mapkey.delim": fmt.map_key, "serialization.lib": fmt.serde}
+    listed = lambda values: ", ".join(f"{sql_string(k)} = {sql_string(v)}" for k, v in values.items())
     loc = f" LOCATION {sql_string(location)}" if location else ""
-    spark.sql(f"CREATE TABLE {quote_name(name)} ({_columns_ddl(schema)}) USING csv OPTIONS ({opts}){loc}")
+    spark.sql(
+        f"CREATE TABLE {quote_name(name)} ({_columns_ddl(schema)}) USING csv OPTIONS ({listed(options)}){loc} "
+        f"TBLPROPERTIES ({listed(recorded)})"
+    )
 
 
 def create_hive_table(spark: SparkSession, name: str, schema: T.StructType, stored_as: str,

@@ -4,6 +4,7 @@ after an interrupted swap, text tables that keep awkward rows intact, and sweeps
 from __future__ import annotations
 
 import datetime as dt
+import os
 import uuid
 from dataclasses import replace
 
@@ -23,6 +24,7 @@ from lethe.sources.files import FileDataset, SwapRefused, csv_dataset, replace_f
 from lethe.sources.tables import (
     TableSwapRefused,
     TextFormat,
+    _create_csv_text_table,
     create_text_table,
     replace_table_rows,
     save_as_table,
@@ -117,13 +119,14 @@ def test_text_table_keeps_awkward_rows(spark, database):
         (3, float("inf"), "crlf\r\nend", 8, "2030-01-01 00:00:00.000", "email"),
         (4, -1.0, "", 9, None, ""),
         (5, 0.0, None, 10, "bad", "phone"),
+        (6, 0.0, "\\N", 11, None, "\\N"),
     ]
     df = spark.createDataFrame(rows, "log_id bigint, time double, comment string, user_id bigint, date string, "
                                      "channel string")
     create_text_table(spark, name, df.schema, TextFormat())
     df.write.insertInto(name)
     back = spark.table(name)
-    assert back.count() == 5
+    assert back.count() == len(rows)
     assert sorted(map(repr, back.collect())) == sorted(map(repr, df.collect()))
     record = anonymize_table(spark, name, ticket_log_policy(), raise_errors=True)
     assert record.rows_anonymized == 2
@@ -330,3 +333,67 @@ def test_parallel_sweep_matches_sequential(spark, data_dir, database):
         out = anonymize_many(spark, worklist, AS_OF, parallelism=parallelism)
         outcomes.append({r.dataset_id: (r.status, r.rows_anonymized, r.rows_undated) for r in out.collect()})
     assert outcomes[0] == outcomes[1]
+
+
+def _files(spark, name: str) -> dict[str, int]:
+    """Time of the last change of each data file of a table."""
+    folder = table_info(spark, name).location.removeprefix("file:")
+    return {f: os.stat(f"{folder}/{f}").st_mtime_ns for f in os.listdir(folder) if f.startswith("part-")}
+
+
+@pytest.mark.parametrize("fmt", ["parquet", "orc"])
+def test_only_files_with_due_rows_are_replaced(spark, lake, database, fmt):
+    name = _name(database, f"by_file_{fmt}")
+    # Sorted by entry date, some of the files hold no expired rows.
+    records = _records(spark, lake).dropDuplicates(["record_id"]).repartitionByRange(24, F.col("creation_date").desc_nulls_first())
+    save_as_table(records, name, fmt, options={"compression": "zstd"})
+    source = spark.table(name).checkpoint()
+    expired = F.max(F.coalesce(F.col("creation_date") <= AS_OF - dt.timedelta(days=365), F.lit(False)))
+    paths = spark.table(name).groupBy(F.col("_metadata.file_name").alias("file")).agg(expired.alias("due")).collect()
+    due = {row["file"] for row in paths if row["due"]}
+    before = _files(spark, name)
+    assert 0 < len(due) < len(before)
+    record = anonymize_table(spark, name, member_records_policy(), raise_errors=True)
+    after = _files(spark, name)
+    assert after.keys() == before.keys()
+    assert {file for file in after if after[file] != before[file]} == due
+    assert record.rows_anonymized == source.where(F.col("creation_date") <= AS_OF - dt.timedelta(days=365)).count()
+    assert_verified(verify_anonymized(source, spark.table(name), member_records_policy(), ["record_id"]))
+    location = table_info(spark, name).location
+    assert not [s for s in fs.list_children(spark, fs.parent(location)) if "__lethe_" in s and fs.basename(location) in s]
+
+
+def test_recovery_after_stop_between_files(spark, lake, database):
+    name = _name(database, "by_file")
+    source = _records(spark, lake)
+    save_as_table(source.repartition(4), name)
+    location = table_info(spark, name).location.rstrip("/")
+    file = sorted(_files(spark, name))[1]
+    backup = f"{location}__lethe_backup_stopped"
+    fs.mkdirs(spark, backup)
+    fs.rename(spark, f"{location}/{file}", f"{backup}/{file}")
+    _, record = recover_and_anonymize(spark, name, member_records_policy(), raise_errors=True)
+    assert record.status == "ok" and spark.table(name).count() == source.count()
+    assert not fs.exists(spark, backup)
+
+
+def test_csv_keeps_texts_that_stand_for_null_elsewhere(spark, workdir):
+    rows = [("1", "\\N"), ("2", None), ("3", ""), ("4", "null"), (None, None), ("5", "NULL, or \\N")]
+    source = spark.createDataFrame(rows, "id string, note string")
+    ds = csv_dataset(f"{workdir}/texts")
+    ds.write(source, ds.path)
+    assert _same_multiset(ds.read(spark), source)
+    marked = csv_dataset(f"{workdir}/marked", null_value="-")
+    marked.write(source, marked.path)
+    assert _same_multiset(marked.read(spark), source)
+
+
+def test_text_table_without_hive_formats_records_its_settings(spark, database):
+    name = _name(database, "plain_text")
+    source = spark.createDataFrame([(1, "\\N"), (2, None), (3, "")], "id int, note string")
+    _create_csv_text_table(spark, name, source.schema, TextFormat(collection=";", map_key="="), None)
+    source.write.insertInto(name)
+    assert _same_multiset(spark.table(name), source)
+    properties = table_info(spark, name).properties
+    assert (properties["collection.delim"], properties["mapkey.delim"]) == (";", "=")
+    assert properties["serialization.lib"] == TextFormat().serde

@@ -286,3 +286,16 @@ def test_undated_rows_are_counted_apart(spark):
     assert all(out[k] != v for k, v in ((1, "a1"), (2, "b2"), (3, "c3")))
     metrics = m.metrics()
     assert metrics["rows_expired"] == 1 and metrics["rows_undated"] == 2 and metrics["rows_undated_masked"] == 2
+
+
+def test_decimals_of_any_scale_use_all_their_digits(spark):
+    kinds = ["decimal(38,30)", "decimal(38,38)", "decimal(20,16)", "decimal(5,0)"]
+    df = spark.range(200).select(F.lit(dt.date(2000, 1, 1)).alias("d"), *(F.lit("0").cast(k).alias(f"c{i}") for i, k in enumerate(kinds)))
+    policy = Policy(tuple(ColumnRule(f"c{i}") for i in range(4)), EntryDate("d", 1), AS_OF, seed=5)
+    out = mask_frame(df, policy).df
+    assert [out.schema[f"c{i}"].dataType.simpleString() for i in range(4)] == kinds
+    rows = out.collect()
+    for i in range(3):
+        assert all(0 <= r[f"c{i}"] < 1 for r in rows)
+        assert {r[f"c{i}"].as_tuple().digits[-1] for r in rows} == set(range(10))
+    assert {r.c3 for r in rows} == {Decimal(0)}
