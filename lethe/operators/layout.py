@@ -6,13 +6,14 @@
 * :func:`sort_by_scan_order` writes rows back in the order they were read: a range
   partitioning on that id followed by a sort within partitions (one shuffle, only
   when asked for).
+* :func:`with_position` numbers the rows of files as they are stored, without moving them.
 * :func:`with_file_count` sets the number of output files: a coalesce when it only
   lowers the partition count (no shuffle), otherwise a round-robin repartition.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SOURCE_FILE = "source_file"
@@ -39,6 +40,22 @@ def sort_by_scan_order(df: DataFrame, partitions: int | None = None) -> DataFram
     return ordered.drop(SCAN_ORDER)
 
 
+def with_position(files: DataFrame, name: str = "position") -> DataFrame:
+    """Rows of Parquet files with their place, from 0 on, in all files taken by name.
+
+    It is the number of rows in earlier files plus the place within the file. Only one row
+    for each file is gathered. Must sit right on a file scan.
+    """
+    places = files.select(
+        "*", F.col("_metadata.file_path").alias("__lethe_file"), F.col("_metadata.row_index").alias("__lethe_place")
+    )
+    earlier = Window.orderBy("__lethe_file").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("__lethe_start")
+    starts = places.groupBy("__lethe_file").count().select("__lethe_file", start)
+    placed = places.join(F.broadcast(starts), "__lethe_file")
+    return placed.select(*(f"`{c}`" for c in files.columns), (F.col("__lethe_start") + F.col("__lethe_place")).alias(name))
+
+
 def with_file_count(df: DataFrame, files: int) -> DataFrame:
     """``df`` laid out to be written as ``files`` files."""
     if files < 1:

@@ -50,11 +50,11 @@ def anonymize_files(
         dataset = dataset.inferred(spark)
         source = dataset.read(spark)
         if restore_order:
-            masked = mask_frame(tag_scan_order(source), policy, observe=True)
-            out = sort_by_scan_order(masked.df, output_files)
-        else:
-            masked = mask_frame(source, policy, observe=True)
-            out = with_file_count(masked.df, output_files) if output_files else masked.df
+            # Ordered before masking: the range partitioning reads its input twice, which
+            # would count every masked row twice.
+            source = sort_by_scan_order(tag_scan_order(source), output_files)
+        masked = mask_frame(source, policy, observe=True)
+        out = with_file_count(masked.df, output_files) if output_files and not restore_order else masked.df
         ensure_no_failures(masked, policy)
 
         def write_stage(stage: str) -> int:

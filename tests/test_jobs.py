@@ -11,6 +11,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
+from lethe.operators.layout import with_position
 from lethe.plans.audit import AUDIT_COLUMNS
 from lethe.plans.file_job import anonymize_files
 from lethe.plans.manifest import worklist_from_manifest
@@ -397,3 +398,15 @@ def test_text_table_without_hive_formats_records_its_settings(spark, database):
     properties = table_info(spark, name).properties
     assert (properties["collection.delim"], properties["mapkey.delim"]) == (";", "=")
     assert properties["serialization.lib"] == TextFormat().serde
+
+
+def test_restored_order_over_several_files(spark, lake, workdir):
+    source = _records(spark, lake).coalesce(1)
+    ds = FileDataset(f"{workdir}/ordered/records")
+    ds.write(source, ds.path)
+    stored = with_position(ds.read(spark)).select("position", "record_id", "creation_date").checkpoint()
+    anonymize_files(spark, ds, member_records_policy(), restore_order=True, output_files=5, raise_errors=True)
+    assert len(fs.data_files(spark, ds.path)) == 5
+    back = with_position(ds.read(spark)).select("position", "record_id", "creation_date").checkpoint()
+    assert [r.position for r in back.select("position").sort("position").collect()] == list(range(source.count()))
+    assert _same_multiset(back, stored)
