@@ -30,7 +30,7 @@ def fingerprints(texts: DataFrame, *keys: str) -> DataFrame:
 
     A text without words has fingerprint 0.
     """
-    hashed, weight = F.xxhash64("word"), F.coalesce(F.least(F.length("word"), F.lit(HEAVIEST)), F.lit(0)).cast("long")
+    hashed, weight = F.xxhash64("word"), F.least(F.coalesce(F.length("word"), F.lit(0)), F.lit(HEAVIEST)).cast("long")
     votes = texts.select(*keys, F.explode_outer(words_of(F.col("text"))).alias("word")).select(
         *keys, hashed.alias("hash"), weight.alias("weight")
     )

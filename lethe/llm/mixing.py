@@ -5,27 +5,34 @@ Each source's documents are cut into blocks of equal length. From its target wei
 it must be; taking the earliest deadline among the blocks that may be placed keeps every
 source within one block of its target at any point, until a source runs out.
 
-The schedule is worked out for every block there is, about 4,000 a gigabyte, and Spark
-joins the documents with it. It never repeats, so no rounding error adds up. Once a source
-has run out, its slots stay free and the others keep their shares among themselves.
+The schedule is worked out for every block there is, about 4,000 a gigabyte with blocks of
+the default length, and Spark joins the documents with it. A long schedule is written in
+parts, so that the memory it takes does not grow with the corpus. It never repeats, so no
+rounding error adds up. Once a source has run out, its slots stay free and the others keep
+their shares among themselves.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lethe.llm.native import shared_folder
+
 #: Buckets within a source, whose lengths are added up on their own.
 _BUCKETS = 256
 #: Slots that weights are rounded to; the error is below a thousandth of a block in a billion.
 _PERIOD = 1 << 40
 #: Blocks of a stretch: about four million tokens, with each source's share right to two blocks.
 _STRETCH = 64
-#: Blocks of a schedule that is sent to every executor whole.
-_BROADCAST = 1_000_000
+#: Blocks of a schedule held in memory at a time; one that is no longer is sent to every executor whole.
+_PART = 1_000_000
+_SCHEDULE = "mix_source string, mix_block long, mix_release long, mix_deadline long, mix_slot long, mix_stretch long"
 
 
 def slots_per_period(weights: Mapping[str, float], period: int) -> dict[str, int]:
@@ -39,7 +46,7 @@ def slots_per_period(weights: Mapping[str, float], period: int) -> dict[str, int
     return slots
 
 
-def schedule(slots: Mapping[str, int], blocks: Mapping[str, int] | None = None) -> list[tuple[str, int, int, int, int]]:
+def schedule(slots: Mapping[str, int], blocks: Mapping[str, int] | None = None) -> Iterator[tuple[str, int, int, int, int]]:
     """The sources' blocks in order, as ``(source, block, release, deadline, slot)``, all from 0 on.
 
     ``slots`` are the sources' weights. Without ``blocks``, the number of blocks of each
@@ -51,7 +58,7 @@ def schedule(slots: Mapping[str, int], blocks: Mapping[str, int] | None = None)
     # A source's blocks have rising deadlines, so only its next one competes.
     waiting = [window(name, 0) for name, n in blocks.items() if n]
     heapq.heapify(waiting)
-    ready, out, slot = [], [], 0
+    ready, slot = [], 0
     while waiting or ready:
         if not ready:
             slot = max(slot, waiting[0][0])
@@ -59,11 +66,26 @@ def schedule(slots: Mapping[str, int], blocks: Mapping[str, int] | None = None)
             release, deadline, name, block = heapq.heappop(waiting)
             heapq.heappush(ready, (deadline, name, block, release))
         deadline, name, block, release = heapq.heappop(ready)
-        out.append((name, block, release, deadline, slot))
+        yield name, block, release, deadline, slot
         if block + 1 < blocks[name]:
             heapq.heappush(waiting, window(name, block + 1))
         slot += 1
-    return out
+
+
+def schedule_table(spark: SparkSession, slots: Mapping[str, int], blocks: Mapping[str, int]) -> DataFrame:
+    """The schedule with the number of each block's stretch.
+
+    One of more than ``_PART`` blocks is written to the shared folder part by part.
+    """
+    rows = ((*block, number // _STRETCH) for number, block in enumerate(schedule(slots, blocks)))
+    part = list(islice(rows, _PART))
+    if sum(blocks.values()) <= _PART:
+        return F.broadcast(spark.createDataFrame(part, _SCHEDULE))
+    folder = f"{shared_folder(spark)}/schedule-{uuid.uuid4().hex}"
+    while part:
+        spark.createDataFrame(part, _SCHEDULE).write.mode("append").parquet(folder)
+        part = list(islice(rows, _PART))
+    return spark.read.schema(_SCHEDULE).parquet(folder)
 
 
 def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, block_chars: int = 1 << 18) -> DataFrame:
@@ -85,11 +107,7 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     least = min((w for w in given.values() if w > 0), default=1) * 1e-6
     shares = {name: max(given.get(name, 0), least) for name in lengths}
     slots = slots_per_period(shares, _PERIOD) if shares else {}
-    placed_blocks = schedule(slots, {name: chars // block_chars + 1 for name, chars in lengths.items()})
-    plan = docs.sparkSession.createDataFrame(
-        [(*block, number // _STRETCH) for number, block in enumerate(placed_blocks)],
-        "mix_source string, mix_block long, mix_release long, mix_deadline long, mix_slot long, mix_stretch long",
-    )
+    plan = schedule_table(docs.sparkSession, slots, {name: chars // block_chars + 1 for name, chars in lengths.items()})
 
     before = Window.partitionBy("mix_source").orderBy("mix_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sums.withColumn("mix_start", F.coalesce(F.sum("chars").over(before), F.lit(0))).drop("chars")
@@ -100,11 +118,10 @@ def mixed_order(docs: DataFrame, weights: Mapping[str, float] | None = None, blo
     )
     placed = (
         own.withColumn("mix_at", F.coalesce(F.sum("mix_chars").over(earlier), F.lit(0)))
-        .join(F.broadcast(starts), ["mix_source", "mix_bucket"])
+        .join(starts, ["mix_source", "mix_bucket"])
         .withColumn("mix_at", F.col("mix_at") + F.col("mix_start"))
         .withColumn("mix_block", F.floor(F.col("mix_at") / block_chars))
     )
-    plan = F.broadcast(plan) if len(placed_blocks) <= _BROADCAST else plan
     return placed.join(plan, ["mix_source", "mix_block"]).drop("mix_bucket", "mix_start")
 
 

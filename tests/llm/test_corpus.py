@@ -12,6 +12,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -29,6 +30,7 @@ def _texts() -> list[str | None]:
     near = [[w if rng.random() > p else word() for w in base] for p in (0.01, 0.02, 0.03, 0.05, 0.3)]
     others = [[word() for _ in range(60)] + passage + [word() for _ in range(30)] for _ in range(4)]
     texts = [" ".join(x) for x in (base, base, *near, *others)]
+    texts.append("# a | b\n" + "<li> same\n \n" * 3 + "$5 & 100%\n")
     return [*texts, None, "", " \n\t ", "one", "One", "a b c d", "É" * 30, " ".join(word() for _ in range(20_000)), " ".join(base).upper()]
 
 
@@ -155,6 +157,8 @@ def test_quality_counts(docs):
         count = Counter(windows)
         covered = {i + k for i, w in enumerate(windows) if count[w] > 1 for k in range(3)}
         assert (row.n_words, row.word_chars, row.n_repeat_words) == (len(words), sum(map(len, words)), len(covered))
+        lines = Counter(line for line in texts[row.doc_id].split("\n") if line.encode().split())
+        assert (row.n_symbols, row.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", texts[row.doc_id])), lines.total() - len(lines))
         assert row.base_failed == (len(words) < 50 or 2 * len(covered) > len(words))
     assert quality.keep_good_documents(docs).columns == docs.columns
 
@@ -262,6 +266,13 @@ def test_number_permutation_is_one_to_one(spark):
     assert found.distinct().count() == 189 * 773
 
 
+def _simhash(text: str) -> str:
+    """Each bit by the weighted majority of the words' hashes."""
+    words = [(xxhash.xxh64_intdigest(w, seed=42), min(len(w.decode()), fingerprints.HEAVIEST)) for w in text.encode().split()]
+    votes = [sum(weight if value >> bit & 1 else -weight for value, weight in words) for bit in range(64)]
+    return f"{sum(1 << bit for bit, vote in enumerate(votes) if vote > 0):016x}"
+
+
 def test_fingerprints(docs):
     texts = sorted((r.doc_id, r.text or "") for r in docs.collect())
     found = {r.doc_id: r for r in fingerprints.edited_likeness(docs).collect()}
@@ -269,6 +280,7 @@ def test_fingerprints(docs):
         quarter, row = len(text) // 4, found[doc]
         edited = text[: len(text) - quarter] + after[:quarter]
         assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert (row.fingerprint, row.edited_fingerprint) == (_simhash(text), _simhash(edited))
         apart = lambda a, b: (int(a, 16) ^ int(b, 16)).bit_count()
         assert row.near_next == 1 - apart(row.fingerprint, found[following].fingerprint) / 64
         close = sum(apart(row.fingerprint, other.fingerprint) <= 3 for other in found.values())
@@ -310,6 +322,13 @@ def test_mixing_error_does_not_grow(spark):
         assert all(abs(placed[x] - w * (row.mix_slot + 1)) < 1 for x, w in weights.items())
 
 
+def test_long_schedules_are_written_in_parts(spark, monkeypatch):
+    rows = spark.range(700).selectExpr("id as doc_id", "if(id % 3 = 0, 'a', 'b') as source", "10L as mix_chars")
+    whole = mixing.mixed_order(rows, block_chars=10).collect()
+    monkeypatch.setattr(mixing, "_PART", 300)
+    assert sorted(mixing.mixed_order(rows, block_chars=10).collect()) == sorted(whole)
+
+
 def test_mixing_keeps_all_rows(docs):
     assert sorted(map(str, mixing.mixed_documents(docs).collect())) == sorted(map(str, docs.collect()))
 
@@ -410,6 +429,19 @@ def test_empty_tables(empty, tokenizer):
         assert of(empty).count() == 0
 
 
+@pytest.mark.parametrize("some", [True, False])
+def test_all_stages_in_a_row(spark, docs, empty, workdir, some):
+    """Every sequence has whole documents of the table; rejected ones and copies are gone."""
+    (docs if some else empty).write.parquet(f"{workdir}/documents.parquet")
+    packed = corpus_pipeline.run(spark, workdir).collect()
+    texts = {r.doc_id: r.text for r in docs.collect()}
+    kept = {p.doc_id for p in packed}
+    assert kept <= texts.keys() and len({texts[i] for i in kept}) == len(kept) and bool(kept) == some
+    for doc in kept:
+        own = [p for p in packed if p.doc_id == doc]
+        assert sum(p.length for p in own) == own[0].doc_tokens
+
+
 def test_probability_follows_votes():
     model = quality.RuleModel(0.8, {("a", 1): (0.5, 0.1), ("a", -1): (0.1, 0.5)})
     assert model.probability({"a": -1}) < model.probability({"a": 0}) < model.probability({"a": 1})
