@@ -84,3 +84,15 @@ def test_stop_between_renames_is_repaired(spark, table, monkeypatch):
     monkeypatch.undo()
     anonymize_table(spark, name, POLICY, raise_errors=True)
     _check(spark, name)
+
+
+def test_folders_are_found_from_files_not_rows(spark, table):
+    name = table(parts=("m",))
+    spark.table(name).where("id < 12").write.insertInto(name)
+    found = table_job._due_by_place(table_job._Source(spark.table(name), None), POLICY, ("m",), by_file=False)
+    assert sorted((row["values"].m, row["rows"], row["due"]) for row in found.collect()) == [
+        (m, 11, 6 if m < 3 else 0) for m in range(1, 13)
+    ]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    _, per_row = plan.rsplit("Aggregate", 1)[1].split("\n", 1)
+    assert "regexp_replace" in plan and "regexp_replace" not in per_row
