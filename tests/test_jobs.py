@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lethe.operators.layout import with_position
+from lethe.plans import table_job
 from lethe.plans.audit import AUDIT_COLUMNS
 from lethe.plans.file_job import anonymize_files
 from lethe.plans.manifest import worklist_from_manifest
@@ -19,7 +20,7 @@ from lethe.plans.policies import member_records_policy, ticket_log_policy
 from lethe.plans.sweep import anonymize_many
 from lethe.plans.table_job import anonymize_table, recover_and_anonymize
 from lethe.plans.validation import assert_verified, verify_anonymized
-from lethe.policy import ColumnRule, Policy
+from lethe.policy import ColumnRule, EntryDate, Policy
 from lethe.sources import fs
 from lethe.sources.files import FileDataset, SwapRefused, csv_dataset, replace_files
 from lethe.sources.tables import (
@@ -410,3 +411,21 @@ def test_restored_order_over_several_files(spark, lake, workdir):
     back = with_position(ds.read(spark)).select("position", "record_id", "creation_date").checkpoint()
     assert [r.position for r in back.select("position").sort("position").collect()] == list(range(source.count()))
     assert _same_multiset(back, stored)
+
+
+def test_daily_runs_replace_few_files_after_a_sorted_one(spark, database, monkeypatch):
+    monkeypatch.setattr(table_job, "_ROWS_PER_SORTED_FILE", 10)
+    name = _name(database, "sorted_days")
+    day = F.date_add(F.lit(dt.date(2022, 1, 1)), (F.col("id") * 37 % 200).cast("int"))
+    save_as_table(spark.range(0, 200, 1, 4).select("id", F.lit("made-up name").alias("name"), day.alias("day")), name)
+    first = Policy((ColumnRule("name"),), EntryDate("day", 30), dt.date(2022, 5, 1))
+    anonymize_table(spark, name, first, raise_errors=True, sort_files=True)
+    before, masked = _files(spark, name), spark.table(name).where("day <= '2022-04-01'").checkpoint()
+    assert len(before) > 10
+    second = replace(first, as_of=dt.date(2022, 5, 2), masked_through=first.as_of, arrival="day")
+    assert anonymize_table(spark, name, second, raise_errors=True).rows_anonymized == 92
+    after = _files(spark, name)
+    assert len([file for file in after if after[file] != before[file]]) == 1
+    rows = spark.table(name)
+    assert rows.count() == 200 and rows.where("(name = 'made-up name') = (day <= '2022-04-02')").count() == 0
+    assert _same_multiset(rows.where("day <= '2022-04-01'"), masked)
