@@ -413,6 +413,20 @@ def test_restored_order_over_several_files(spark, lake, workdir):
     assert _same_multiset(back, stored)
 
 
+def test_restored_order_follows_file_names_not_sizes(spark, workdir):
+    ds = FileDataset(f"{workdir}/uneven")
+    rows = lambda *ids: spark.range(*ids, 1, 1).select("id", F.lit("made-up name").alias("name"), F.lit(dt.date(2020, 1, 1)).alias("day"))
+    for name, ids in {"a": (0, 10), "b": (10, 5000), "c": (5000, 5100)}.items():
+        rows(*ids).write.parquet(f"{workdir}/parts/{name}")
+        (part,) = fs.data_files(spark, f"{workdir}/parts/{name}")
+        fs.mkdirs(spark, ds.path)
+        fs.rename(spark, part, f"{ds.path}/{name}.parquet")
+    policy = Policy((ColumnRule("name"),), EntryDate("day", 0), AS_OF)
+    anonymize_files(spark, ds, policy, restore_order=True, output_files=3, raise_errors=True)
+    back = with_position(ds.read(spark))
+    assert back.where("position = id").count() == back.count() == 5100
+
+
 def test_daily_runs_replace_few_files_after_a_sorted_one(spark, database, monkeypatch):
     monkeypatch.setattr(table_job, "_ROWS_PER_SORTED_FILE", 10)
     name = _name(database, "sorted_days")
