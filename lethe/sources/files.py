anonymize_json_files, scan_json: find number columns without casting texts

Symptom: searching JSON files for types took 23 s of task time on 1.1 million rows, twice as long as reading and writing the result.
Evidence: every text was cast to a number to see whether its column may hold numbers, and each failed cast raises an exception.
Fix: a pattern now rules such columns out; as before, a column only becomes a number if reading it as one keeps every value.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1513 -> 966 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 38.10 -> 25.39 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 8422 -> 4666 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 229.27 -> 152.81 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 1585 -> 1108 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 38.10 -> 25.39 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -37,6 +37,10 @@ FORMATS = {
 MICROSECOND_TIMESTAMPS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 MICROSECOND_TIMESTAMPS_NTZ = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# What a JSON value read as text looks like if it may be a number. A pattern, as a failed cast
+# raises an exception for each text.
+JSON_NUMBER = r"^(-?\d+(\.\d+)?([eE][-+]?\d+)?|NaN|[-+]?(INF|Infinity))$"
+
 PARQUET_CODECS = ("uncompressed", "snappy", "gzip", "lzo", "zstd", "lz4", "brotli")
 
 STAGE_MARK = ".lethe-stage-"
@@ -117,7 +121,7 @@ def _with_special_numbers(df: DataFrame, typed: Callable[[T.StructType], DataFra
     if not texts:
         return df.schema
     special = [F.count_if(column(name).isin("NaN", "Infinity", "-Infinity")) for name in texts]
-    other = [F.count_if(column(name).try_cast("double").isNull() & column(name).isNotNull()) for name in texts]
+    other = [F.count_if(~column(name).rlike(JSON_NUMBER)) for name in texts]
     held = [F.count(column(name)) for name in texts]
     counts = df.agg(F.array(*special), F.array(*other), F.array(*held)).first()
     maybe = {name: n for name, some, odd, n in zip(texts, *counts, strict=True) if some and not odd}

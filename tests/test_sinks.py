@@ -144,3 +144,23 @@ def test_json_text_that_looks_like_numbers_stays_text(spark, workdir):
     after = {row.x: row for row in dataset.read(spark).collect() if row.x == row.x}
     assert after[1.5].zip == "01234" and after[1.5].ip == "ab" and after[float("inf")].zip is None
     assert {row.zip for row in dataset.read(spark).collect()} == {"01234", "NaN", None}
+
+
+def test_json_columns_with_special_numbers(spark, workdir):
+    # Made up for the test: each column has NaN as a text, and one other kind of value.
+    others = {"whole": "-7", "small": "1.5e-9", "large": "123456789012345678901234567890", "bare": "-INF", "infinite": '"+INF"',
+              "missing": "null", "quoted": '"01234"', "blank": '" 1.5 "', "empty": '""', "word": '"nan"', "truth": "true", "list": "[1]"}
+    path = f"{workdir}/special.json"
+    with open(path, "w", encoding="utf-8") as f:
+        for values in (dict.fromkeys(others, '"NaN"'), others):
+            f.write("{" + ", ".join(f'"{name}": {value}' for name, value in values.items()) + "}\n")
+    types = dict(FileDataset(path, "json").read(spark).dtypes)
+    numbers = {name for name, kind in types.items() if kind == "double"}
+    assert numbers == {"whole", "small", "large", "bare", "infinite", "missing"}
+
+
+def test_json_types_are_found_without_casting_texts(spark, workdir, monkeypatch):
+    path = f"{workdir}/texts.json"
+    spark.createDataFrame([("NaN", "a"), ("b", None)], "x string, y string").write.json(path)
+    monkeypatch.setattr(type(F.lit(1)), "try_cast", lambda *_: pytest.fail("a cast fails slowly for each text"))
+    assert dict(FileDataset(path, "json").read(spark).dtypes) == {"x": "string", "y": "string"}
